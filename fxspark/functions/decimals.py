@@ -61,3 +61,18 @@ def exact_quotient_double(num: Column, den: Column) -> Column:
     """
     q = F.try_divide(num.cast("decimal(22,6)"), den.cast("decimal(18,6)"))
     return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(q.cast("double"))
+
+
+def sql_exact_div_round(num: str, den: str, scale: int, precision: int = 38) -> str:
+    """The same rounding as :func:`exact_div_round`, as DuckDB SQL text.
+
+    Used by the reference statements that test the jobs: both operands are
+    scaled to 128-bit integers and the quotient is floored exactly.
+    """
+    n = f"CAST(CAST(({num}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    d = f"CAST(CAST(({den}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    units = f"((2 * abs({n}) * {10**scale} + abs({d})) // (2 * abs({d})))"
+    signed = f"CAST(sign({n}) * sign({d}) * {units} AS DECIMAL(24,0))"
+    unit = "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
+    value = f"CAST({signed} * {unit} AS DECIMAL({precision},{scale}))"
+    return f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL ELSE {value} END)"

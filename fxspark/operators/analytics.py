@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.functions.decimals import exact_div_round, exact_quotient_double
+from fxspark.functions.decimals import exact_div_round, exact_quotient_double, sql_exact_div_round
 from fxspark.functions.display import change_color
 from fxspark.operators.selection import (
     board_latest_dates,
     filter_trailing,
     selection_predicate,
 )
-from fxspark.operators.view import series_window
+from fxspark.operators.selection import BOARD_LATEST_CTE, LATEST_ROWS_CTE, SELECTION_CTE, TRAILING_30_CTE
+from fxspark.operators.view import CHANGE_VIEW_CTE, series_window
 from fxspark.schemas import HEADLINE_CODES, SERIES
 
 
@@ -234,3 +235,138 @@ def stale_currencies(facts: DataFrame, dim: DataFrame) -> DataFrame:
         "board_latest_date",
         F.datediff("board_latest_date", "last_date").alias("days_behind"),
     )
+
+
+# DuckDB statements of the reports above, used to test them. They build on the
+# view ``v`` and the selections of the selection module.
+_HEADLINE_POS = "list_position(['USD', 'EUR', 'RUB', 'GBP', 'CNY'], currency_code)"
+_COLOR = "CASE WHEN pct_change > 0 THEN '#2ECC71' WHEN pct_change < 0 THEN '#E15554' ELSE '#F2A93B' END"
+_MEASURES_CTE = """m AS (
+    SELECT board_id, currency_code, max(rate_date) AS latest_date,
+           arg_max(rate_per_unit, rate_date) AS rate_per_unit,
+           arg_max(pct_change, rate_date) AS pct_change
+    FROM v GROUP BY board_id, currency_code)"""
+
+HEADLINE_KPIS_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {LATEST_ROWS_CTE}
+SELECT board_id, currency_code, CAST({_HEADLINE_POS} AS INTEGER) AS position, name_en, rate_per_unit, pct_change
+FROM lr WHERE currency_code IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY')
+"""
+TOP_MOVERS_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {LATEST_ROWS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY board_id ORDER BY abs(pct_change) DESC, currency_code) AS rank
+      FROM lr WHERE pct_change IS NOT NULL)
+SELECT board_id, CAST(rank AS INTEGER) AS rank, currency_code, name_en, rate_per_unit, pct_change FROM r WHERE rank <= 5
+"""
+_VOL_GROUPS = """g AS (
+    SELECT board_id, currency_code, name_en,
+           round(stddev_samp(CAST(pct_change AS DOUBLE)), 4) AS volatility_30d,
+           CAST({avg} AS DOUBLE) AS avg_daily_pct,
+           count(*) AS observations
+    FROM t30 WHERE pct_change IS NOT NULL GROUP BY board_id, currency_code, name_en {having})"""
+_VOL_RANK = """
+SELECT board_id, CAST(rank AS INTEGER) AS rank, currency_code, name_en, volatility_30d, avg_daily_pct, observations
+FROM (SELECT *, row_number() OVER (PARTITION BY board_id ORDER BY volatility_30d DESC NULLS LAST, currency_code) AS rank FROM g)
+WHERE rank <= 10
+"""
+_AVG = sql_exact_div_round("sum(pct_change)", "count(*)", 4)
+VOLATILITY_LEADERBOARD_SQL = (
+    f"WITH {CHANGE_VIEW_CTE}, {TRAILING_30_CTE}, "
+    + _VOL_GROUPS.format(avg=_AVG, having="HAVING count(*) >= 5")
+    + _VOL_RANK
+)
+VOLATILITY_LEADERBOARD_ALL_SQL = (
+    f"WITH {CHANGE_VIEW_CTE}, {TRAILING_30_CTE}, " + _VOL_GROUPS.format(avg=_AVG, having="") + _VOL_RANK
+)
+_MA = sql_exact_div_round(
+    "sum(rate_per_unit) OVER w7", "count(rate_per_unit) OVER w7", 4
+)
+MOVING_AVERAGE_ALL_SQL = f"""
+WITH {CHANGE_VIEW_CTE}
+SELECT board_id, currency_code, rate_date, rate_per_unit, CAST({_MA} AS DOUBLE) AS ma_7d
+FROM v
+WINDOW w7 AS (PARTITION BY board_id, currency_code ORDER BY rate_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+MOVING_AVERAGE_SQL = f"""
+WITH {CHANGE_VIEW_CTE},
+ma AS (SELECT board_id, rate_date, rate_per_unit, CAST({_MA} AS DOUBLE) AS ma_7d,
+              row_number() OVER (PARTITION BY board_id ORDER BY rate_date DESC) AS n
+       FROM v WHERE currency_code = 'USD'
+       WINDOW w7 AS (PARTITION BY board_id, currency_code ORDER BY rate_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT board_id, rate_date, rate_per_unit, ma_7d FROM ma WHERE n <= 60
+"""
+_BASE = "min_by(rate_per_unit, rate_date) OVER (PARTITION BY board_id, currency_code)"
+INDEXED_TO_100_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {BOARD_LATEST_CTE},
+y AS (SELECT v.* FROM v JOIN b ON b.board_id = v.board_id
+      AND v.rate_date >= CAST(b.latest_date - INTERVAL 1 YEAR AS DATE)
+      WHERE v.currency_code IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY')),
+yb AS (SELECT *, {_BASE} AS base FROM y)
+SELECT board_id, currency_code, name_en, rate_date, rate_per_unit,
+       CAST({sql_exact_div_round("rate_per_unit * 100", "base", 2)} AS DOUBLE) AS indexed_value
+FROM yb
+"""
+INDEXED_SELECTED_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {SELECTION_CTE}, sb AS (SELECT *, {_BASE} AS base FROM sel)
+SELECT board_id, currency_code, rate_date, rate_per_unit,
+       CASE WHEN base = 0 THEN NULL ELSE CAST(rate_per_unit AS DOUBLE) * 100 / CAST(base AS DOUBLE) END
+           AS indexed_value
+FROM sb
+"""
+PERIOD_CHANGE_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {BOARD_LATEST_CTE},
+n AS (SELECT v.* FROM v JOIN b ON b.board_id = v.board_id AND v.rate_date >= b.latest_date - 90),
+fl AS (SELECT board_id, currency_code, name_en, min_by(rate_per_unit, rate_date) AS first_v,
+              max_by(rate_per_unit, rate_date) AS last_v
+       FROM n GROUP BY board_id, currency_code, name_en),
+p AS (SELECT *, CAST({sql_exact_div_round("(last_v - first_v) * 100", "first_v", 2)} AS DOUBLE) AS pct_change_90d FROM fl)
+SELECT board_id, currency_code, name_en, pct_change_90d,
+       CAST(row_number() OVER (PARTITION BY board_id ORDER BY pct_change_90d DESC NULLS LAST, currency_code) AS INTEGER)
+           AS rank
+FROM p
+"""
+PERIOD_CHANGE_SELECTED_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {SELECTION_CTE},
+fl AS (SELECT board_id, currency_code, name_en, min_by(rate_per_unit, rate_date) AS first_v,
+              max_by(rate_per_unit, rate_date) AS last_v
+       FROM sel GROUP BY board_id, currency_code, name_en)
+SELECT board_id, currency_code, name_en,
+       CASE WHEN first_v = 0 THEN NULL
+            ELSE (CAST(last_v AS DOUBLE) - CAST(first_v AS DOUBLE)) * 100 / CAST(first_v AS DOUBLE) END
+           AS period_pct_change
+FROM fl
+"""
+RATE_HISTORY_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {SELECTION_CTE}
+SELECT board_id, currency_code, rate_date, rate_per_unit, pct_change FROM sel
+ORDER BY board_id, currency_code, rate_date DESC
+"""
+HERO_SERIES_SQL = f"""
+WITH {CHANGE_VIEW_CTE}
+SELECT board_id, rate_date, rate_per_unit FROM v WHERE currency_code = 'USD'
+"""
+LATEST_MEASURES_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {_MEASURES_CTE}
+SELECT board_id, currency_code, latest_date, rate_per_unit, pct_change, abs(pct_change) AS abs_pct FROM m
+"""
+CHANGE_DIRECTION_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {_MEASURES_CTE}
+SELECT board_id, currency_code, latest_date, pct_change, {_COLOR} AS color FROM m
+"""
+KPI_CARDS_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {_MEASURES_CTE}
+SELECT board_id, currency_code, CAST({_HEADLINE_POS} AS INTEGER) AS position, latest_date, rate_per_unit,
+       pct_change, {_COLOR} AS color
+FROM m WHERE currency_code IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY')
+"""
+CURRENCY_LIST_SQL = f"""
+WITH {CHANGE_VIEW_CTE}
+SELECT DISTINCT board_id, currency_code, name_en FROM v
+"""
+STALE_CURRENCIES_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {BOARD_LATEST_CTE},
+s AS (SELECT board_id, currency_code, max(rate_date) AS last_date FROM v GROUP BY board_id, currency_code)
+SELECT s.board_id, s.currency_code, s.last_date, b.latest_date AS board_latest_date,
+       CAST(b.latest_date - s.last_date AS INTEGER) AS days_behind
+FROM s JOIN b ON b.board_id = s.board_id WHERE s.last_date < b.latest_date
+"""

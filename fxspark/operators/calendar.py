@@ -91,3 +91,21 @@ def backfill_day_status(spine: DataFrame, facts: DataFrame, payloads: DataFrame)
 
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+# DuckDB statements of the calendars above for the 2026-09-01 to 2026-11-30
+# window, used to test them.
+DATE_SPINE_SQL = """
+SELECT b.board_id, CAST(d.day AS DATE) AS day
+FROM rate_boards b,
+     LATERAL (SELECT unnest(generate_series(DATE '2026-09-01', DATE '2026-11-30', INTERVAL 1 DAY)) AS day) d
+WHERE b.opened_on <= CAST(d.day AS DATE) AND (b.closed_on IS NULL OR b.closed_on >= CAST(d.day AS DATE))
+"""
+PENDING_DATES_SQL = f"""
+WITH s AS ({DATE_SPINE_SQL})
+SELECT s.board_id, s.day FROM s
+WHERE NOT EXISTS (SELECT 1 FROM rate_facts f WHERE f.board_id = s.board_id AND f.rate_date = s.day)
+"""
+LOADED_DATES_SQL = """
+SELECT board_id, rate_date, count(DISTINCT currency_code) AS currencies FROM rate_facts GROUP BY board_id, rate_date
+"""

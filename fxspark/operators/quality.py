@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.functions.decimals import exact_div_round
+from fxspark.functions.decimals import exact_div_round, sql_exact_div_round
 from fxspark.operators.dedup import distinct_facts
 from fxspark.operators.view import join_currency
-from fxspark.schemas import CURRENCY_DIM, DIM_KEY, FACT_KEY, RATE_FACTS, SERIES
+from fxspark.schemas import CURRENCY_DIM, DIM_KEY, FACT_KEY, RATE_FACTS
 
 MAX_CODE_LENGTH = 3
 
@@ -96,6 +96,43 @@ def rate_per_unit_drift(facts: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def series_keys(facts: DataFrame) -> DataFrame:
-    """Distinct series of the fact table."""
-    return facts.select(*SERIES).distinct()
+# DuckDB statements of the checks above, used to test them.
+CHECK_CONSTRAINTS_SQL = """
+SELECT DISTINCT * FROM (
+    SELECT 'currency_dim' AS table_name, board_id, currency_code, CAST(NULL AS DATE) AS rate_date, rule
+    FROM currency_dim, LATERAL (SELECT unnest(list_filter([
+        CASE WHEN board_id IS NULL OR currency_code IS NULL OR iso_numeric IS NULL OR name_en IS NULL
+                  OR name_ru IS NULL OR name_uz IS NULL OR name_uz_cyrillic IS NULL OR nominal IS NULL
+             THEN 'null' END,
+        CASE WHEN length(currency_code) > 3 THEN 'code_length' END,
+        CASE WHEN length(iso_numeric) > 3 THEN 'iso_length' END,
+        CASE WHEN nominal <= 0 THEN 'nominal' END], lambda x: x IS NOT NULL)) AS rule)
+    UNION ALL
+    SELECT 'rate_facts', board_id, currency_code, rate_date, rule
+    FROM rate_facts, LATERAL (SELECT unnest(list_filter([
+        CASE WHEN board_id IS NULL OR rate_date IS NULL OR currency_code IS NULL OR rate IS NULL
+                  OR rate_per_unit IS NULL OR diff IS NULL THEN 'null' END,
+        CASE WHEN length(currency_code) > 3 THEN 'code_length' END], lambda x: x IS NOT NULL)) AS rule)
+)
+"""
+ORPHAN_FACTS_SQL = """
+SELECT DISTINCT f.board_id, f.rate_date, f.currency_code, f.rate, f.rate_per_unit, f.diff
+FROM rate_facts f
+WHERE NOT EXISTS (SELECT 1 FROM currency_dim d WHERE d.board_id = f.board_id AND d.currency_code = f.currency_code)
+"""
+DUPLICATE_KEYS_SQL = """
+SELECT 'rate_facts' AS table_name, board_id, currency_code, rate_date, count(*) AS copies,
+       count(DISTINCT (board_id, rate_date, currency_code, rate, rate_per_unit, diff)) AS distinct_rows
+FROM rate_facts GROUP BY board_id, currency_code, rate_date HAVING count(*) > 1
+UNION ALL
+SELECT 'currency_dim', board_id, currency_code, CAST(NULL AS DATE), count(*),
+       count(DISTINCT (board_id, currency_code, iso_numeric, name_en, name_ru, name_uz, name_uz_cyrillic, nominal))
+FROM currency_dim GROUP BY board_id, currency_code HAVING count(*) > 1
+"""
+_IMPLIED = sql_exact_div_round("f.rate", "d.nominal", 6, 18)
+RATE_PER_UNIT_DRIFT_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM rate_facts),
+j AS (SELECT f.board_id, f.rate_date, f.currency_code, f.rate, d.nominal, f.rate_per_unit, {_IMPLIED} AS implied_per_unit
+      FROM f JOIN currency_dim d ON d.board_id = f.board_id AND d.currency_code = f.currency_code)
+SELECT * FROM j WHERE implied_per_unit IS DISTINCT FROM rate_per_unit
+"""

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.operators.view import CHANGE_VIEW_CTE
 from fxspark.schemas import HEADLINE_CODES
 
 PERIODS = ("30 days", "90 days", "1 year")
@@ -107,3 +108,31 @@ def filter_selection(
 
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+# DuckDB statements of the selections, used to test the jobs above; they build
+# on the view ``v`` of CHANGE_VIEW_CTE.
+BOARD_LATEST_CTE = "b AS (SELECT board_id, max(rate_date) AS latest_date FROM rate_facts GROUP BY board_id)"
+LATEST_ROWS_CTE = f"{BOARD_LATEST_CTE}, lr AS (SELECT v.* FROM v JOIN b ON b.board_id = v.board_id AND v.rate_date = b.latest_date)"
+VIEW_SELECT = (
+    "SELECT {p}board_id, {p}rate_date, {p}currency_code, {p}name_en, {p}name_ru, {p}nominal, {p}rate, "
+    "{p}rate_per_unit, {p}diff, {p}prev_rate_per_unit, {p}pct_change"
+)
+FILTER_LATEST_DATE_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {LATEST_ROWS_CTE}
+{VIEW_SELECT.format(p="")} FROM lr
+"""
+TRAILING_30_CTE = f"{BOARD_LATEST_CTE}, t30 AS (SELECT v.* FROM v JOIN b ON b.board_id = v.board_id AND v.rate_date >= b.latest_date - 30)"
+FILTER_TRAILING_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {TRAILING_30_CTE}
+{VIEW_SELECT.format(p="")} FROM t30
+"""
+SELECTION_CTE = (
+    "sel AS (SELECT * FROM v WHERE currency_code IN ('USD', 'EUR', 'RUB', 'GBP', 'CNY') "
+    "AND rate_date BETWEEN DATE '2026-09-01' AND DATE '2026-11-30')"
+)
+FILTER_SELECTION_SQL = f"""
+WITH {CHANGE_VIEW_CTE}, {SELECTION_CTE}
+{VIEW_SELECT.format(p="")} FROM sel
+"""
+LATEST_DATE_SQL = "SELECT board_id, max(rate_date) AS latest_date FROM rate_facts GROUP BY board_id"

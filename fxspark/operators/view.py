@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.functions.decimals import exact_div_round, exact_quotient_double
+from fxspark.functions.decimals import exact_div_round, exact_quotient_double, sql_exact_div_round
 from fxspark.operators.dedup import dedup_batch_quotes, distinct_facts
 from fxspark.schemas import SERIES, VIEW_COLUMNS
 
@@ -113,3 +113,45 @@ def snapshot_with_change(quotes: DataFrame) -> DataFrame:
         exact_quotient_double(F.col("prev_rate"), F.col("prev_nominal")).alias("prev_rate_per_unit"),
         F.col("pct").cast("double").alias("pct_change"),
     )
+
+
+# DuckDB statements of the view, used to test the jobs above. CHANGE_VIEW_CTE
+# defines ``v`` (the serving view) for statements built on it.
+DISTINCT_FACTS_CTE = (
+    "f AS (SELECT DISTINCT board_id, rate_date, currency_code, rate, rate_per_unit, diff FROM rate_facts)"
+)
+_LAGGED = """
+    SELECT f.board_id, f.rate_date, f.currency_code, {names}
+           f.rate, f.rate_per_unit, f.diff,
+           lag(f.rate_per_unit) OVER (PARTITION BY f.board_id, f.currency_code ORDER BY f.rate_date)
+               AS prev_rate_per_unit
+    FROM f {join}
+"""
+_PCT = sql_exact_div_round("(rate_per_unit - prev_rate_per_unit) * 100", "prev_rate_per_unit", 4, 28)
+CHANGE_VIEW_CTE = (
+    f"{DISTINCT_FACTS_CTE}, l AS ("
+    + _LAGGED.format(
+        names="d.name_en, d.name_ru, d.nominal,",
+        join="JOIN currency_dim d ON d.board_id = f.board_id AND d.currency_code = f.currency_code",
+    )
+    + f"), v AS (SELECT *, {_PCT} AS pct_change FROM l)"
+)
+RATES_WITH_CHANGE_SQL = f"""
+WITH {CHANGE_VIEW_CTE}
+SELECT board_id, rate_date, currency_code, name_en, name_ru, nominal, rate, rate_per_unit, diff,
+       prev_rate_per_unit, pct_change
+FROM v
+"""
+JOIN_CURRENCY_SQL = f"""
+WITH {DISTINCT_FACTS_CTE}
+SELECT f.board_id, f.rate_date, f.currency_code, d.name_en, d.name_ru, d.nominal, f.rate, f.rate_per_unit, f.diff
+FROM f JOIN currency_dim d ON d.board_id = f.board_id AND d.currency_code = f.currency_code
+"""
+RATES_WITH_CHANGE_FACTS_ONLY_SQL = (
+    f"WITH {DISTINCT_FACTS_CTE}, l AS ("
+    + _LAGGED.format(names="", join="")
+    + f""")
+SELECT board_id, rate_date, currency_code, rate, rate_per_unit, diff, prev_rate_per_unit, {_PCT} AS pct_change
+FROM l
+"""
+)

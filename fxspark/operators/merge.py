@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.operators.dedup import latest_by
-from fxspark.schemas import CURRENCY_DIM, DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES, RATE_FACTS
+from fxspark.schemas import CURRENCY_DIM, DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES
 
 _NO_SEQ = -(2**63)
 
@@ -49,8 +49,7 @@ def merge_dimension(stored_dim: DataFrame, batch_dim: DataFrame) -> DataFrame:
 def merge_facts(stored_facts: DataFrame, batch_facts: DataFrame) -> DataFrame:
     """The fact table after merging batch winners; stored repeats count once."""
     cols = [*FACT_KEY, *FACT_VALUES, "ingest_seq", "position"]
-    stored = with_lineage(stored_facts.select(*RATE_FACTS.fieldNames())).select(*cols)
-    return merge_latest(stored, batch_facts.select(*cols), FACT_KEY)
+    return merge_latest(with_lineage(stored_facts).select(*cols), batch_facts.select(*cols), FACT_KEY)
 
 
 def nominal_changes(stored_dim: DataFrame, merged_dim: DataFrame) -> DataFrame:

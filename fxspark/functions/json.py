@@ -6,6 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def with_json_array(df, body: str, out: str):
+    """Add ``out``, the top-level array of the JSON text in column ``body``, as
+    ``array<variant>`` (see :func:`json_array_elements`), parsing each text once.
+
+    The two steps are separate projections so the parsed value is computed once
+    and reused rather than re-parsed for each reference.
+    """
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
+    staged = df.withColumn("_wrapped", wrapped)
+    inner = F.when(F.size("_wrapped") == 1, F.try_variant_get(F.col("_wrapped").getItem(0), "$", "array<variant>"))
+    return staged.withColumn(out, inner).drop("_wrapped")
+
+
 def json_array_elements(body: Column) -> Column:
     """The top-level array of a JSON text as ``array<variant>``, else null.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.decimals import exact_div_round
-from fxspark.functions.json import json_array_elements, json_kind
+from fxspark.functions.json import json_kind, with_json_array
 from fxspark.functions.text import strip_unicode
 from fxspark.schemas import NAME_COLUMNS, QUOTE_COLUMNS, RATE_PAYLOADS
 
@@ -135,16 +135,25 @@ def _elements(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty`` every landed row appears at least once, with a null
     element when its body is not an array or the array is empty; ``elements``
-    then carries the array length (null for a failed body).
+    then carries the array length (null for a failed body). The outer explode
+    keeps the optimizer from pushing a parse of every body below the
+    deduplication, into the scan.
     """
-    rows = distinct_payloads(payloads).select(
-        "ingest_seq", "board_id", "request_date", "landed_at", json_array_elements(F.col("body")).alias("_array")
+    rows = with_json_array(distinct_payloads(payloads), "body", "_array")
+    rows = rows.select(
+        "ingest_seq",
+        "board_id",
+        "request_date",
+        "landed_at",
+        "_array",
+        F.when(F.col("_array").isNotNull(), F.size("_array")).cast("int").alias("elements"),
     )
-    rows = rows.withColumn("elements", F.when(F.col("_array").isNotNull(), F.size("_array")).cast("int"))
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     exploded = rows.select(
-        "ingest_seq", "board_id", "request_date", "landed_at", "elements", explode("_array").alias("_pos", "element")
+        "ingest_seq", "board_id", "request_date", "landed_at", "elements",
+        F.posexplode_outer("_array").alias("_pos", "element"),
     )
+    if not keep_empty:
+        exploded = exploded.filter(F.col("_pos").isNotNull())
     return exploded.select(
         "ingest_seq",
         (F.col("_pos") + 1).cast("int").alias("position"),

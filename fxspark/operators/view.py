@@ -52,14 +52,16 @@ def pct_change(current: Column, previous: Column, scale: int = 4) -> Column:
     return exact_div_round((current - previous) * F.lit(100), previous, scale, precision=28)
 
 
-def join_currency(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def join_currency(facts: DataFrame, dim: DataFrame, facts_unique: bool = False) -> DataFrame:
     """Distinct facts with the English and Russian names and today's nominal.
 
     Inner join on (board_id, currency_code): facts without a dimension row are
-    left out. Fact columns are unchanged.
+    left out. Fact columns are unchanged. ``facts_unique`` skips the repair of
+    repeated rows for tables whose key is unique by construction.
     """
     names = dim.select(*SERIES, "name_en", "name_ru", "nominal")
-    return distinct_facts(facts).join(names, SERIES, "inner").select(*JOINED_COLUMNS)
+    rows = facts.select(*JOINED_COLUMNS[:3], *JOINED_COLUMNS[6:]) if facts_unique else distinct_facts(facts)
+    return rows.join(names, SERIES, "inner").select(*JOINED_COLUMNS)
 
 
 def with_previous(df: DataFrame) -> DataFrame:
@@ -70,9 +72,23 @@ def with_previous(df: DataFrame) -> DataFrame:
     )
 
 
-def rates_with_change(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """The serving view: one row per distinct fact that has a dimension row."""
-    return with_previous(join_currency(facts, dim)).select(*VIEW_COLUMNS)
+def rates_with_change(
+    facts: DataFrame, dim: DataFrame, facts_unique: bool = False, sorted_output: bool = False
+) -> DataFrame:
+    """The serving view: one row per distinct fact that has a dimension row.
+
+    With ``sorted_output`` the joined rows are range-partitioned on the series
+    key before the window. The window then needs no shuffle of its own, and its
+    per-partition sort leaves the output globally ordered by board, currency
+    and date, ready to be written as sorted files.
+    """
+    joined = join_currency(facts, dim, facts_unique)
+    if sorted_output:
+        joined = joined.repartitionByRange(*SERIES)
+    out = with_previous(joined).select(*VIEW_COLUMNS)
+    if sorted_output:
+        out = out.sortWithinPartitions(*SERIES, "rate_date")
+    return out
 
 
 def rates_with_change_facts_only(facts: DataFrame) -> DataFrame:

@@ -40,8 +40,12 @@ def board_bucket(col: str = "board_id"):
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
+    # The rebalance hint lets adaptive execution size the write tasks per
+    # partition value: a large month is split over several files, small
+    # months share none, instead of every task writing a file into every month.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -91,9 +95,9 @@ class Warehouse:
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path).drop("request_month")
 
-    def view(self) -> DataFrame:
-        """The change view over the current tables."""
-        return rates_with_change(self.facts(), self.dim())
+    def view(self, sorted_output: bool = False) -> DataFrame:
+        """The change view over the current tables (fact keys are unique here)."""
+        return rates_with_change(self.facts(), self.dim(), facts_unique=True, sorted_output=sorted_output)
 
     def serving(self) -> DataFrame:
         """The serving export as written, exact types."""
@@ -184,7 +188,7 @@ class Warehouse:
 
     def export_serving(self) -> DataFrame:
         """Overwrite the serving folder with the full change view; returns it read back."""
-        write_serving(self.view(), self.serving_path)
+        write_serving(self.view(sorted_output=True), self.serving_path, presorted=True)
         return self.serving()
 
     def is_empty(self) -> bool:

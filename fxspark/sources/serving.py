@@ -27,17 +27,18 @@ SERVING_SCHEMA = T.StructType(
 _FLOAT_COLUMNS = ["rate", "rate_per_unit", "diff", "prev_rate_per_unit", "pct_change"]
 
 
-def write_serving(view: DataFrame, path: str) -> None:
+def write_serving(view: DataFrame, path: str, presorted: bool = False) -> None:
     """Replace the serving folder with ``view`` sorted by board, currency and date.
 
-    The sort is a range partitioning on the three columns followed by a sort
-    within partitions, so files are written in parallel and, read in name
-    order, are globally ordered.
+    Files are written in parallel and, read in name order, are globally
+    ordered. A view built with ``sorted_output`` is already in that order
+    (``presorted``); any other is sorted here.
     """
+    rows = view.select(*VIEW_COLUMNS)
+    if not presorted:
+        rows = rows.orderBy("board_id", "currency_code", "rate_date")
     (
-        view.select(*VIEW_COLUMNS)
-        .orderBy("board_id", "currency_code", "rate_date")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("compression", "snappy")
         .parquet(path)
     )

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.functions.decimals import exact_div_round
+from fxspark.functions.decimals import exact_div_round, sql_exact_div_round
 from fxspark.functions.json import json_kind, with_json_array
 from fxspark.functions.text import strip_unicode
 from fxspark.schemas import NAME_COLUMNS, QUOTE_COLUMNS, RATE_PAYLOADS
@@ -266,3 +266,108 @@ def weekend_repeats(quotes: DataFrame) -> DataFrame:
         "quotes",
         F.datediff("request_date", "rate_date").cast("int").alias("lag_days"),
     )
+
+
+# DuckDB statements of the landing-zone jobs, used to test them. ELEMENTS_CTE
+# classifies every array element (``c``) the way the functions above do.
+_SPACE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_field(key: str) -> str:
+    return f"regexp_replace(json_extract_string(el, '$.{key}'), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+_SQL_TEXTS = ",\n           ".join(f"{_sql_field(k)} AS t_{c}" for k, c in QUOTE_KEYS.items())
+_SQL_AMOUNT = "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]{{1,14}}(\\.[0-9]{{1,4}})?') THEN CAST({v} AS DECIMAL(18,4)) END"
+ELEMENTS_CTE = f"""
+p AS (SELECT DISTINCT * FROM rate_payloads),
+a AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false) AS is_array,
+             CASE WHEN coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)
+                  THEN body ELSE '[]' END AS array_body
+      FROM p),
+e AS (SELECT ingest_seq, board_id, request_date, landed_at,
+             unnest(json_extract(array_body, '$[*]')) AS el,
+             unnest(generate_series(1, json_array_length(array_body)::BIGINT)) AS position
+      FROM a),
+tx AS (SELECT ingest_seq, CAST(position AS INTEGER) AS position, board_id, request_date,
+           lower(json_type(el)) AS json_type,
+           {_SQL_TEXTS}
+       FROM e),
+ty AS (SELECT *,
+           CASE WHEN regexp_full_match(t_nominal, '[+-]?[0-9]+') THEN TRY_CAST(t_nominal AS INTEGER) END AS nominal,
+           {_SQL_AMOUNT.format(v="t_rate")} AS rate,
+           {_SQL_AMOUNT.format(v="t_diff")} AS diff,
+           CASE WHEN regexp_full_match(t_rate_date, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+                     AND NOT ends_with(t_rate_date, '.0000')
+                THEN CAST(try_strptime(t_rate_date, '%d.%m.%Y') AS DATE) END AS rate_date
+       FROM tx),
+tu AS (SELECT *, {sql_exact_div_round("rate", "nominal", 6)} AS per_unit FROM ty),
+c AS (SELECT ingest_seq, position, board_id, request_date,
+           CASE WHEN json_type = 'object' THEN 'object' WHEN json_type = 'array' THEN 'array'
+                WHEN json_type = 'varchar' THEN 'string' WHEN json_type = 'boolean' THEN 'boolean'
+                WHEN json_type = 'null' THEN 'null' ELSE 'number' END AS element_type,
+           t_currency_code AS currency_code, t_iso_numeric AS iso_numeric, t_name_en AS name_en,
+           t_name_ru AS name_ru, t_name_uz AS name_uz, t_name_uz_cyrillic AS name_uz_cyrillic,
+           nominal, rate, CAST(per_unit AS DECIMAL(18,6)) AS rate_per_unit, diff, rate_date,
+           CASE WHEN json_type <> 'object' THEN 'element'
+                WHEN nominal IS NULL OR nominal <= 0 THEN 'nominal'
+                WHEN rate IS NULL OR abs(per_unit) >= 1000000000000 THEN 'rate'
+                WHEN t_currency_code IS NULL OR t_iso_numeric IS NULL OR t_name_en IS NULL OR t_name_ru IS NULL
+                     OR t_name_uz IS NULL OR t_name_uz_cyrillic IS NULL
+                     OR length(t_currency_code) > 3 OR length(t_iso_numeric) > 3 THEN 'text'
+                WHEN diff IS NULL THEN 'diff'
+                WHEN rate_date IS NULL THEN 'date' END AS reason
+       FROM tu)
+"""
+_QUOTE_SELECT = (
+    "SELECT ingest_seq, position, board_id, request_date, currency_code, iso_numeric, name_en, name_ru, "
+    "name_uz, name_uz_cyrillic, nominal, rate, rate_per_unit, diff, rate_date FROM c WHERE reason IS NULL"
+)
+EXPLODE_PAYLOADS_SQL = f"WITH {ELEMENTS_CTE} SELECT ingest_seq, position, board_id, request_date, element_type FROM c"
+PARSE_QUOTES_SQL = f"WITH {ELEMENTS_CTE} {_QUOTE_SELECT}"
+QUARANTINE_QUOTES_SQL = (
+    f"WITH {ELEMENTS_CTE} SELECT ingest_seq, position, board_id, request_date, reason FROM c WHERE reason IS NOT NULL"
+)
+PAYLOAD_STATUS_SQL = f"""
+WITH {ELEMENTS_CTE},
+n AS (SELECT ingest_seq, count(*) FILTER (WHERE reason IS NULL) AS accepted FROM c GROUP BY ingest_seq)
+SELECT a.ingest_seq, a.board_id, a.request_date, a.landed_at,
+       CASE WHEN NOT a.is_array THEN 'failed'
+            WHEN coalesce(n.accepted, 0) = 0 THEN 'non_trading' ELSE 'loaded' END AS status,
+       CASE WHEN a.is_array THEN CAST(json_array_length(a.array_body) AS INTEGER) END AS elements,
+       CAST(CASE WHEN a.is_array THEN coalesce(n.accepted, 0) ELSE 0 END AS INTEGER) AS accepted,
+       CAST(json_array_length(a.array_body) - coalesce(n.accepted, 0) AS INTEGER) AS rejected
+FROM a LEFT JOIN n ON n.ingest_seq = a.ingest_seq
+"""
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {ELEMENTS_CTE}
+SELECT board_id, reason, count(*) AS rejected, count(DISTINCT ingest_seq) AS payloads,
+       min(request_date) AS first_request, max(request_date) AS last_request
+FROM c WHERE reason IS NOT NULL GROUP BY board_id, reason
+"""
+WEEKEND_REPEATS_SQL = f"""
+WITH {ELEMENTS_CTE}, q AS ({_QUOTE_SELECT})
+SELECT ingest_seq, rate_date, board_id, request_date, count(*) AS quotes,
+       CAST(request_date - rate_date AS INTEGER) AS lag_days
+FROM q WHERE rate_date <> request_date GROUP BY ingest_seq, rate_date, board_id, request_date
+"""
+DEDUP_BATCH_QUOTES_SQL = f"""
+WITH {ELEMENTS_CTE}, q AS ({_QUOTE_SELECT}),
+r AS (SELECT *, row_number() OVER (PARTITION BY board_id, rate_date, currency_code
+                                   ORDER BY ingest_seq DESC, position DESC) AS n FROM q)
+SELECT board_id, rate_date, currency_code, iso_numeric, name_en, name_ru, name_uz, name_uz_cyrillic, nominal,
+       rate, rate_per_unit, diff, ingest_seq, position
+FROM r WHERE n = 1
+"""
+DEDUP_CURRENCIES_SQL = f"""
+WITH {ELEMENTS_CTE}, q AS ({_QUOTE_SELECT}),
+r AS (SELECT *, row_number() OVER (PARTITION BY board_id, currency_code ORDER BY ingest_seq DESC, position DESC) AS n
+      FROM q)
+SELECT board_id, currency_code, iso_numeric, name_en, name_ru, name_uz, name_uz_cyrillic, nominal FROM r WHERE n = 1
+"""
+SCAN_PAYLOADS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM rate_payloads),
+b AS (SELECT board_id, max(request_date) AS request_date FROM rate_payloads GROUP BY board_id)
+SELECT p.ingest_seq, p.board_id, p.request_date, p.landed_at, p.body
+FROM p JOIN b ON b.board_id = p.board_id AND b.request_date = p.request_date
+"""

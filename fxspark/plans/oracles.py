@@ -5,7 +5,7 @@ Each statement reads the stored tables as views named ``rate_boards``,
 operators they describe; this module only collects them.
 """
 
-from fxspark.operators import analytics, calendar, quality, selection, view
+from fxspark.operators import analytics, calendar, ingest, quality, selection, view
 
 ORACLE_SQL: dict[str, str] = {
     "rates_with_change": view.RATES_WITH_CHANGE_SQL,
@@ -39,4 +39,13 @@ ORACLE_SQL: dict[str, str] = {
     "date_spine": calendar.DATE_SPINE_SQL,
     "pending_dates": calendar.PENDING_DATES_SQL,
     "loaded_dates": calendar.LOADED_DATES_SQL,
+    "scan_payloads": ingest.SCAN_PAYLOADS_SQL,
+    "explode_payloads": ingest.EXPLODE_PAYLOADS_SQL,
+    "parse_quotes": ingest.PARSE_QUOTES_SQL,
+    "quarantine_quotes": ingest.QUARANTINE_QUOTES_SQL,
+    "payload_status": ingest.PAYLOAD_STATUS_SQL,
+    "quarantine_summary": ingest.QUARANTINE_SUMMARY_SQL,
+    "weekend_repeats": ingest.WEEKEND_REPEATS_SQL,
+    "dedup_batch_quotes": ingest.DEDUP_BATCH_QUOTES_SQL,
+    "dedup_currencies": ingest.DEDUP_CURRENCIES_SQL,
 }

@@ -66,7 +66,7 @@ def exact_quotient_double(num: Column, den: Column) -> Column:
 def sql_exact_div_round(num: str, den: str, scale: int, precision: int = 38) -> str:
     """The same rounding as :func:`exact_div_round`, as DuckDB SQL text.
 
-    Used by the reference statements that test the jobs: both operands are
+    Used by the DuckDB statements that test the jobs: both operands are
     scaled to 128-bit integers and the quotient is floored exactly.
     """
     n = f"CAST(CAST(({num}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"

@@ -136,15 +136,15 @@ def build_snapshot(payloads: DataFrame, out_dir: str, days: int = 30) -> LoadRep
 
     Serving rows (the change view straight from quotes), the batch's dimension
     and its facts go to ``out_dir/serving``, ``out_dir/currency_dim`` and
-    ``out_dir/rate_facts``. No warehouse is read. With no valid quote nothing
-    is written and the report says so.
+    ``out_dir/rate_facts``, which must not exist yet. No warehouse is read.
+    With no valid quote nothing is written and the report says so.
     """
     quotes, _ = classify_batch(snapshot_window(payloads, days))
     if quotes.isEmpty():
         return LoadReport(ok=False, message="no valid quote in the snapshot window")
-    snapshot_with_change(quotes).write.mode("overwrite").parquet(f"{out_dir}/serving")
-    dedup_currencies(quotes).write.mode("overwrite").parquet(f"{out_dir}/currency_dim")
-    dedup_batch_quotes(quotes).drop("ingest_seq", "position").select(
+    snapshot_with_change(quotes).write.parquet(f"{out_dir}/serving")
+    dedup_currencies(quotes).write.parquet(f"{out_dir}/currency_dim")
+    dedup_batch_quotes(quotes).select(
         "board_id", "rate_date", "currency_code", "rate", "rate_per_unit", "diff"
-    ).write.mode("overwrite").parquet(f"{out_dir}/rate_facts")
+    ).write.parquet(f"{out_dir}/rate_facts")
     return LoadReport(ok=True, exported=True)

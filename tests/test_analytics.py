@@ -18,8 +18,9 @@ DIM_SCHEMA = (
     "name_uz string, name_uz_cyrillic string, nominal int"
 )
 
-# USD per-unit rates of one board, 21 May to 19 June 2026, with the daily
-# change each day should show.
+# Sample USD per-unit rates of one board, 21 May to 19 June 2026, made up for
+# the test in the shape of an official series, with the daily change each day
+# should show.
 USD_SERIES = [
     ("05-21", "12076.18", None), ("05-22", "12021.22", "-0.4551"), ("05-25", "11979.64", "-0.3459"),
     ("05-26", "11997.83", "0.1518"), ("06-01", "12001.94", "0.0343"), ("06-02", "11949.03", "-0.4408"),

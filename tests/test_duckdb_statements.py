@@ -1,4 +1,4 @@
-"""Each report equals its DuckDB reference statement on the stored tables."""
+"""Each job equals its DuckDB statement on the stored tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ TOLERANCE = {"volatility_leaderboard": 1.01e-4, "volatility_leaderboard_all": 1.
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_statement(spark, name, scale):
     root = data_dir(scale)
     actual = getattr(queries, name)(spark, root).collect()
     expected = duckdb_rows(root, ORACLE_SQL[name])

@@ -52,10 +52,14 @@ def merge_facts(stored_facts: DataFrame, batch_facts: DataFrame) -> DataFrame:
     return merge_latest(with_lineage(stored_facts).select(*cols), batch_facts.select(*cols), FACT_KEY)
 
 
-def nominal_changes(stored_dim: DataFrame, merged_dim: DataFrame) -> DataFrame:
-    """Board currencies whose nominal the merge changes."""
-    old = stored_dim.select(*DIM_KEY, F.col("nominal").alias("old_nominal"))
-    new = merged_dim.select(*DIM_KEY, F.col("nominal").alias("new_nominal"))
+def nominal_changes(stored_dim: DataFrame, batch_dim: DataFrame) -> DataFrame:
+    """Board currencies whose nominal a merge of ``batch_dim`` would change.
+
+    Only keys of the batch can change, so the stored dimension is joined to
+    the batch winners alone rather than to the whole merged table.
+    """
+    old = stored_dim.select(*DIM_KEY, F.col("nominal").alias("old_nominal")).distinct()
+    new = batch_dim.select(*DIM_KEY, F.col("nominal").alias("new_nominal"))
     joined = old.join(new, DIM_KEY, "inner")
     return joined.filter(~F.col("old_nominal").eqNullSafe(F.col("new_nominal"))).select(
         *DIM_KEY, "old_nominal", "new_nominal"
@@ -82,6 +86,29 @@ def correction_audit(stored_facts: DataFrame, batch_winners: DataFrame) -> DataF
     )
 
 
+def touched_series(batch_facts: DataFrame, batch_dim: DataFrame) -> DataFrame:
+    """Series a batch can change: those it quotes and those whose dimension row it sets."""
+    return batch_facts.select(*DIM_KEY).unionByName(batch_dim.select(*DIM_KEY)).distinct()
+
+
+def affected_view_rows(
+    facts: DataFrame, dim: DataFrame, batch_facts: DataFrame, batch_dim: DataFrame, view_fn
+) -> DataFrame:
+    """View rows that merging the batch adds or changes.
+
+    A merge only changes series the batch touches, and a series' changes are
+    computed from its own history, so both views are built for those series
+    alone: stored tables are semi-joined to the touched series before the
+    windows run.
+    """
+    series = touched_series(batch_facts, batch_dim)
+    facts_t = facts.join(series, DIM_KEY, "left_semi")
+    dim_t = dim.join(series, DIM_KEY, "left_semi")
+    before = view_fn(facts_t, dim_t)
+    after = view_fn(merge_facts(facts_t, batch_facts), merge_dimension(dim_t, batch_dim))
+    return affected_rows(before, after, ["board_id", "currency_code", "rate_date"])
+
+
 def affected_rows(before_view: DataFrame, after_view: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``after_view`` absent from ``before_view`` ('new') or differing in
     any column, nulls equal ('changed')."""

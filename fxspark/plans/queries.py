@@ -229,8 +229,7 @@ def rate_per_unit_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def nominal_changes(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    batch = dedup.batch_dimension(ingest.parse_quotes(t.payloads))
-    return merge.nominal_changes(t.dim, merge.merge_dimension(t.dim, batch))
+    return merge.nominal_changes(t.dim, dedup.batch_dimension(ingest.parse_quotes(t.payloads)))
 
 
 def correction_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -240,12 +239,10 @@ def correction_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def affected_view_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    quotes = ingest.parse_quotes(t.payloads)
-    merged_dim = merge.merge_dimension(t.dim, dedup.batch_dimension(quotes))
-    merged_facts = merge.merge_facts(t.facts, dedup.dedup_batch_quotes(quotes))
-    before = _view(t)
-    after = view.rates_with_change(merged_facts, merged_dim)
-    return merge.affected_rows(before, after, ["board_id", "currency_code", "rate_date"])
+    quotes, _ = loads.classify_batch(t.payloads)
+    return merge.affected_view_rows(
+        t.facts, t.dim, dedup.batch_facts(quotes), dedup.batch_dimension(quotes), view.rates_with_change
+    )
 
 
 def loaded_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -89,6 +89,17 @@ def backfill_day_status(spine: DataFrame, facts: DataFrame, payloads: DataFrame)
     )
 
 
+def backfill_summary(day_status: DataFrame) -> DataFrame:
+    """Per board: spine days and how many were loaded, present, non-trading or failed."""
+    return day_status.groupBy("board_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("status") == "loaded").alias("loaded"),
+        F.count_if(F.col("status") == "present").alias("present"),
+        F.count_if(F.col("status") == "non_trading").alias("non_trading"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+    )
+
+
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 

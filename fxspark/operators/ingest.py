@@ -121,8 +121,21 @@ def _reason(get: Callable[[str], Column]) -> Column:
     )
 
 
+def per_unit_rate(rate: Column, nominal: Column) -> Column:
+    """``rate / nominal`` rounded half away from zero to 6 places, so quotes for
+    10 or 100 units compare with quotes for one; null for a zero nominal."""
+    return exact_div_round(rate, nominal, 6, precision=38)
+
+
+def normalize_per_unit(quotes: DataFrame) -> DataFrame:
+    """Add (or replace) ``rate_per_unit`` from ``rate`` and ``nominal``, as decimal(18,6)."""
+    return quotes.withColumn(
+        "rate_per_unit", per_unit_rate(F.col("rate"), F.col("nominal")).cast("decimal(18,6)")
+    )
+
+
 def _per_unit(get: Callable[[str], Column]) -> Column:
-    return exact_div_round(get("rate"), get("nominal"), 6, precision=38)
+    return per_unit_rate(get("rate"), get("nominal"))
 
 
 def explode_payloads(payloads: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.calendar import backfill_day_status, date_spine
+from fxspark.operators.calendar import backfill_day_status, backfill_summary, date_spine
 from fxspark.operators.dedup import dedup_batch_quotes, dedup_currencies
 from fxspark.operators.ingest import classify_elements, scan_payloads
 from fxspark.operators.view import snapshot_with_change
@@ -112,14 +112,7 @@ def backfill(
         merge_batch(warehouse, batch, export=False)
     if any_loaded or started_empty:
         warehouse.export_serving()
-    counts = status.groupBy("board_id").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.count_if(F.col("status") == "loaded").alias("loaded"),
-        F.count_if(F.col("status") == "present").alias("present"),
-        F.count_if(F.col("status") == "non_trading").alias("non_trading"),
-        F.count_if(F.col("status") == "failed").alias("failed"),
-    )
-    return counts
+    return backfill_summary(status)
 
 
 def snapshot_window(payloads: DataFrame, days: int = 30) -> DataFrame:

@@ -193,3 +193,10 @@ def test_weekend_repeats(spark):
     df = spark.createDataFrame(rows, "ingest_seq bigint, board_id bigint, request_date date, landed_at timestamp, body string")
     (r,) = ingest.weekend_repeats(ingest.parse_quotes(df)).collect()
     assert (r.rate_date, r.quotes, r.lag_days) == (dt.date(2026, 6, 19), 2, 1)
+
+
+def test_normalize_per_unit(spark):
+    df = spark.createDataFrame([(Decimal("6.8000"), 10), (Decimal("1.0000"), 3), (Decimal("5.0000"), 0)],
+                               "rate decimal(18,4), nominal int")
+    got = [r.rate_per_unit for r in ingest.normalize_per_unit(df).collect()]
+    assert got == [Decimal("0.680000"), Decimal("0.333333"), None]

@@ -46,6 +46,7 @@ MAX_CODE_LENGTH = 3
 
 # Reject reasons in the order the checks run.
 REASONS = ("element", "nominal", "rate", "text", "diff", "date")
+REJECT_COLUMNS = ["ingest_seq", "position", "board_id", "request_date", "reason"]
 
 PAYLOAD_COLUMNS = RATE_PAYLOADS.fieldNames()
 
@@ -206,24 +207,33 @@ def classify_elements(payloads: DataFrame, keep_empty: bool = False) -> DataFram
     )
 
 
+def _split(classified: DataFrame, accepted: bool, columns: list[str]) -> DataFrame:
+    """Rows of ``classified`` that were accepted (or rejected), with ``columns``.
+
+    The choice is made by a generator rather than a filter: a filter on the
+    reject reason would be pushed below the staged projections with every
+    check inlined into it, losing the shared extractions; a generator's
+    output cannot be pushed through, so each check still runs once.
+    """
+    keep = F.col("reason").isNull() if accepted else F.col("reason").isNotNull()
+    rows = F.when(keep, F.array(F.struct(*[F.col(c) for c in columns])))
+    return classified.select(F.explode_outer(rows).alias("_row")).filter(F.col("_row").isNotNull()).select("_row.*")
+
+
 def parse_quotes(payloads: DataFrame) -> DataFrame:
     """Every valid quote object of the landed arrays as an exact-decimal quote row."""
-    return classify_elements(payloads).filter(F.col("reason").isNull()).select(*QUOTE_COLUMNS)
+    return _split(classify_elements(payloads), True, QUOTE_COLUMNS)
 
 
 def quarantine_quotes(payloads: DataFrame) -> DataFrame:
     """Every element that cannot become a quote, with the first reason it fails."""
-    return quotes_and_rejects(payloads)[1]
+    return _split(classify_elements(payloads), False, REJECT_COLUMNS)
 
 
 def quotes_and_rejects(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted quotes and rejected elements from one classification."""
     classified = classify_elements(payloads)
-    quotes = classified.filter(F.col("reason").isNull()).select(*QUOTE_COLUMNS)
-    rejects = classified.filter(F.col("reason").isNotNull()).select(
-        "ingest_seq", "position", "board_id", "request_date", "reason"
-    )
-    return quotes, rejects
+    return _split(classified, True, QUOTE_COLUMNS), _split(classified, False, REJECT_COLUMNS)
 
 
 def payload_status(payloads: DataFrame) -> DataFrame:

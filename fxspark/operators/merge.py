@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.dedup import latest_by
 from fxspark.schemas import CURRENCY_DIM, DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES
 
 _NO_SEQ = -(2**63)
@@ -28,28 +27,62 @@ def with_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def merge_latest(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Union of stored and batch rows, one row per key by latest lineage."""
+def lineage_order(prefix: str = ""):
+    """Comparable lineage of a row: (ingest_seq, position), missing lineage lowest."""
+    return F.struct(
+        F.coalesce(F.col(f"{prefix}ingest_seq"), F.lit(_NO_SEQ)).alias("seq"),
+        F.coalesce(F.col(f"{prefix}position"), F.lit(-1)).alias("pos"),
+    )
+
+
+def merge_latest(stored: DataFrame, batch: DataFrame, key: list[str], broadcast_batch: bool = False) -> DataFrame:
+    """Stored rows merged with batch rows, one row per key by latest lineage.
+
+    ``stored`` holds at most one row per key (a warehouse table); ``batch``
+    exactly one. A batch row wins unless the stored row of its key has a
+    strictly later lineage (an out-of-order or replayed delivery).
+
+    With ``broadcast_batch`` (the caller has checked the batch's size) every
+    join broadcasts the batch or a subset of its keys, so the stored rows are
+    scanned twice and never shuffled. Otherwise the planner picks the joins.
+    """
     cols = stored.columns
-    tagged = with_lineage(stored).select(*cols).withColumn("_src", F.lit(0)).unionByName(
-        with_lineage(batch).select(*cols).withColumn("_src", F.lit(1))
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if broadcast_batch else df
+
+    s = with_lineage(stored).select(*cols)
+    b = with_lineage(batch).select(*cols)
+    b_lineage = b.select(*key, *[F.col(c).alias(f"_b_{c}") for c in ("ingest_seq", "position")])
+    stored_wins = (
+        s.join(small(b_lineage), key, "inner")
+        .filter(lineage_order() > lineage_order("_b_"))
+        .select(*key)
     )
-    ordered = tagged.withColumn("_seq", F.coalesce(F.col("ingest_seq"), F.lit(_NO_SEQ)))
-    ordered = ordered.withColumn("_pos", F.coalesce(F.col("position"), F.lit(-1)))
-    winners = latest_by(ordered, key, order=("_seq", "_pos", "_src"))
-    return winners.select(*cols)
+    b_keep = b.join(small(stored_wins), key, "left_anti")
+    s_keep = s.join(small(b_keep.select(*key)), key, "left_anti")
+    return s_keep.unionByName(b_keep)
 
 
-def merge_dimension(stored_dim: DataFrame, batch_dim: DataFrame) -> DataFrame:
+def merge_dimension(stored_dim: DataFrame, batch_dim: DataFrame, broadcast_batch: bool = False) -> DataFrame:
     """The dimension after merging a batch: new keys inserted, existing ones overwritten."""
     cols = [*DIM_KEY, *DIM_ATTRS, "ingest_seq", "position"]
-    return merge_latest(with_lineage(stored_dim).select(*cols), batch_dim.select(*cols), DIM_KEY)
+    return merge_latest(with_lineage(stored_dim).select(*cols), batch_dim.select(*cols), DIM_KEY, broadcast_batch)
 
 
-def merge_facts(stored_facts: DataFrame, batch_facts: DataFrame) -> DataFrame:
-    """The fact table after merging batch winners; stored repeats count once."""
+def merge_facts(
+    stored_facts: DataFrame, batch_facts: DataFrame, stored_unique: bool = False, broadcast_batch: bool = False
+) -> DataFrame:
+    """The fact table after merging batch winners; stored repeats count once.
+
+    ``stored_unique`` skips the repair of repeated stored rows for a table
+    whose key is unique by construction.
+    """
     cols = [*FACT_KEY, *FACT_VALUES, "ingest_seq", "position"]
-    return merge_latest(with_lineage(stored_facts).select(*cols), batch_facts.select(*cols), FACT_KEY)
+    stored = with_lineage(stored_facts).select(*cols)
+    if not stored_unique:
+        stored = stored.distinct()
+    return merge_latest(stored, batch_facts.select(*cols), FACT_KEY, broadcast_batch)
 
 
 def nominal_changes(stored_dim: DataFrame, batch_dim: DataFrame) -> DataFrame:

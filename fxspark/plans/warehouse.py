@@ -39,19 +39,35 @@ def board_bucket(col: str = "board_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(DIM_BUCKETS)).cast("int")
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
-    # The rebalance hint lets adaptive execution size the write tasks per
-    # partition value: a large month is split over several files, small
-    # months share none, instead of every task writing a file into every month.
+# A merge batch of up to this many rows is broadcast to the merge joins, so
+# the stored partitions stream through them without a shuffle.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def _dynamic_overwrite(df: DataFrame, path: str, partition: str, rebalance: bool = True) -> None:
+    # After a hash shuffle every task holds rows of every partition value; the
+    # rebalance hint lets adaptive execution regroup them so a large month is
+    # split over several files and small months share none. Rows that come
+    # straight from a partitioned scan are grouped already and skip it.
+    if rebalance:
+        df = df.hint("rebalance", partition)
     (
-        df.hint("rebalance", partition)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
     )
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_BATCH_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, so it may be broadcast.
+
+    ``df`` should be cheap to count (checkpointed). Larger inputs are left to
+    the planner, which joins them with a shuffle.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse rooted at ``root``."""
@@ -135,29 +151,32 @@ class Warehouse:
     # -- merging -----------------------------------------------------------
     def upsert_currencies(self, quotes: DataFrame) -> int:
         """Merge the batch's last-landed currency rows; returns buckets rewritten."""
-        batch = batch_dimension(quotes).withColumn("board_bucket", board_bucket())
+        batch = batch_dimension(quotes).withColumn("board_bucket", board_bucket()).checkpoint(eager=True)
         buckets = sorted(r[0] for r in batch.select("board_bucket").distinct().collect())
         if not buckets:
             return 0
         stored = self.dim_rows().filter(F.col("board_bucket").isin(buckets)).drop("board_bucket")
-        merged = merge.merge_dimension(stored, batch.drop("board_bucket"))
+        merged = merge.merge_dimension(stored, batch.drop("board_bucket"), broadcast_batch=is_small(batch))
         merged = merged.withColumn("board_bucket", board_bucket()).select(*WAREHOUSE_DIM.fieldNames())
-        _dynamic_overwrite(merged, self.dim_path, "board_bucket")
+        _dynamic_overwrite(merged, self.dim_path, "board_bucket", rebalance=False)
         return len(buckets)
 
     def upsert_rates(self, quotes: DataFrame) -> int:
         """Merge the batch's winning quotes into the facts; returns months rewritten.
 
-        Only months that receive a batch row are read and rewritten.
+        Only months that receive a batch row are read and rewritten, and the
+        stored rows of those months are not shuffled when the batch is small.
         """
-        batch = batch_facts(quotes).withColumn("rate_month", month_of())
+        batch = batch_facts(quotes).withColumn("rate_month", month_of()).checkpoint(eager=True)
         months = sorted(r[0] for r in batch.select("rate_month").distinct().collect())
         if not months:
             return 0
         stored = self.fact_rows().filter(F.col("rate_month").isin(months)).drop("rate_month")
-        merged = merge.merge_facts(stored, batch.drop("rate_month"))
+        merged = merge.merge_facts(
+            stored, batch.drop("rate_month"), stored_unique=True, broadcast_batch=is_small(batch)
+        )
         merged = merged.withColumn("rate_month", month_of()).select(*WAREHOUSE_FACTS.fieldNames())
-        _dynamic_overwrite(merged, self.facts_path, "rate_month")
+        _dynamic_overwrite(merged, self.facts_path, "rate_month", rebalance=False)
         return len(months)
 
     def write_quarantine(self, rejects: DataFrame) -> int:

@@ -180,18 +180,20 @@ class Warehouse:
         return len(months)
 
     def write_quarantine(self, rejects: DataFrame) -> int:
-        """Merge rejected elements by (ingest_seq, position); returns months rewritten."""
+        """Merge rejected elements by (ingest_seq, position); returns months rewritten.
+
+        An element always fails for the same reason, so a replayed batch
+        rewrites its rows with the same values.
+        """
         batch = rejects.withColumn("request_month", month_of("request_date"))
+        batch = batch.select(*QUARANTINE.fieldNames()).checkpoint(eager=True)
         months = sorted(r[0] for r in batch.select("request_month").distinct().collect())
         if not months:
             return 0
         stored = self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
         stored = stored.filter(F.col("request_month").isin(months))
-        both = stored.unionByName(batch.select(*QUARANTINE.fieldNames()))
-        merged = both.groupBy("ingest_seq", "position").agg(
-            *[F.max(c).alias(c) for c in ("board_id", "request_date", "reason", "request_month")]
-        )
-        _dynamic_overwrite(merged.select(*QUARANTINE.fieldNames()), self.quarantine_path, "request_month")
+        merged = merge.merge_latest(stored, batch, ["ingest_seq", "position"], broadcast_batch=is_small(batch))
+        _dynamic_overwrite(merged.select(*QUARANTINE.fieldNames()), self.quarantine_path, "request_month", rebalance=False)
         return len(months)
 
     def store_rates(self, quotes: DataFrame) -> None:

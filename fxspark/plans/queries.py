@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fxspark.operators import analytics, calendar, ingest, merge, quality, selection, view
 from fxspark.operators import dedup
 from fxspark.plans import loads
+from fxspark.plans.dashboard import refresh_dashboard
 from fxspark.plans.warehouse import Warehouse
 from fxspark.session import new_work_dir
 from fxspark.sources.serving import read_serving as read_serving_export
@@ -268,22 +269,11 @@ def backfill_day_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Create a warehouse twice over the stored tables; list its tables and row counts."""
+    """Create a warehouse, seed it from the stored tables, create it again (a no-op)
+    and list its tables and the change view with their row counts."""
     wh = seeded_warehouse(spark, root, "init")
     wh.init()
-    wh.register_views()
-    rows = [
-        ("currency_dim", wh.dim_path),
-        ("rate_facts", wh.facts_path),
-        ("quarantine", wh.quarantine_path),
-    ]
-    counts = [
-        wh.dim().select(F.lit("currency_dim").alias("table_name"), F.lit(rows[0][1]).alias("location")),
-        wh.facts().select(F.lit("rate_facts").alias("table_name"), F.lit(rows[1][1]).alias("location")),
-        wh.quarantine().select(F.lit("quarantine").alias("table_name"), F.lit(rows[2][1]).alias("location")),
-    ]
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return union.groupBy("table_name", "location").agg(F.count(F.lit(1)).alias("rows"))
+    return wh.inventory()
 
 
 def upsert_currencies(spark: SparkSession, root: str) -> DataFrame:
@@ -368,8 +358,6 @@ def build_snapshot(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from fxspark.plans.dashboard import refresh_dashboard
-
     wh = seeded_warehouse(spark, root, "dashboard")
     return refresh_dashboard(wh)
 

@@ -132,6 +132,17 @@ class Warehouse:
         self.register_views()
         return self
 
+    def inventory(self) -> DataFrame:
+        """One row per table and the change view: name, location and row count."""
+        tables = [
+            ("currency_dim", self.dim_path, self.dim()),
+            ("rate_facts", self.facts_path, self.facts()),
+            ("quarantine", self.quarantine_path, self.quarantine()),
+            ("v_rates_with_change", None, self.view()),
+        ]
+        rows = [(name, path, df.count()) for name, path, df in tables]
+        return self.spark.createDataFrame(rows, "table_name string, location string, rows bigint")
+
     def register_views(self) -> None:
         """Expose the tables and the change view to ``spark.sql``."""
         self.dim().createOrReplaceTempView("currency_dim")

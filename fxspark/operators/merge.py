@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.schemas import CURRENCY_DIM, DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES
+from fxspark.schemas import DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES
 
 _NO_SEQ = -(2**63)
 
@@ -156,5 +156,3 @@ def affected_rows(before_view: DataFrame, after_view: DataFrame, key: list[str])
         *after_view.columns, "change_kind"
     )
 
-
-DIM_COLUMNS = CURRENCY_DIM.fieldNames()

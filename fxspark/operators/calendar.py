@@ -21,14 +21,17 @@ def resolve_window(
     return start_d, end_d
 
 
-def date_spine(boards: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+def date_spine(
+    boards: DataFrame, start: dt.date | str | None, end: dt.date | str, years: int = 2
+) -> DataFrame:
     """``(board_id, day)`` for every window day on which the board was open.
 
-    A start after the end gives no rows. The window is expanded per board from
+    Without ``start`` the window begins 365 days per year in ``years`` before
+    ``end``. A start after the end gives no rows. The window is expanded per board from
     the overlap of the window and the board's open period, so closed and late
     boards produce only their own days.
     """
-    start_d, end_d = _as_date(start), _as_date(end)
+    start_d, end_d = resolve_window(end, start, years)
     if start_d > end_d:
         return boards.sparkSession.createDataFrame([], "board_id bigint, day date")
     lo = F.greatest(F.col("opened_on"), F.lit(start_d))

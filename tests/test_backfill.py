@@ -65,6 +65,8 @@ def test_spine_respects_open_and_closed_days(spark):
     assert spine == [(1, x) for x in d] + [(2, d[2]), (2, d[3])]
     assert calendar.date_spine(boards, d[4], d[0]).count() == 0
     assert calendar.resolve_window("2026-11-30", years=2) == (dt.date(2024, 11, 30), dt.date(2026, 11, 30))
+    one_year = calendar.date_spine(boards, None, d[4], years=1).filter("board_id = 1")
+    assert one_year.count() == 366
 
 
 def test_day_status_precedence(spark):

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # post-shuffle partitions are not merged below this size.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.enabled": "false",
+    # Checkpoints written by a job are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -59,13 +59,14 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition: str, rebalance: bool
     )
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_BATCH_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, so it may be broadcast.
+def partition_counts(batch: DataFrame, partition: str) -> tuple[list[str], int]:
+    """The partition values a batch touches (sorted) and its row count, in one pass.
 
-    ``df`` should be cheap to count (checkpointed). Larger inputs are left to
-    the planner, which joins them with a shuffle.
+    The values are bounded by the partitioning (calendar months or hash
+    buckets), so collecting them is safe whatever the batch size.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    counts = batch.groupBy(partition).count().collect()
+    return sorted(r[0] for r in counts), sum(r[1] for r in counts)
 
 
 @dataclass(frozen=True)
@@ -163,11 +164,12 @@ class Warehouse:
     def upsert_currencies(self, quotes: DataFrame) -> int:
         """Merge the batch's last-landed currency rows; returns buckets rewritten."""
         batch = batch_dimension(quotes).withColumn("board_bucket", board_bucket()).checkpoint(eager=True)
-        buckets = sorted(r[0] for r in batch.select("board_bucket").distinct().collect())
+        buckets, rows = partition_counts(batch, "board_bucket")
         if not buckets:
             return 0
         stored = self.dim_rows().filter(F.col("board_bucket").isin(buckets)).drop("board_bucket")
-        merged = merge.merge_dimension(stored, batch.drop("board_bucket"), broadcast_batch=is_small(batch))
+        small = rows <= BROADCAST_BATCH_ROWS
+        merged = merge.merge_dimension(stored, batch.drop("board_bucket"), broadcast_batch=small)
         merged = merged.withColumn("board_bucket", board_bucket()).select(*WAREHOUSE_DIM.fieldNames())
         _dynamic_overwrite(merged, self.dim_path, "board_bucket", rebalance=False)
         return len(buckets)
@@ -179,13 +181,12 @@ class Warehouse:
         stored rows of those months are not shuffled when the batch is small.
         """
         batch = batch_facts(quotes).withColumn("rate_month", month_of()).checkpoint(eager=True)
-        months = sorted(r[0] for r in batch.select("rate_month").distinct().collect())
+        months, rows = partition_counts(batch, "rate_month")
         if not months:
             return 0
         stored = self.fact_rows().filter(F.col("rate_month").isin(months)).drop("rate_month")
-        merged = merge.merge_facts(
-            stored, batch.drop("rate_month"), stored_unique=True, broadcast_batch=is_small(batch)
-        )
+        small = rows <= BROADCAST_BATCH_ROWS
+        merged = merge.merge_facts(stored, batch.drop("rate_month"), stored_unique=True, broadcast_batch=small)
         merged = merged.withColumn("rate_month", month_of()).select(*WAREHOUSE_FACTS.fieldNames())
         _dynamic_overwrite(merged, self.facts_path, "rate_month", rebalance=False)
         return len(months)
@@ -198,12 +199,13 @@ class Warehouse:
         """
         batch = rejects.withColumn("request_month", month_of("request_date"))
         batch = batch.select(*QUARANTINE.fieldNames()).checkpoint(eager=True)
-        months = sorted(r[0] for r in batch.select("request_month").distinct().collect())
+        months, rows = partition_counts(batch, "request_month")
         if not months:
             return 0
         stored = self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
         stored = stored.filter(F.col("request_month").isin(months))
-        merged = merge.merge_latest(stored, batch, ["ingest_seq", "position"], broadcast_batch=is_small(batch))
+        small = rows <= BROADCAST_BATCH_ROWS
+        merged = merge.merge_latest(stored, batch, ["ingest_seq", "position"], broadcast_batch=small)
         _dynamic_overwrite(merged.select(*QUARANTINE.fieldNames()), self.quarantine_path, "request_month", rebalance=False)
         return len(months)
 

@@ -35,7 +35,13 @@ def lineage_order(prefix: str = ""):
     )
 
 
-def merge_latest(stored: DataFrame, batch: DataFrame, key: list[str], broadcast_batch: bool = False) -> DataFrame:
+def merge_latest(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: list[str],
+    broadcast_batch: bool = False,
+    batch_is_newer: bool = False,
+) -> DataFrame:
     """Stored rows merged with batch rows, one row per key by latest lineage.
 
     ``stored`` holds at most one row per key (a warehouse table); ``batch``
@@ -45,6 +51,8 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: list[str], broadcast_
     With ``broadcast_batch`` (the caller has checked the batch's size) every
     join broadcasts the batch or a subset of its keys, so the stored rows are
     scanned twice and never shuffled. Otherwise the planner picks the joins.
+    ``batch_is_newer`` (every batch row landed after every stored row, as the
+    caller has checked) skips the search for stored winners: one scan.
     """
     cols = stored.columns
 
@@ -53,25 +61,36 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: list[str], broadcast_
 
     s = with_lineage(stored).select(*cols)
     b = with_lineage(batch).select(*cols)
-    b_lineage = b.select(*key, *[F.col(c).alias(f"_b_{c}") for c in ("ingest_seq", "position")])
-    stored_wins = (
-        s.join(small(b_lineage), key, "inner")
-        .filter(lineage_order() > lineage_order("_b_"))
-        .select(*key)
-    )
-    b_keep = b.join(small(stored_wins), key, "left_anti")
+    if batch_is_newer:
+        b_keep = b
+    else:
+        b_lineage = b.select(*key, *[F.col(c).alias(f"_b_{c}") for c in ("ingest_seq", "position")])
+        stored_wins = (
+            s.join(small(b_lineage), key, "inner")
+            .filter(lineage_order() > lineage_order("_b_"))
+            .select(*key)
+        )
+        b_keep = b.join(small(stored_wins), key, "left_anti")
     s_keep = s.join(small(b_keep.select(*key)), key, "left_anti")
     return s_keep.unionByName(b_keep)
 
 
-def merge_dimension(stored_dim: DataFrame, batch_dim: DataFrame, broadcast_batch: bool = False) -> DataFrame:
+def merge_dimension(
+    stored_dim: DataFrame, batch_dim: DataFrame, broadcast_batch: bool = False, batch_is_newer: bool = False
+) -> DataFrame:
     """The dimension after merging a batch: new keys inserted, existing ones overwritten."""
     cols = [*DIM_KEY, *DIM_ATTRS, "ingest_seq", "position"]
-    return merge_latest(with_lineage(stored_dim).select(*cols), batch_dim.select(*cols), DIM_KEY, broadcast_batch)
+    return merge_latest(
+        with_lineage(stored_dim).select(*cols), batch_dim.select(*cols), DIM_KEY, broadcast_batch, batch_is_newer
+    )
 
 
 def merge_facts(
-    stored_facts: DataFrame, batch_facts: DataFrame, stored_unique: bool = False, broadcast_batch: bool = False
+    stored_facts: DataFrame,
+    batch_facts: DataFrame,
+    stored_unique: bool = False,
+    broadcast_batch: bool = False,
+    batch_is_newer: bool = False,
 ) -> DataFrame:
     """The fact table after merging batch winners; stored repeats count once.
 
@@ -82,7 +101,7 @@ def merge_facts(
     stored = with_lineage(stored_facts).select(*cols)
     if not stored_unique:
         stored = stored.distinct()
-    return merge_latest(stored, batch_facts.select(*cols), FACT_KEY, broadcast_batch)
+    return merge_latest(stored, batch_facts.select(*cols), FACT_KEY, broadcast_batch, batch_is_newer)
 
 
 def nominal_changes(stored_dim: DataFrame, batch_dim: DataFrame) -> DataFrame:

@@ -59,14 +59,37 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition: str, rebalance: bool
     )
 
 
-def partition_counts(batch: DataFrame, partition: str) -> tuple[list[str], int]:
-    """The partition values a batch touches (sorted) and its row count, in one pass.
+@dataclass(frozen=True)
+class BatchStats:
+    """What a merge needs to know about its batch before planning the joins."""
+
+    partitions: list
+    rows: int
+    first_seq: int | None
+
+    @property
+    def small(self) -> bool:
+        return self.rows <= BROADCAST_BATCH_ROWS
+
+    def newer_than(self, stored: DataFrame) -> bool:
+        """Whether every batch row landed after every stored row of ``stored``.
+
+        Reads only the stored ``ingest_seq`` column of the touched partitions.
+        """
+        last = stored.agg(F.max("ingest_seq")).first()[0]
+        return last is None or (self.first_seq is not None and self.first_seq > last)
+
+
+def batch_stats(batch: DataFrame, partition: str) -> BatchStats:
+    """The partition values a batch touches (sorted), its row count and its first
+    delivery, in one pass.
 
     The values are bounded by the partitioning (calendar months or hash
     buckets), so collecting them is safe whatever the batch size.
     """
-    counts = batch.groupBy(partition).count().collect()
-    return sorted(r[0] for r in counts), sum(r[1] for r in counts)
+    counts = batch.groupBy(partition).agg(F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("s")).collect()
+    seqs = [r["s"] for r in counts if r["s"] is not None]
+    return BatchStats(sorted(r[0] for r in counts), sum(r["n"] for r in counts), min(seqs) if seqs else None)
 
 
 @dataclass(frozen=True)
@@ -164,15 +187,16 @@ class Warehouse:
     def upsert_currencies(self, quotes: DataFrame) -> int:
         """Merge the batch's last-landed currency rows; returns buckets rewritten."""
         batch = batch_dimension(quotes).withColumn("board_bucket", board_bucket()).checkpoint(eager=True)
-        buckets, rows = partition_counts(batch, "board_bucket")
-        if not buckets:
+        stats = batch_stats(batch, "board_bucket")
+        if not stats.partitions:
             return 0
-        stored = self.dim_rows().filter(F.col("board_bucket").isin(buckets)).drop("board_bucket")
-        small = rows <= BROADCAST_BATCH_ROWS
-        merged = merge.merge_dimension(stored, batch.drop("board_bucket"), broadcast_batch=small)
+        stored = self.dim_rows().filter(F.col("board_bucket").isin(stats.partitions)).drop("board_bucket")
+        merged = merge.merge_dimension(
+            stored, batch.drop("board_bucket"), broadcast_batch=stats.small, batch_is_newer=stats.newer_than(stored)
+        )
         merged = merged.withColumn("board_bucket", board_bucket()).select(*WAREHOUSE_DIM.fieldNames())
         _dynamic_overwrite(merged, self.dim_path, "board_bucket", rebalance=False)
-        return len(buckets)
+        return len(stats.partitions)
 
     def upsert_rates(self, quotes: DataFrame) -> int:
         """Merge the batch's winning quotes into the facts; returns months rewritten.
@@ -181,15 +205,20 @@ class Warehouse:
         stored rows of those months are not shuffled when the batch is small.
         """
         batch = batch_facts(quotes).withColumn("rate_month", month_of()).checkpoint(eager=True)
-        months, rows = partition_counts(batch, "rate_month")
-        if not months:
+        stats = batch_stats(batch, "rate_month")
+        if not stats.partitions:
             return 0
-        stored = self.fact_rows().filter(F.col("rate_month").isin(months)).drop("rate_month")
-        small = rows <= BROADCAST_BATCH_ROWS
-        merged = merge.merge_facts(stored, batch.drop("rate_month"), stored_unique=True, broadcast_batch=small)
+        stored = self.fact_rows().filter(F.col("rate_month").isin(stats.partitions)).drop("rate_month")
+        merged = merge.merge_facts(
+            stored,
+            batch.drop("rate_month"),
+            stored_unique=True,
+            broadcast_batch=stats.small,
+            batch_is_newer=stats.newer_than(stored),
+        )
         merged = merged.withColumn("rate_month", month_of()).select(*WAREHOUSE_FACTS.fieldNames())
         _dynamic_overwrite(merged, self.facts_path, "rate_month", rebalance=False)
-        return len(months)
+        return len(stats.partitions)
 
     def write_quarantine(self, rejects: DataFrame) -> int:
         """Merge rejected elements by (ingest_seq, position); returns months rewritten.
@@ -199,15 +228,16 @@ class Warehouse:
         """
         batch = rejects.withColumn("request_month", month_of("request_date"))
         batch = batch.select(*QUARANTINE.fieldNames()).checkpoint(eager=True)
-        months, rows = partition_counts(batch, "request_month")
-        if not months:
+        stats = batch_stats(batch, "request_month")
+        if not stats.partitions:
             return 0
         stored = self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
-        stored = stored.filter(F.col("request_month").isin(months))
-        small = rows <= BROADCAST_BATCH_ROWS
-        merged = merge.merge_latest(stored, batch, ["ingest_seq", "position"], broadcast_batch=small)
+        stored = stored.filter(F.col("request_month").isin(stats.partitions))
+        merged = merge.merge_latest(
+            stored, batch, ["ingest_seq", "position"], broadcast_batch=stats.small, batch_is_newer=stats.newer_than(stored)
+        )
         _dynamic_overwrite(merged.select(*QUARANTINE.fieldNames()), self.quarantine_path, "request_month", rebalance=False)
-        return len(months)
+        return len(stats.partitions)
 
     def store_rates(self, quotes: DataFrame) -> None:
         """Store typed quotes into the star schema, dimension first."""

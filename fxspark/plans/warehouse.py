@@ -3,7 +3,8 @@
 Layout below one root folder:
 
 * ``currency_dim/board_bucket=<b>/``  dimension, hashed by board into buckets
-* ``rate_facts/rate_month=<yyyy-MM>/`` facts, partitioned by publication month
+* ``rate_facts/rate_period=<yyyy-MM>/`` facts, partitioned by publication month
+  (or by day, ``yyyy-MM-dd``, with ``fact_period="day"``)
 * ``quarantine/request_month=<yyyy-MM>/`` rejected elements with their reason
 * ``serving/``                           the exported change view
 
@@ -31,8 +32,17 @@ from fxspark.sources.serving import read_serving_exact, write_serving
 DIM_BUCKETS = 32
 
 
+# Fact partition granularities and the folder value each date maps to.
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
+
 def month_of(col: str = "rate_date"):
-    return F.date_format(F.col(col), "yyyy-MM")
+    return F.date_format(F.col(col), PERIOD_FORMATS["month"])
+
+
+def period_of(period: str, col: str = "rate_date"):
+    """Partition value of a date for the fact granularity ``period``."""
+    return F.date_format(F.col(col), PERIOD_FORMATS[period])
 
 
 def board_bucket(col: str = "board_id"):
@@ -94,10 +104,17 @@ def batch_stats(batch: DataFrame, partition: str) -> BatchStats:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The warehouse rooted at ``root``."""
+    """The warehouse rooted at ``root``.
+
+    ``fact_period`` sets the fact partitioning: ``month`` keeps few folders;
+    ``day`` makes a daily load rewrite only the days it touches, which pays
+    off when a month holds terabytes. A warehouse keeps the granularity it was
+    created with.
+    """
 
     spark: SparkSession
     root: str
+    fact_period: str = "month"
 
     @property
     def dim_path(self) -> str:
@@ -148,7 +165,7 @@ class Warehouse:
         """Create the tables when absent and register the change view; repeatable."""
         for schema, path, partition in (
             (WAREHOUSE_DIM, self.dim_path, "board_bucket"),
-            (WAREHOUSE_FACTS, self.facts_path, "rate_month"),
+            (WAREHOUSE_FACTS, self.facts_path, "rate_period"),
             (QUARANTINE, self.quarantine_path, "request_month"),
         ):
             empty = self.spark.createDataFrame([], schema)
@@ -177,8 +194,8 @@ class Warehouse:
         """Seed an empty warehouse from stored tables; repeated fact rows are
         repaired on the way in unless ``repair`` is False."""
         rows = distinct_facts(facts) if repair else facts.select(*RATE_FACTS.fieldNames())
-        f = merge.with_lineage(rows).withColumn("rate_month", month_of())
-        _dynamic_overwrite(f.select(*WAREHOUSE_FACTS.fieldNames()), self.facts_path, "rate_month")
+        f = merge.with_lineage(rows).withColumn("rate_period", period_of(self.fact_period))
+        _dynamic_overwrite(f.select(*WAREHOUSE_FACTS.fieldNames()), self.facts_path, "rate_period")
         d = merge.with_lineage(dim.select(*CURRENCY_DIM.fieldNames()).distinct())
         d = d.withColumn("board_bucket", board_bucket())
         _dynamic_overwrite(d.select(*WAREHOUSE_DIM.fieldNames()), self.dim_path, "board_bucket")
@@ -199,25 +216,25 @@ class Warehouse:
         return len(stats.partitions)
 
     def upsert_rates(self, quotes: DataFrame) -> int:
-        """Merge the batch's winning quotes into the facts; returns months rewritten.
+        """Merge the batch's winning quotes into the facts; returns partitions rewritten.
 
-        Only months that receive a batch row are read and rewritten, and the
-        stored rows of those months are not shuffled when the batch is small.
+        Only months (or days) that receive a batch row are read and rewritten,
+        and their stored rows are not shuffled when the batch is small.
         """
-        batch = batch_facts(quotes).withColumn("rate_month", month_of()).checkpoint(eager=True)
-        stats = batch_stats(batch, "rate_month")
+        batch = batch_facts(quotes).withColumn("rate_period", period_of(self.fact_period)).checkpoint(eager=True)
+        stats = batch_stats(batch, "rate_period")
         if not stats.partitions:
             return 0
-        stored = self.fact_rows().filter(F.col("rate_month").isin(stats.partitions)).drop("rate_month")
+        stored = self.fact_rows().filter(F.col("rate_period").isin(stats.partitions)).drop("rate_period")
         merged = merge.merge_facts(
             stored,
-            batch.drop("rate_month"),
+            batch.drop("rate_period"),
             stored_unique=True,
             broadcast_batch=stats.small,
             batch_is_newer=stats.newer_than(stored),
         )
-        merged = merged.withColumn("rate_month", month_of()).select(*WAREHOUSE_FACTS.fieldNames())
-        _dynamic_overwrite(merged, self.facts_path, "rate_month", rebalance=False)
+        merged = merged.withColumn("rate_period", period_of(self.fact_period))
+        _dynamic_overwrite(merged.select(*WAREHOUSE_FACTS.fieldNames()), self.facts_path, "rate_period", rebalance=False)
         return len(stats.partitions)
 
     def write_quarantine(self, rejects: DataFrame) -> int:
@@ -248,7 +265,7 @@ class Warehouse:
         """Rewrite every month so that rows repeated by an interrupted write appear once."""
         rows = self.fact_rows()
         repaired = rows.groupBy(*WAREHOUSE_FACTS.fieldNames()).count().drop("count")
-        _dynamic_overwrite(repaired, self.facts_path, "rate_month")
+        _dynamic_overwrite(repaired, self.facts_path, "rate_period")
 
     def export_serving(self) -> DataFrame:
         """Overwrite the serving folder with the full change view; returns it read back."""

@@ -78,7 +78,7 @@ LINEAGE = [
 ]
 
 WAREHOUSE_FACTS = T.StructType(
-    RATE_FACTS.fields + LINEAGE + [T.StructField("rate_month", T.StringType())]
+    RATE_FACTS.fields + LINEAGE + [T.StructField("rate_period", T.StringType())]
 )
 WAREHOUSE_DIM = T.StructType(
     CURRENCY_DIM.fields + LINEAGE + [T.StructField("board_bucket", T.IntegerType())]

@@ -6,7 +6,9 @@ import datetime as dt
 
 from fxspark.operators import ingest, view
 from fxspark.plans import loads, queries
+from fxspark.plans.dashboard import refresh_dashboard
 from fxspark.session import new_work_dir
+from fxspark.sources.serving import read_serving
 from fxspark.sources.tables import TableSet
 from tests.conftest import data_dir
 
@@ -60,3 +62,20 @@ def test_snapshot_writes_three_tables(spark):
     assert spark.read.parquet(f"{out}/currency_dim").count() > 0
     newest = t.payloads.agg({"request_date": "max"}).first()[0]
     assert serving.agg({"rate_date": "max"}).first()[0] <= newest
+
+
+def test_inventory_dashboard_and_serving_types(spark):
+    root = data_dir("sf0.001")
+    wh = queries.seeded_warehouse(spark, root, "dash")
+    inv = {r.table_name: r.rows for r in wh.init().inventory().collect()}
+    assert set(inv) == {"currency_dim", "rate_facts", "quarantine", "v_rates_with_change"}
+    assert inv["rate_facts"] > 0 and inv["quarantine"] == 0
+    summary = refresh_dashboard(wh)
+    visuals = {r.visual for r in summary.collect()}
+    assert visuals >= {"kpi_cards", "hero_series", "top_movers"}
+    types = dict(read_serving(spark, wh.serving_path).dtypes)
+    assert types["rate"] == types["pct_change"] == "double" and types["rate_date"] == "date"
+    assert types["nominal"] == "int" and types["board_id"] == "bigint"
+    exported = wh.serving().collect()
+    keys = [(r.board_id, r.currency_code, r.rate_date) for r in exported]
+    assert keys == sorted(keys)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Session settings the jobs are written for: ANSI arithmetic (overflow raises
 # instead of wrapping), UTC dates, adaptive execution with skew splitting and
 # runtime broadcast of small join sides.
@@ -48,18 +52,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and checkpoints only below this folder, so
-    lost executors can be replaced without losing work. It must be set.
+    lost executors can be replaced without losing work. On a cluster it must
+    be set. A local-mode session, whose executors all share one machine, gets
+    a fresh temporary folder when it is unset.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="fxspark-")
+            log.warning("spark.checkpoint.dir is unset; using %s for this local session", configured)
+        if configured:
+            sc.setCheckpointDir(configured)
+            directory = sc.getCheckpointDir()
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return directory.rstrip("/")
 
 

@@ -10,7 +10,9 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from fxspark.functions.text import strip_unicode
 from fxspark.operators import ingest
 
 D = dt.date(2026, 6, 18)
@@ -200,3 +202,11 @@ def test_normalize_per_unit(spark):
                                "rate decimal(18,4), nominal int")
     got = [r.rate_per_unit for r in ingest.normalize_per_unit(df).collect()]
     assert got == [Decimal("0.680000"), Decimal("0.333333"), None]
+
+
+def test_strip_unicode_white_space(spark):
+    spaces = "\t\n\x0b\x0c\r \x85\xa0        　"
+    rows = [(spaces + "a b" + spaces,), ("​x​",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r.t for r in df.select(strip_unicode(F.col("s")).alias("t")).collect()]
+    assert got == ["a b", "​x​", "", None]

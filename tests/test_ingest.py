@@ -205,8 +205,9 @@ def test_normalize_per_unit(spark):
 
 
 def test_strip_unicode_white_space(spark):
-    spaces = "\t\n\x0b\x0c\r \x85\xa0        　"
-    rows = [(spaces + "a b" + spaces,), ("​x​",), ("",), (None,)]
+    # every White_Space character at both ends goes; a zero-width space is not white space
+    spaces = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2005\u200a\u2028\u2029\u202f\u205f\u3000"
+    rows = [(spaces + "a b" + spaces,), ("\u200bx\u200b",), ("",), (None,)]
     df = spark.createDataFrame(rows, "s string")
     got = [r.t for r in df.select(strip_unicode(F.col("s")).alias("t")).collect()]
-    assert got == ["a b", "​x​", "", None]
+    assert got == ["a b", "\u200bx\u200b", "", None]

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.operators.calendar import backfill_day_status, backfill_summary, date_spine
 from fxspark.operators.dedup import dedup_batch_quotes, dedup_currencies
-from fxspark.operators.ingest import classify_elements, scan_payloads
+from fxspark.operators.ingest import REJECT_COLUMNS, classify_elements, scan_payloads
 from fxspark.operators.view import snapshot_with_change
 from fxspark.plans.warehouse import Warehouse
 from fxspark.schemas import QUOTE_COLUMNS
@@ -25,8 +25,6 @@ from fxspark.session import shared_dir
 
 log = logging.getLogger(__name__)
 
-REJECT_COLUMNS = ["ingest_seq", "position", "board_id", "request_date", "reason"]
-
 
 @dataclass
 class LoadReport:
@@ -35,10 +33,9 @@ class LoadReport:
     ok: bool
     message: str = ""
     dim_buckets: int = 0
-    fact_months: int = 0
+    fact_partitions: int = 0
     quarantine_months: int = 0
     exported: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 def classify_batch(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +58,7 @@ def merge_batch(warehouse: Warehouse, payloads: DataFrame, export: bool = True)
     report = LoadReport(ok=True)
     report.quarantine_months = warehouse.write_quarantine(rejects)
     report.dim_buckets = warehouse.upsert_currencies(quotes)
-    report.fact_months = warehouse.upsert_rates(quotes)
+    report.fact_partitions = warehouse.upsert_rates(quotes)
     if export:
         warehouse.export_serving()
         report.exported = True

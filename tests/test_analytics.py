@@ -226,3 +226,29 @@ def test_reject_counts_feed_summary(spark):
     summary = {(r.reason, r.rejected, r.payloads, r.first_request, r.last_request)
                for r in ingest.quarantine_summary(ingest.quarantine_quotes(df)).collect()}
     assert summary == {("element", 2, 2, day("06-18"), day("06-19")), ("nominal", 1, 1, day("06-18"), day("06-18"))}
+
+
+def test_check_constraints_on_violating_rows(spark):
+    dims = spark.createDataFrame(
+        [(1, "USDX", "0840", "n", "r", "u", "c", 0), (1, "EUR", "978", None, "r", "u", "c", 1), (1, "GBP", "826", "n", "r", "u", "c", 1)],
+        DIM_SCHEMA,
+    )
+    facts = spark.createDataFrame(
+        [(1, day("06-18"), "ABCD", Decimal("1"), Decimal("1"), Decimal("0")),
+         (1, day("06-18"), "ABCD", Decimal("1"), Decimal("1"), Decimal("0")),
+         (1, day("06-19"), "USD", Decimal("1"), None, Decimal("0"))],
+        FACT_SCHEMA,
+    )
+    got = sorted((r.table_name, r.currency_code, r.rate_date, r.rule) for r in quality.check_constraints(facts, dims).collect())
+    assert got == [
+        ("currency_dim", "EUR", None, "null"),
+        ("currency_dim", "USDX", None, "code_length"),
+        ("currency_dim", "USDX", None, "iso_length"),
+        ("currency_dim", "USDX", None, "nominal"),
+        ("rate_facts", "ABCD", day("06-18"), "code_length"),
+        ("rate_facts", "USD", day("06-19"), "null"),
+    ]
+    dup = {(r.table_name, r.currency_code): (r.copies, r.distinct_rows) for r in quality.duplicate_keys(facts, dims).collect()}
+    assert dup == {("rate_facts", "ABCD"): (2, 1)}
+    orphans = {r.currency_code for r in quality.orphan_facts(facts, dims).collect()}
+    assert orphans == {"ABCD", "USD"}

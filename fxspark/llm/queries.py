@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.decontamination import find_benchmark_passages
+from fxspark.llm.licenses import scan_licenses
 from fxspark.llm.near_duplicates import near_duplicates
 from fxspark.llm.packing import pack, tokenised_pieces
+from fxspark.llm.quality import select_documents
 from fxspark.llm.storage import read_corpus
+from fxspark.llm.token_counts import commit_changes, count_tokens, token_totals
 from fxspark.llm.vector_search import top_k
+from fxspark.session import new_work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +47,21 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     )
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return top_k(rows.select("vec_id", steps.alias("vector")), "vec_id % 50 = 0", k=5)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices that every document holds."""
+    return scan_licenses(read_corpus(spark, root, "documents"))
+
+
+def token_count_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a new rollup with all documents committed."""
+    rollup = new_work_dir(spark, "token-rollup")
+    commit_changes(rollup, "documents", added=count_tokens(read_corpus(spark, root, "documents")))
+    return token_totals(spark, rollup)
+
+
+def selected_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents kept by the quality model, with their log importance."""
+    kept = select_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "labels"))
+    return kept.select("doc_id", "log_weight")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -156,15 +156,15 @@ def _contained(words: Words, windows: Windows, prefixes: dict[int, Prefixes]) ->
 
 
 def _mark(
-    batches: Iterator[pa.RecordBatch], windows: Windows, prefixes: dict[int, Prefixes]
+    batches: Iterator[pa.RecordBatch], windows: Windows, prefixes: dict[int, Prefixes], text_column: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add this pass's hit words and items to those of the passes before."""
+    """Add this pass's hit words and items (last three columns) to those of the passes before."""
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(1)):
+        for row, end, data, offsets in text_slices(batch.column(text_column)):
             part = batch.slice(row, end - row)
             words = split_words(data, offsets, ALPHANUMERIC_LOWER)
             start, window = _contained(words, windows, prefixes)
-            hits, items = part.column(3).to_pylist(), part.column(4).to_pylist()
+            hits, items = part.column(part.num_columns - 2).to_pylist(), part.column(part.num_columns - 1).to_pylist()
             owner = words.text[start]
             for text in np.unique(owner):
                 mine = owner == text
@@ -175,24 +175,25 @@ def _mark(
                 covered = np.flatnonzero(np.cumsum(inside)[:-1])
                 hits[text] = np.union1d(np.array(hits[text], np.int64), covered)
                 items[text] = sorted({*items[text], *windows.item[which]} - {None})
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(words.count), pa.array(hits, pa.list_(pa.int64())),
-                 pa.array(items, pa.list_(pa.string()))],
-                ["doc_id", "text", "n_words", "hit_words", "items"],
-            )
+            found = [pa.array(words.count), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-3], *found], part.schema.names)
+
+
+def _pass(windows: Windows, prefixes: dict[int, Prefixes], text: int) -> Callable:
+    return lambda batches: _mark(batches, windows, prefixes, text)
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Find the words of each document that belong to passages of benchmark items.
 
-    ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
-    and ``text``; other columns are ignored. Words are runs of ASCII letters
+    ``documents`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``.
+    Words are runs of ASCII letters
     (lower-cased), digits and non-ASCII characters. Every run of
     ``window_words`` words of an item is a window; an item with fewer words is
-    one window. Returns, for every row of ``documents``, ``doc_id``,
-    ``n_words``, ``hit_words`` (numbers of the words inside any occurrence of a
-    window, from 0) and ``items`` (ids, as text, of items with an occurring
-    window, sorted).
+    one window. Returns every row of ``documents``, with all its
+    columns and ``n_words``, ``hit_words`` (numbers of the words inside any
+    occurrence of a window, from 0) and ``items`` (ids, as text, of items with an
+    occurring window, sorted); input columns of these names are replaced.
 
     A document contains a window only if it contains the window's rarest
     shingle, by counts over all documents. So only places with such a shingle
@@ -205,15 +206,18 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window_w
     window. Items with equal texts are all reported; an item without an id
     marks words but is not listed.
     """
-    texts = documents.select("doc_id", "text")
-    schema = texts.select("doc_id").schema.simpleString()[7:-1]
-    columns = f"{schema}, text string, n_words bigint, hit_words array<bigint>, items array<string>"
-    found = texts.selectExpr(
-        "doc_id", "text", "0L AS n_words", "CAST(array() AS array<bigint>) AS hit_words",
-        "CAST(array() AS array<string>) AS items",
+    documents = documents.drop("n_words", "hit_words", "items")
+    found = documents.withColumns(
+        {
+            "n_words": F.lit(0).cast("bigint"),
+            "hit_words": F.array().cast("array<bigint>"),
+            "items": F.array().cast("array<string>"),
+        }
     )
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in found.dtypes)
+    text = documents.columns.index("text")
     none = Windows(np.zeros(0, object), np.zeros(0, np.int64), np.zeros((0, window_words), np.uint64))
     for windows in [*_passes(benchmark, window_words)] or [none]:
-        prefixes = _rarest_shingles(windows, texts) if len(windows.item) else {}
-        found = found.mapInArrow(lambda batches, w=windows, p=prefixes: _mark(batches, w, p), columns)
-    return found.drop("text")
+        prefixes = _rarest_shingles(windows, documents) if len(windows.item) else {}
+        found = found.mapInArrow(_pass(windows, prefixes, text), columns)
+    return found

@@ -17,6 +17,7 @@ from fxspark.llm.words import (
     SPACED,
     distinct_shingles,
     mix,
+    sorted_distinct,
     split_words,
     text_slices,
     window_codes,
@@ -61,7 +62,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         (words.code, window_codes(words.code, 2)[pair], mix(ending + np.uint64(1)), mix(share.astype(np.uint64) + np.uint64(1 << 20)))
     )
     owner = np.concatenate((text, text[1:][pair], marked_text, texts))
-    key = np.unique(owner * BUCKETS + (code & np.uint64(BUCKETS - 1)).astype(np.int64))
+    key = sorted_distinct(owner * BUCKETS + (code & np.uint64(BUCKETS - 1)).astype(np.int64))
     return key % BUCKETS, key // BUCKETS
 
 

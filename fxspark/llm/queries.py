@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.decontamination import find_benchmark_passages
 from fxspark.llm.licenses import scan_licenses
 from fxspark.llm.near_duplicates import near_duplicates
 from fxspark.llm.packing import pack, tokenised_pieces
+from fxspark.llm.personal_data import PATTERNS, find_personal_data
 from fxspark.llm.quality import select_documents
 from fxspark.llm.storage import read_corpus
 from fxspark.llm.token_counts import commit_changes, count_tokens, token_totals
@@ -23,7 +24,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document inside ten-word passages of the benchmark, and the items they come from."""
-    found = find_benchmark_passages(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+    documents = read_corpus(spark, root, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(documents, read_corpus(spark, root, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -65,3 +67,21 @@ def selected_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents kept by the quality model, with their log importance."""
     kept = select_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "labels"))
     return kept.select("doc_id", "log_weight")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans as text."""
+    found = find_personal_data(read_corpus(spark, root, "documents").select("doc_id", "text"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in PATTERNS],
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )

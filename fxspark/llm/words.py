@@ -138,6 +138,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     return Words(data, start, end, _range_codes(rule.codes[data], start, end), np.searchsorted(start, offsets))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for large arrays sorting is faster than hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def window_codes(code: np.ndarray, n: int) -> np.ndarray:
     """Codes of all runs of ``n`` consecutive words, across text ends too."""
     width = 1
@@ -176,7 +182,6 @@ def distinct_shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
             owner.append(of)
     code, owner = np.concatenate(codes), np.concatenate(owner)
     # One sort for all texts: the text's number in the top bits, the code in the rest.
-    key = np.sort((owner.astype(np.uint64) << (np.uint64(64) - TEXT_BITS)) | (code >> TEXT_BITS))
-    key = key[np.concatenate(([True], key[1:] != key[:-1]))] if len(key) else key
+    key = sorted_distinct((owner.astype(np.uint64) << (np.uint64(64) - TEXT_BITS)) | (code >> TEXT_BITS))
     first = np.searchsorted(key >> (np.uint64(64) - TEXT_BITS), np.arange(texts + 1, dtype=np.uint64))
     return mix(key << TEXT_BITS), first

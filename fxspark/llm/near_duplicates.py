@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.llm.components import connected_components
@@ -109,19 +109,54 @@ def _verified(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent:
     )
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set no other set has."""
+    return (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.min("doc_id").alias("member"))
+        .where("sets = 1")
+        .groupBy("member")
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _can_link(percent: int, common: Column, own: Column) -> Column:
+    """Whether sets can be alike that have ``common`` shingles to share and ``own`` ones between them."""
+    return (100 - percent) * common >= percent * own
+
+
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of buckets with the component known for each so far."""
-    return members.drop("label").join(labels.toDF("member", "label"), "member", "left").select(
-        "bucket", "member", F.coalesce("label", "member").alias("label")
-    )
+    known = members.drop("label").join(labels.toDF("member", "label"), "member", "left")
+    return known.withColumn("label", F.coalesce("label", "member"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one component."""
-    mixed = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")
+def _unsettled(members: DataFrame, percent: int) -> DataFrame:
+    """Members that could still link with a member of another component in their bucket.
+
+    The partner with the fewest own shingles is the likeliest: that of the whole
+    bucket or, for its component, that of all others.
+    """
+    members = members.drop("size")
+    components = members.groupBy("bucket", "label").agg(
+        F.min("own").alias("least"), F.max("common").alias("most"), F.count("*").alias("n")
+    )
+    best = components.groupBy("bucket").agg(
+        F.min(F.struct("least", "label")).alias("best"), F.max("most").alias("most"), F.sum("n").alias("size")
+    )
+    second = (
+        components.join(best.select("bucket", "best"), "bucket")
+        .where("label <> best.label")
+        .groupBy("bucket")
+        .agg(F.min("least").alias("second"))
+    )
+    partner = F.when(F.col("label") == F.col("best.label"), F.col("second")).otherwise(F.col("best.least"))
+    return (
+        members.join(best.join(second, "bucket"), "bucket")
+        .where(_can_link(percent, F.least("common", "most"), F.col("own") + partner))
+        .select(*members.columns, "size")
     )
-    return members.join(mixed.where("low <> high").select("bucket", "size"), "bucket")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -135,12 +170,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     it is the document's own) for every row.
 
     Equal sets are one class, so exact copies cost one comparison at most.
-    Classes that share a band of MinHash minima are candidates. Each round
-    compares a few pivots of every bucket with its other members, merges what
-    is linked, and goes on with the buckets that still hold several components,
-    with twice as many pivots. So every candidate pair is either compared or
-    already connected, and a bucket of thousands of copies costs about one
-    comparison for each.
+    Classes that share a band of MinHash minima are candidates. Shingles that
+    only one set has cannot be shared, so two sets with too many of them are
+    never compared. Each round compares a few pivots of every bucket with its
+    other members, merges what is linked, and goes on with the buckets that
+    still hold several components, with twice as many pivots. The first pivot
+    is the set with the smallest share of own shingles, which most copies
+    resemble. So every candidate pair is compared, ruled out or already
+    connected, and a bucket of thousands of copies costs about one comparison
+    for each.
 
     A null or empty text has no shingles and links with nothing. A text shorter
     than a shingle is one shingle. Rows that share an id are one node. A row
@@ -165,9 +203,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     entries = classes.select("member", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(
-        entries.join(shared, "bucket").select("bucket", "member", F.col("member").alias("label"), "size"), "buckets"
-    )
+    members = stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
     candidates = members.select(F.col("member").alias("doc_id")).distinct()
     signatures = classes.select("member", "signature").join(candidates.toDF("member"), "member", "left_semi")
     sets = stored(
@@ -177,28 +213,39 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "shingles",
     )
 
+    sizes = (
+        classes.select("member", "n_shingles")
+        .join(_own_shingles(sets), "member", "left")
+        .select("member", F.coalesce("own", F.lit(0)).alias("own"), "n_shingles")
+        .select("member", "own", (F.col("n_shingles") - F.col("own")).alias("common"))
+        .where(_can_link(percent, F.col("common"), F.col("own")))
+    )
+    members = stored(_unsettled(members.join(sizes, "member").withColumn("label", F.col("member")), percent), "buckets")
+
     labels = members.select("member", "label").limit(0)
     pivots_wanted = 1
     while not members.isEmpty():
-        order = F.xxhash64("member", F.lit(pivots_wanted))
+        chance = F.pmod(F.xxhash64("member", F.lit(pivots_wanted)), F.lit(1 << 30)) / float(1 << 30)
+        order = F.struct(F.col("own") / F.col("common"), "member")
         leader = members.groupBy("bucket").agg(F.min_by("member", order).alias("leader"))
-        share = F.pmod(order, F.lit(1 << 30)) / F.lit(float(1 << 30))
         marked = stored(
             members.join(leader, "bucket").withColumn(
-                "pivot", (F.col("member") == F.col("leader")) | (share * F.col("size") < pivots_wanted - 1)
-            ),
+                "pivot", (F.col("member") == F.col("leader")) | (chance * F.col("size") < pivots_wanted - 1)
+            ).drop("leader"),
             "pivots",
         )
-        pivots = marked.where("pivot").select("bucket", F.col("member").alias("p"), F.col("label").alias("p_label"))
+        pivots = marked.where("pivot").select(
+            "bucket", *[F.col(name).alias(f"p_{name}") for name in ("member", "label", "common", "own")]
+        )
+        possible = _can_link(percent, F.least("common", "p_common"), F.col("own") + F.col("p_own"))
         pairs = (
-            marked.join(pivots, "bucket")
-            .where("label <> p_label")
-            .select(F.greatest("member", "p").alias("u"), F.least("member", "p").alias("v"))
+            marked.join(pivots, (marked["bucket"] == pivots["bucket"]) & (F.col("label") != F.col("p_label")) & possible)
+            .select(F.greatest("member", "p_member").alias("u"), F.least("member", "p_member").alias("v"))
             .distinct()
         )
         links = _verified(pairs, signatures, sets, percent)
         labels = connected_components(links.unionByName(labels.toDF("u", "v"))).toDF("member", "label")
-        members = stored(_unsettled(_labelled(marked.where("NOT pivot"), labels)), "buckets")
+        members = stored(_unsettled(_labelled(marked.where("NOT pivot").drop("pivot"), labels), percent), "buckets")
         pivots_wanted *= 2
 
     component = F.coalesce("label", "member", "doc_id")

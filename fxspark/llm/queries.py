@@ -11,6 +11,7 @@ from fxspark.llm.near_duplicates import near_duplicates
 from fxspark.llm.packing import pack, tokenised_pieces
 from fxspark.llm.personal_data import PATTERNS, find_personal_data
 from fxspark.llm.quality import select_documents
+from fxspark.llm.repeated_passages import drop_repeated_passages
 from fxspark.llm.storage import read_corpus
 from fxspark.llm.token_counts import commit_changes, count_tokens, token_totals
 from fxspark.llm.vector_search import top_k
@@ -85,3 +86,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 13-word passages that an earlier one has."""
+    left = drop_repeated_passages(read_corpus(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -56,11 +56,25 @@ def exact_div_round(
 def exact_quotient_double(num: Column, den: Column) -> Column:
     """``num / den`` as the double nearest the exact quotient; null on a zero divisor.
 
-    The operands are typed so that Spark carries the decimal quotient to 16
-    places before the conversion; ``num`` must stay below 10**16.
+    The quotient is worked out as a whole number of at least 54 bits times a
+    power of two, with one more bit that says whether anything is left, so the
+    conversion rounds once, and rightly. Both operands have at most six decimal
+    places; ``num`` stays below 10**14, ``den`` below 10**12.
     """
-    q = F.try_divide(num.cast("decimal(22,6)"), den.cast("decimal(18,6)"))
-    return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(q.cast("double"))
+    n, d = _as_integer(num), _as_integer(den)
+    n_abs, d_abs = F.abs(n), F.when(d == 0, F.lit(1)).otherwise(F.abs(d)).cast("decimal(38,0)")
+    size = F.ceil(F.log2(d_abs.cast("double"))) - F.floor(F.log2(F.greatest(n_abs, F.lit(1)).cast("double")))
+    shift = F.greatest(size + 55, F.lit(0)).cast("int")
+    one = F.lit(1).cast("bigint")
+    power = F.call_function("shiftleft", one, F.least(shift, F.lit(60))).cast("decimal(19,0)") * F.call_function(
+        "shiftleft", one, F.greatest(shift - 60, F.lit(0))
+    ).cast("decimal(19,0)")
+    top = (n_abs * power).cast("decimal(38,0)")
+    left = F.pmod(top, d_abs)
+    whole = ((top - left) / d_abs).cast("decimal(38,0)") * 2 + F.when(left > 0, F.lit(1)).otherwise(F.lit(0))
+    sign = F.when(F.signum(n) * F.signum(d) < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    value = whole.cast("double") * F.pow(F.lit(2.0), -(shift + 1)) * sign
+    return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
 
 
 def sql_exact_div_round(num: str, den: str, scale: int, precision: int = 38) -> str:

@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_json_array(df, body: str, out: str):
-    """Add ``out``, the top-level array of the JSON text in column ``body``, as
-    ``array<variant>`` (see :func:`json_array_elements`), parsing each text once.
+# A string that follows the body in the wrapping array, so that nothing in the body can end the array early.
+_END = "end of body"
 
-    The two steps are separate projections so the parsed value is computed once
-    and reused rather than re-parsed for each reference.
-    """
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
-    staged = df.withColumn("_wrapped", wrapped)
-    inner = F.when(F.size("_wrapped") == 1, F.try_variant_get(F.col("_wrapped").getItem(0), "$", "array<variant>"))
-    return staged.withColumn(out, inner).drop("_wrapped")
 
+def with_json_array(df: DataFrame, body: str, out: str, text_keys: Iterable[str] = ()) -> DataFrame:
+    """Add ``out``, the top-level array of the JSON text in column ``body``, as ``array<variant>``.
 
-def json_array_elements(body: Column) -> Column:
-    """The top-level array of a JSON text as ``array<variant>``, else null.
+    Only a body that is, in its entirety, one JSON array yields a value: null,
+    empty, truncated, HTML, object, string and scalar bodies and those with
+    trailing text yield null, ``[]`` an empty array. A number under one of
+    ``text_keys`` is read as the text it is written with. Of a key that an
+    object repeats, the last value counts; the session setting for this is
+    switched on here.
 
-    The text is wrapped in brackets before parsing so that trailing content
-    after a complete value makes the whole text invalid: only a body that is,
-    in its entirety, one JSON array yields a value. Null, empty, truncated,
-    HTML, object, string and scalar bodies yield null; ``[]`` an empty array.
+    The steps are separate projections, so each text is parsed once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    outer = F.try_variant_get(wrapped, "$", "array<variant>")
-    inner = F.try_variant_get(outer.getItem(0), "$", "array<variant>")
-    return F.when(F.size(outer) == 1, inner)
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(body)
+    if keys := "|".join(text_keys):
+        number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+        text = F.regexp_replace(text, rf'"({keys})"(\s*:\s*)({number})(?=\s*[,}}])', '"$1"$2"$3"')
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    staged = df.withColumn("_wrapped", F.try_variant_get(parsed, "$", "array<variant>"))
+    whole = (F.size("_wrapped") == 2) & (F.try_variant_get(F.get("_wrapped", F.lit(1)), "$", "string") == _END)
+    inner = F.when(whole, F.try_variant_get(F.get("_wrapped", F.lit(0)), "$", "array<variant>"))
+    return staged.withColumn(out, inner).drop("_wrapped")
 
 
 def json_kind(element: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.schemas import CURRENCY_DIM, DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES, RATE_FACTS
+from fxspark.schemas import DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES, RATE_FACTS, SERIES
 
 ARRIVAL = ("ingest_seq", "position")
 
@@ -25,13 +25,12 @@ def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL)
 
 
 def distinct_facts(facts: DataFrame) -> DataFrame:
-    """Stored facts with rows repeated in every column counted once."""
-    return facts.select(*RATE_FACTS.fieldNames()).distinct()
+    """Stored facts with repeated rows counted once.
 
-
-def distinct_dim(dim: DataFrame) -> DataFrame:
-    """Stored dimension rows with exact repeats counted once."""
-    return dim.select(*CURRENCY_DIM.fieldNames()).distinct()
+    Rows with equal keys are copies, so one of each key stays. Rows are dealt
+    by series, which later joins and windows over a series reuse.
+    """
+    return facts.select(*RATE_FACTS.fieldNames()).repartition(*SERIES).dropDuplicates(FACT_KEY)
 
 
 def dedup_batch_quotes(quotes: DataFrame) -> DataFrame:

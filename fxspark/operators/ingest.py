@@ -52,8 +52,13 @@ PAYLOAD_COLUMNS = RATE_PAYLOADS.fieldNames()
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Landed rows with exact repeats counted once."""
-    return payloads.select(*PAYLOAD_COLUMNS).distinct()
+    """Landed rows with exact repeats counted once.
+
+    A stream keeps its repeats: finding them would hold every body ever landed
+    in its state, and what is kept per key does not change with them.
+    """
+    rows = payloads.select(*PAYLOAD_COLUMNS)
+    return rows if rows.isStreaming else rows.distinct()
 
 
 def scan_payloads(payloads: DataFrame, request_dates: Sequence[dt.date | str] | None = None) -> DataFrame:
@@ -153,7 +158,7 @@ def _elements(payloads: DataFrame, keep_empty: bool = False) -> DataFrame:
     keeps the optimizer from pushing a parse of every body below the
     deduplication, into the scan.
     """
-    rows = with_json_array(distinct_payloads(payloads), "body", "_array")
+    rows = with_json_array(distinct_payloads(payloads), "body", "_array", QUOTE_KEYS)
     rows = rows.select(
         "ingest_seq",
         "board_id",
@@ -200,7 +205,7 @@ def classify_elements(payloads: DataFrame, keep_empty: bool = False) -> DataFram
         *[F.col(f"_t_{c}").alias(c) for c in ("currency_code", "iso_numeric", *NAME_COLUMNS)],
         "nominal",
         "rate",
-        F.col("rate_per_unit").cast("decimal(18,6)").alias("rate_per_unit"),
+        F.col("rate_per_unit").try_cast("decimal(18,6)").alias("rate_per_unit"),
         "diff",
         "rate_date",
         "reason",
@@ -230,12 +235,6 @@ def quarantine_quotes(payloads: DataFrame) -> DataFrame:
     return _split(classify_elements(payloads), False, REJECT_COLUMNS)
 
 
-def quotes_and_rejects(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted quotes and rejected elements from one classification."""
-    classified = classify_elements(payloads)
-    return _split(classified, True, QUOTE_COLUMNS), _split(classified, False, REJECT_COLUMNS)
-
-
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Each landed response as failed, non-trading or loaded, with element counts.
 

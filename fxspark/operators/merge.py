@@ -39,7 +39,6 @@ def merge_latest(
     stored: DataFrame,
     batch: DataFrame,
     key: list[str],
-    broadcast_batch: bool = False,
     batch_is_newer: bool = False,
 ) -> DataFrame:
     """Stored rows merged with batch rows, one row per key by latest lineage.
@@ -48,17 +47,13 @@ def merge_latest(
     exactly one. A batch row wins unless the stored row of its key has a
     strictly later lineage (an out-of-order or replayed delivery).
 
-    With ``broadcast_batch`` (the caller has checked the batch's size) every
-    join broadcasts the batch or a subset of its keys, so the stored rows are
-    scanned twice and never shuffled. Otherwise the planner picks the joins.
+    The planner picks the joins by size: it broadcasts a small batch, and the
+    stored rows are then scanned twice and never shuffled.
     ``batch_is_newer`` (every batch row landed after every stored row, as the
     caller has checked) skips the search for stored winners: one scan.
     """
     cols = stored.columns
 
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if broadcast_batch else df
-
     s = with_lineage(stored).select(*cols)
     b = with_lineage(batch).select(*cols)
     if batch_is_newer:
@@ -66,22 +61,22 @@ def merge_latest(
     else:
         b_lineage = b.select(*key, *[F.col(c).alias(f"_b_{c}") for c in ("ingest_seq", "position")])
         stored_wins = (
-            s.join(small(b_lineage), key, "inner")
+            s.join(b_lineage, key, "inner")
             .filter(lineage_order() > lineage_order("_b_"))
             .select(*key)
         )
-        b_keep = b.join(small(stored_wins), key, "left_anti")
-    s_keep = s.join(small(b_keep.select(*key)), key, "left_anti")
+        b_keep = b.join(stored_wins, key, "left_anti")
+    s_keep = s.join(b_keep.select(*key), key, "left_anti")
     return s_keep.unionByName(b_keep)
 
 
 def merge_dimension(
-    stored_dim: DataFrame, batch_dim: DataFrame, broadcast_batch: bool = False, batch_is_newer: bool = False
+    stored_dim: DataFrame, batch_dim: DataFrame, batch_is_newer: bool = False
 ) -> DataFrame:
     """The dimension after merging a batch: new keys inserted, existing ones overwritten."""
     cols = [*DIM_KEY, *DIM_ATTRS, "ingest_seq", "position"]
     return merge_latest(
-        with_lineage(stored_dim).select(*cols), batch_dim.select(*cols), DIM_KEY, broadcast_batch, batch_is_newer
+        with_lineage(stored_dim).select(*cols), batch_dim.select(*cols), DIM_KEY, batch_is_newer
     )
 
 
@@ -89,7 +84,6 @@ def merge_facts(
     stored_facts: DataFrame,
     batch_facts: DataFrame,
     stored_unique: bool = False,
-    broadcast_batch: bool = False,
     batch_is_newer: bool = False,
 ) -> DataFrame:
     """The fact table after merging batch winners; stored repeats count once.
@@ -101,7 +95,7 @@ def merge_facts(
     stored = with_lineage(stored_facts).select(*cols)
     if not stored_unique:
         stored = stored.distinct()
-    return merge_latest(stored, batch_facts.select(*cols), FACT_KEY, broadcast_batch, batch_is_newer)
+    return merge_latest(stored, batch_facts.select(*cols), FACT_KEY, batch_is_newer)
 
 
 def nominal_changes(stored_dim: DataFrame, batch_dim: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def duplicate_keys(facts: DataFrame, dim: DataFrame) -> DataFrame:
 def rate_per_unit_drift(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Joined facts whose stored per-unit rate differs from rate / current nominal."""
     joined = join_currency(facts, dim)
-    implied = exact_div_round(F.col("rate"), F.col("nominal"), 6, precision=18)
+    implied = exact_div_round(F.col("rate"), F.col("nominal"), 6).try_cast("decimal(18,6)")
     out = joined.withColumn("implied_per_unit", implied)
     return out.filter(~F.col("implied_per_unit").eqNullSafe(F.col("rate_per_unit"))).select(
         "board_id", "rate_date", "currency_code", "rate", "nominal", "rate_per_unit", "implied_per_unit"

@@ -47,15 +47,20 @@ def classify_batch(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quotes, rejects
 
 
-def merge_batch(warehouse: Warehouse, payloads: DataFrame, export: bool = True) -> LoadReport:
+def merge_batch(
+    warehouse: Warehouse, payloads: DataFrame, export: bool = True, keep_lone_rejects: bool = True
+) -> LoadReport:
     """Parse, quarantine and merge one batch (dimension, then facts); export the view.
 
-    A batch without any accepted quote writes nothing and reports failure.
+    A batch without any accepted quote reports failure. Its rejects are still
+    quarantined, unless ``keep_lone_rejects`` is off: then it writes nothing.
     """
     quotes, rejects = classify_batch(payloads)
-    if quotes.isEmpty():
-        return LoadReport(ok=False, message="no valid quote in the batch")
-    report = LoadReport(ok=True)
+    report = LoadReport(ok=not quotes.isEmpty())
+    if not report.ok:
+        report.message = "no valid quote in the batch"
+        if not keep_lone_rejects:
+            return report
     report.quarantine_months = warehouse.write_quarantine(rejects)
     report.dim_buckets = warehouse.upsert_currencies(quotes)
     report.fact_partitions = warehouse.upsert_rates(quotes)
@@ -76,7 +81,7 @@ def daily_load(warehouse: Warehouse, payloads: DataFrame, run_date: dt.date | st
     Fails, writing nothing, when no quote of the day is valid.
     """
     batch = scan_payloads(payloads, [run_date])
-    report = merge_batch(warehouse, batch)
+    report = merge_batch(warehouse, batch, keep_lone_rejects=False)
     if not report.ok:
         log.error("daily load for %s failed: %s", run_date, report.message)
     return report

@@ -27,6 +27,7 @@ from fxspark.operators import merge
 from fxspark.operators.dedup import batch_dimension, batch_facts, distinct_facts
 from fxspark.operators.view import rates_with_change
 from fxspark.schemas import CURRENCY_DIM, QUARANTINE, RATE_FACTS, WAREHOUSE_DIM, WAREHOUSE_FACTS
+from fxspark.sources.scratch import stored as stored_table
 from fxspark.sources.serving import read_serving_exact, write_serving
 
 DIM_BUCKETS = 32
@@ -49,11 +50,6 @@ def board_bucket(col: str = "board_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(DIM_BUCKETS)).cast("int")
 
 
-# A merge batch of up to this many rows is broadcast to the merge joins, so
-# the stored partitions stream through them without a shuffle.
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
 def _dynamic_overwrite(df: DataFrame, path: str, partition: str, rebalance: bool = True) -> None:
     # After a hash shuffle every task holds rows of every partition value; the
     # rebalance hint lets adaptive execution regroup them so a large month is
@@ -77,10 +73,6 @@ class BatchStats:
     rows: int
     first_seq: int | None
 
-    @property
-    def small(self) -> bool:
-        return self.rows <= BROADCAST_BATCH_ROWS
-
     def newer_than(self, stored: DataFrame) -> bool:
         """Whether every batch row landed after every stored row of ``stored``.
 
@@ -203,13 +195,13 @@ class Warehouse:
     # -- merging -----------------------------------------------------------
     def upsert_currencies(self, quotes: DataFrame) -> int:
         """Merge the batch's last-landed currency rows; returns buckets rewritten."""
-        batch = batch_dimension(quotes).withColumn("board_bucket", board_bucket()).checkpoint(eager=True)
+        batch = stored_table(batch_dimension(quotes).withColumn("board_bucket", board_bucket()), "dimension-batch")
         stats = batch_stats(batch, "board_bucket")
         if not stats.partitions:
             return 0
         stored = self.dim_rows().filter(F.col("board_bucket").isin(stats.partitions)).drop("board_bucket")
         merged = merge.merge_dimension(
-            stored, batch.drop("board_bucket"), broadcast_batch=stats.small, batch_is_newer=stats.newer_than(stored)
+            stored, batch.drop("board_bucket"), batch_is_newer=stats.newer_than(stored)
         )
         merged = merged.withColumn("board_bucket", board_bucket()).select(*WAREHOUSE_DIM.fieldNames())
         _dynamic_overwrite(merged, self.dim_path, "board_bucket", rebalance=False)
@@ -219,9 +211,9 @@ class Warehouse:
         """Merge the batch's winning quotes into the facts; returns partitions rewritten.
 
         Only months (or days) that receive a batch row are read and rewritten,
-        and their stored rows are not shuffled when the batch is small.
+        and their stored rows are not shuffled when the planner broadcasts the batch.
         """
-        batch = batch_facts(quotes).withColumn("rate_period", period_of(self.fact_period)).checkpoint(eager=True)
+        batch = stored_table(batch_facts(quotes).withColumn("rate_period", period_of(self.fact_period)), "fact-batch")
         stats = batch_stats(batch, "rate_period")
         if not stats.partitions:
             return 0
@@ -230,7 +222,6 @@ class Warehouse:
             stored,
             batch.drop("rate_period"),
             stored_unique=True,
-            broadcast_batch=stats.small,
             batch_is_newer=stats.newer_than(stored),
         )
         merged = merged.withColumn("rate_period", period_of(self.fact_period))
@@ -244,14 +235,14 @@ class Warehouse:
         rewrites its rows with the same values.
         """
         batch = rejects.withColumn("request_month", month_of("request_date"))
-        batch = batch.select(*QUARANTINE.fieldNames()).checkpoint(eager=True)
+        batch = stored_table(batch.select(*QUARANTINE.fieldNames()), "reject-batch")
         stats = batch_stats(batch, "request_month")
         if not stats.partitions:
             return 0
         stored = self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
         stored = stored.filter(F.col("request_month").isin(stats.partitions))
         merged = merge.merge_latest(
-            stored, batch, ["ingest_seq", "position"], broadcast_batch=stats.small, batch_is_newer=stats.newer_than(stored)
+            stored, batch, ["ingest_seq", "position"], batch_is_newer=stats.newer_than(stored)
         )
         _dynamic_overwrite(merged.select(*QUARANTINE.fieldNames()), self.quarantine_path, "request_month", rebalance=False)
         return len(stats.partitions)

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Of a key repeated in one JSON object, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Parsing payloads costs far more CPU per byte than shuffling them, so
     # post-shuffle partitions are not merged below this size.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

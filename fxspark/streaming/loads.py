@@ -36,13 +36,14 @@ def start_daily_load_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    export: bool = True,
+    export: bool = False,
 ) -> StreamingQuery:
     """Merge every micro-batch of landed responses into the warehouse.
 
     Each micro-batch is parsed, its rejects quarantined, and merged dimension
-    first, then facts; the serving view is re-exported after the merge. With
-    ``available_now`` the query processes what has landed and stops.
+    first, then facts. With ``available_now`` the query processes what has
+    landed and stops; export the serving view once after that. ``export``
+    rewrites it after every micro-batch instead.
     """
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:

@@ -18,17 +18,15 @@ DIM_SCHEMA = (
     "name_uz string, name_uz_cyrillic string, nominal int"
 )
 
-# Sample USD per-unit rates of one board, 21 May to 19 June 2026, made up for
-# the test in the shape of an official series, with the daily change each day
-# should show.
+# Invented USD per-unit rates of one board, with the daily change each day should show.
 USD_SERIES = [
-    ("05-21", "12076.18", None), ("05-22", "12021.22", "-0.4551"), ("05-25", "11979.64", "-0.3459"),
-    ("05-26", "11997.83", "0.1518"), ("06-01", "12001.94", "0.0343"), ("06-02", "11949.03", "-0.4408"),
-    ("06-03", "11934.64", "-0.1204"), ("06-04", "11970.68", "0.3020"), ("06-05", "11997.21", "0.2216"),
-    ("06-08", "12049.44", "0.4354"), ("06-09", "12013.40", "-0.2991"), ("06-10", "12035.22", "0.1816"),
-    ("06-11", "12054.03", "0.1563"), ("06-12", "12014.48", "-0.3281"), ("06-15", "11981.81", "-0.2719"),
-    ("06-16", "11979.83", "-0.0165"), ("06-17", "12012.12", "0.2695"), ("06-18", "12052.05", "0.3324"),
-    ("06-19", "12085.56", "0.2780"),
+    ("05-21", "8400.50", None), ("05-22", "8426.85", "0.3137"), ("05-25", "8382.65", "-0.5245"),
+    ("05-26", "8397.10", "0.1724"), ("06-01", "8471.90", "0.8908"), ("06-02", "8464.25", "-0.0903"),
+    ("06-03", "8402.20", "-0.7331"), ("06-04", "8439.60", "0.4451"), ("06-05", "8490.60", "0.6043"),
+    ("06-08", "8477.85", "-0.1502"), ("06-09", "8392.00", "-1.0126"), ("06-10", "8414.10", "0.2633"),
+    ("06-11", "8447.25", "0.3940"), ("06-12", "8453.20", "0.0704"), ("06-15", "8398.80", "-0.6435"),
+    ("06-16", "8477.85", "0.9412"), ("06-17", "8454.05", "-0.2807"), ("06-18", "8464.25", "0.1207"),
+    ("06-19", "8424.30", "-0.4720"),
 ]
 
 
@@ -66,21 +64,21 @@ def test_worked_volatility_and_moving_average(usd):
     facts, dim = usd
     v = view.rates_with_change(facts, dim)
     (row,) = analytics.volatility_ranking(selection.filter_trailing(v, facts, "30 days")).collect()
-    assert (row.volatility_30d, row.avg_daily_pct, row.observations, row.rank) == (0.2949, 0.0047, 18, 1)
+    assert (row.volatility_30d, row.avg_daily_pct, row.observations, row.rank) == (0.5527, 0.0172, 18, 1)
     ma = {r.rate_date: r.ma_7d for r in analytics.moving_average(v).collect()}
-    assert ma[day("05-22")] == 12048.7 and ma[day("06-19")] == 12025.6971
+    assert ma[day("05-22")] == 8413.675 and ma[day("06-19")] == 8445.6714
     assert len(ma) == len(USD_SERIES)
 
 
 def test_worked_index_and_period_change(spark):
     # code: (rate on 05-21, 06-18, 06-19), then expected change, index and 90-day change
     table = {
-        "USD": ("12076.18", "12052.05", "12085.56", "0.2780", 100.08, 0.08),
-        "EUR": ("13995.09", "13985.20", "13870.60", "-0.8194", 99.11, -0.89),
-        "RUB": ("169.47", "165.30", "164.52", "-0.4719", 97.08, -2.92),
-        "GBP": ("16161.55", "16171.44", "16002.49", "-1.0447", 99.02, -0.98),
-        "CNY": ("1774.86", "1783.45", "1785.74", "0.1284", 100.61, 0.61),
-        "IDR": ("6.86", "6.80", "6.83", "0.4412", 99.56, -0.44),
+        "USD": ("8400.50", "8391.15", "8433.65", "0.5065", 100.39, 0.39),
+        "EUR": ("9100.00", "9222.40", "9105.10", "-1.2719", 100.06, 0.06),
+        "RUB": ("90.10", "95.35", "94.60", "-0.7866", 104.99, 4.99),
+        "GBP": ("10500.25", "10480.00", "10655.90", "1.6784", 101.48, 1.48),
+        "CNY": ("1190.40", "1188.00", "1189.20", "0.1010", 99.9, -0.1),
+        "IDR": ("5.25", "5.31", "5.36", "0.9416", 102.1, 2.1),
     }
     rows, dims = [], []
     for code, (a, b, c, *_rest) in table.items():
@@ -96,11 +94,11 @@ def test_worked_index_and_period_change(spark):
     idx = {(r.currency_code, r.rate_date): r.indexed_value for r in analytics.indexed_to_100(v, facts).collect()}
     assert {k: idx[(k, day("06-19"))] for k in table if k != "IDR"} == {k: t[4] for k, t in table.items() if k != "IDR"}
     wide = analytics.indexed_to_100(v, facts, codes=list(table))
-    assert {r.currency_code: r.indexed_value for r in wide.collect() if r.rate_date == day("06-19")}["IDR"] == 99.56
+    assert {r.currency_code: r.indexed_value for r in wide.collect() if r.rate_date == day("06-19")}["IDR"] == 102.1
     pc = {r.currency_code: r.pct_change_90d for r in analytics.period_change(v, facts).collect()}
     assert pc == {k: t[5] for k, t in table.items()}
     movers = [r.currency_code for r in analytics.top_movers(latest).orderBy("rank").collect()]
-    assert movers == ["GBP", "EUR", "RUB", "IDR", "USD"]
+    assert movers == ["GBP", "EUR", "IDR", "RUB", "USD"]
     kpis = [(r.currency_code, r.position) for r in analytics.headline_kpis(latest).orderBy("position").collect()]
     assert kpis == [("USD", 1), ("EUR", 2), ("RUB", 3), ("GBP", 4), ("CNY", 5)]
 
@@ -211,13 +209,13 @@ def test_half_even_snapshot_against_half_up_view(spark):
 
 
 def test_nominal_change_keeps_old_per_unit(spark):
-    rows = [fact("IDR", day("06-18"), "6.80", nominal=10), fact("IDR", day("06-19"), "0.69", nominal=1)]
+    rows = [fact("IDR", day("06-18"), "5.20", nominal=10), fact("IDR", day("06-19"), "0.53", nominal=1)]
     facts = spark.createDataFrame(rows, FACT_SCHEMA)
     dim = spark.createDataFrame([dim_row("IDR", nominal=1)], DIM_SCHEMA)
     v = {r.rate_date: r.rate_per_unit for r in view.rates_with_change(facts, dim).collect()}
-    assert v[day("06-18")] == Decimal("0.68")
+    assert v[day("06-18")] == Decimal("0.52")
     (d,) = quality.rate_per_unit_drift(facts, dim).collect()
-    assert (d.rate_date, d.implied_per_unit) == (day("06-18"), Decimal("6.8"))
+    assert (d.rate_date, d.implied_per_unit) == (day("06-18"), Decimal("5.2"))
 
 
 def test_reject_counts_feed_summary(spark):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,3 +60,11 @@ def test_ties_round_away_from_zero_and_to_even(spark):
     assert [(r.a, r.b) for r in got] == [
         (Decimal("1.0001"), Decimal("1.0000")), (Decimal("-1.0001"), Decimal("-1.0000")),
         (Decimal("1.0002"), Decimal("1.0002")), (Decimal("0.0001"), Decimal("0.0000"))]
+
+
+def test_quotient_is_the_nearest_double(spark):
+    rng = random.Random(11)
+    rows = [(Decimal(rng.randint(-(10**9), 10**9)).scaleb(-6), Decimal(rng.randint(1, 10**10)).scaleb(-6)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "n decimal(18,6), d decimal(18,6)")
+    got = [r.q for r in df.select(exact_quotient_double(F.col("n"), F.col("d")).alias("q")).collect()]
+    assert got == [float(Fraction(n) / Fraction(d)) for n, d in rows]

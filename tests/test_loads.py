@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from fxspark.operators import ingest, view
 from fxspark.plans import loads, queries
 from fxspark.plans.dashboard import refresh_dashboard
+from fxspark.plans.warehouse import Warehouse
+from fxspark.schemas import RATE_PAYLOADS
 from fxspark.session import new_work_dir
 from fxspark.sources.serving import read_serving
 from fxspark.sources.tables import TableSet
+from fxspark.streaming.loads import latest_rate_state
 from tests.conftest import data_dir
 
 
@@ -79,3 +84,26 @@ def test_inventory_dashboard_and_serving_types(spark):
     exported = wh.serving().collect()
     keys = [(r.board_id, r.currency_code, r.rate_date) for r in exported]
     assert keys == sorted(keys)
+
+
+def test_lone_rejects_reach_quarantine_except_in_the_daily_load(spark):
+    # A made-up response whose only elements are rejected.
+    day = dt.date(2026, 12, 1)
+    rows = [(1, 7, day, dt.datetime(2026, 12, 1), '[5, {"Ccy": "X"}]')]
+    payloads = spark.createDataFrame(
+        rows, "ingest_seq bigint, board_id bigint, request_date date, landed_at timestamp, body string"
+    )
+    daily, landed = (Warehouse(spark, new_work_dir(spark, "rejects")).init() for _ in range(2))
+    assert not loads.daily_load(daily, payloads, day).ok
+    assert daily.quarantine().count() == 0
+    assert not loads.load_landed_batch(landed, payloads).ok
+    assert landed.quarantine().count() == 2 and landed.serving().count() == 0
+
+
+def test_latest_rate_stream_keeps_no_bodies_in_state(spark):
+    landing = new_work_dir(spark, "landing")
+    spark.createDataFrame([], RATE_PAYLOADS).write.parquet(landing)
+    landed = spark.readStream.schema(RATE_PAYLOADS).parquet(landing)
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        latest_rate_state(ingest.parse_quotes(landed)).explain("extended")
+    assert "Aggregate" in out.getvalue() and "Deduplicate" not in out.getvalue() and "Distinct" not in out.getvalue()

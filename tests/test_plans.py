@@ -34,7 +34,7 @@ def test_no_python_in_plans(spark, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_change_view_shuffles_twice_and_windows_per_series(spark):
+def test_change_view_shuffles_facts_once_and_windows_per_series(spark):
     plan = physical_plan(queries.rates_with_change(spark, data_dir("sf0.001")))
     tree = plan.split("\n\n")[0]
     assert len(re.findall(r"\bExchange \(", tree)) <= 2

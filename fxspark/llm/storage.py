@@ -1,26 +1,13 @@
-"""Intermediate tables of multi-step jobs, kept in the cluster's shared folder."""
+"""Access to the stored text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxspark.session import new_work_dir
+from fxspark.sources.scratch import stored
 from fxspark.sources.tables import table_path
 
-
-def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet below the shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a re-run, and
-    the planner knows the size of what it joins next.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    writer = df.write.option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["read_corpus", "stored"]
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:

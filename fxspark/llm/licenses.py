@@ -57,18 +57,17 @@ def _template_pairs(text: str) -> list[tuple[str, str]]:
 def _marker_words(templates: list[list[tuple[str, str]]], least: float) -> list[str]:
     """Words of which every passage that is alike enough to a template holds at least one.
 
-    Words that many templates share come first, so that few are needed.
+    Long words come first: few other texts hold them, so few are cut up in vain.
     """
-    words = {w for pairs in templates for pair in pairs for w in pair if len(w) > 4}
-    shared = {w: sum(any(w in x for pair in pairs for x in pair) for pairs in templates) for w in words}
     markers: set[str] = set()
-    for pairs in templates:
-        for word in sorted({w for pair in pairs for w in pair}, key=lambda w: (-shared.get(w, 0), -len(w), w)):
+    for pairs in sorted(templates, key=len):
+        for word in sorted({w for pair in pairs for w in pair}, key=lambda w: (-len(w), w)):
             rest = sum(not any(m in w for m in markers for w in pair) for pair in pairs)
             if 2 * rest < least * (rest + len(pairs)):
                 break
-            markers.add(word)
-    return sorted(markers)
+            if not any(m in word for m in markers):
+                markers.add(word)
+    return sorted(m for m in markers if not any(other in m for other in markers - {m}))
 
 
 def _words(passage: Column) -> Column:
@@ -117,8 +116,9 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
             F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?;:])\s+"))),
         )
     )
-    lower = F.lower(text)
-    marked = F.when(reduce(or_, [lower.contains(marker) for marker in markers]), passages)
+    # Lower-cased once, in a projection of its own, for all markers.
+    rows = documents.select("doc_id", "text", F.lower("text").alias("lower"))
+    marked = F.when(reduce(or_, [F.col("lower").contains(marker) for marker in markers]), passages)
 
     def best_match(pairs: Column) -> Column:
         fitting = F.filter(known, lambda t: F.size(pairs).between(F.size(t["pairs"]) * low, F.size(t["pairs"]) * high))
@@ -132,7 +132,7 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
         return F.array_max(scored)
 
     matches = F.filter(F.transform(F.transform(F.transform(marked, _words), _word_pairs), best_match), lambda m: m["score"] >= least)
-    return documents.select("doc_id", matches.alias("matches")).select(
+    return rows.select("doc_id", matches.alias("matches")).select(
         "doc_id",
         F.array_max("matches")["license"].alias("license"),
         F.array_max("matches")["score"].alias("score"),

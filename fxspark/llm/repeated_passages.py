@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.llm.fm_index import FmIndex
@@ -17,6 +17,8 @@ from fxspark.llm.words import SPACED, Words, mix, split_words, starts_of_windows
 KEY_WORDS = 4
 #: Segments that one task indexes, on average; about 20 words each.
 SEGMENTS_PER_SHARD = 100_000
+#: Different segments with the same key that may stay together.
+SEGMENTS_PER_KEY = 500
 
 
 def _segments(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,6 +145,33 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             )
 
 
+def _spread(segments: DataFrame, window: int) -> DataFrame:
+    """Cut the segments of crowded keys into single windows, each with a key of its own.
+
+    A phrase that many texts continue differently gives all those segments one
+    key. The key depends on the window alone, so equal windows are cut alike.
+    """
+    crowded = segments.select("key", "content").distinct().groupBy("key").count().where(F.col("count") > SEGMENTS_PER_KEY)
+    crowded = stored(crowded.select("key"), "crowded-keys")
+    code_bytes = np.dtype(np.uint64).itemsize
+    single = (
+        segments.join(crowded, "key", "left_semi")
+        .select("doc_id", "start", "words", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("windows") - 1)).alias("i"))
+        .select(
+            "doc_id",
+            (F.col("start") + F.col("i")).alias("start"),
+            F.lit(1).cast("bigint").alias("windows"),
+            F.substring("words", (F.col("i") * code_bytes + 1).cast("int"), F.lit(window * code_bytes)).alias("words"),
+        )
+        .withColumns({"key": F.xxhash64("words"), "content": _digest("words")})
+    )
+    return segments.join(crowded, "key", "left_anti").unionByName(single)
+
+
+def _digest(column: str) -> Column:
+    return F.unhex(F.md5(column))
+
+
 def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     """Remove passages of ``window`` words or more that a document with a smaller id has too.
 
@@ -157,7 +186,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     windows meet in one shard and each is searched in that shard only. Windows
     whose key occurs in one document are left out. Equal segments are indexed
     once, for the smallest id; in every other document all of the segment
-    repeats. Each shard's FM-index then searches its segments' windows.
+    repeats. Where very many different segments share a key, their windows are
+    dealt one by one. Each shard's FM-index then searches its segments' windows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     usable = texts.where("doc_id IS NOT NULL")
@@ -172,16 +202,17 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
         .mapInArrow(
             lambda batches: _cut(batches, window), "doc_id bigint, start bigint, windows bigint, key bigint, words binary"
         )
-        .withColumn("content", F.sha2("words", 256)),
+        .withColumn("content", _digest("words")),
         "segments",
     )
+    segments = _spread(segments, window)
     contents = segments.groupBy("content").agg(
         F.min("doc_id").alias("owner"), F.first("key").alias("key"), F.first("words").alias("words")
     )
     shards = max(1, -(-segments.count() // SEGMENTS_PER_SHARD))
     searched = stored(
         contents.repartition(shards, "key").mapInArrow(
-            lambda batches: _search(batches, window), "content string, owner bigint, repeated array<bigint>"
+            lambda batches: _search(batches, window), "content binary, owner bigint, repeated array<bigint>"
         ),
         "repeated",
     )

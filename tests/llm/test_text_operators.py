@@ -11,6 +11,7 @@ from fxspark.llm.decontamination import find_benchmark_passages
 from fxspark.llm.licenses import scan_licenses
 from fxspark.llm.near_duplicates import near_duplicates
 from fxspark.llm.personal_data import find_personal_data, redact
+from fxspark.llm import repeated_passages
 from fxspark.llm.repeated_passages import drop_repeated_passages
 
 DOCUMENT = "doc_id bigint, text string, label string"
@@ -67,6 +68,15 @@ def test_near_duplicates_of_rows_without_id_and_of_no_rows(spark):
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_common_phrase_with_many_contexts_is_searched_window_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SEGMENTS_PER_KEY", 3)
+    # Texts made up for the test: one phrase of 20 words, with other words around it in each.
+    phrase = [f"common{i}" for i in range(20)]
+    rows = [(n, " ".join([f"a{n}x{i}" for i in range(15)] + phrase + [f"b{n}x{i}" for i in range(15)])) for n in range(40)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(row["doc_id"], row["n_words"], row["n_removed"]) for row in found} == {(n, 50, 20 if n else 0) for n in range(40)}
+
+
 def test_repeated_passages_match_plain_search(documents):
     texts = {i: spaced(text) for i, text in enumerate(made_up_texts())}
     first: dict[tuple, int] = {}

@@ -6,6 +6,7 @@ operators they describe; this module only collects them.
 """
 
 from fxspark.operators import analytics, calendar, ingest, quality, selection, view
+from fxspark.plans import report_statements
 
 ORACLE_SQL: dict[str, str] = {
     "rates_with_change": view.RATES_WITH_CHANGE_SQL,
@@ -48,4 +49,10 @@ ORACLE_SQL: dict[str, str] = {
     "weekend_repeats": ingest.WEEKEND_REPEATS_SQL,
     "dedup_batch_quotes": ingest.DEDUP_BATCH_QUOTES_SQL,
     "dedup_currencies": ingest.DEDUP_CURRENCIES_SQL,
+    "board_consensus": report_statements.BOARD_CONSENSUS_SQL,
+    "board_publication_coverage": report_statements.BOARD_PUBLICATION_COVERAGE_SQL,
+    "cross_rates": report_statements.CROSS_RATES_SQL,
+    "monthly_rates": report_statements.MONTHLY_RATES_SQL,
+    "published_diff_check": report_statements.PUBLISHED_DIFF_CHECK_SQL,
+    "rates_in_force": report_statements.RATES_IN_FORCE_SQL,
 }

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import analytics, calendar, ingest, merge, quality, selection, view
+from fxspark.operators import analytics, calendar, ingest, merge, quality, reports, selection, view
 from fxspark.operators import dedup
 from fxspark.plans import loads
 from fxspark.plans.dashboard import refresh_dashboard
@@ -25,6 +25,7 @@ from fxspark.sources.serving import read_serving as read_serving_export
 from fxspark.sources.tables import TableSet
 
 BACKFILL_WINDOW = (dt.date(2026, 9, 1), dt.date(2026, 11, 30))
+COVERAGE_RANGE = (dt.date(2023, 1, 1), dt.date(2026, 11, 30))
 DAILY_RUN_DATE = dt.date(2026, 12, 31)
 
 
@@ -157,6 +158,35 @@ def stale_currencies(spark: SparkSession, root: str) -> DataFrame:
     return analytics.stale_currencies(t.facts, t.dim)
 
 
+# -- reports over stored facts --------------------------------------------------------
+
+
+def monthly_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.monthly_rates(t.facts, t.dim)
+
+
+def rates_in_force(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rates_in_force(_tables(spark, root).facts)
+
+
+def published_diff_check(spark: SparkSession, root: str) -> DataFrame:
+    return reports.published_diff_check(_tables(spark, root).facts)
+
+
+def cross_rates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cross_rates(_tables(spark, root).facts)
+
+
+def board_consensus(spark: SparkSession, root: str) -> DataFrame:
+    return reports.board_consensus(_tables(spark, root).facts)
+
+
+def board_publication_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.board_publication_coverage(t.boards, t.holidays, t.facts, *COVERAGE_RANGE)
+
+
 # -- landing zone ------------------------------------------------------------------
 
 

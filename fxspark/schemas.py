@@ -53,6 +53,14 @@ RATE_FACTS = T.StructType(
     ]
 )
 
+BOARD_HOLIDAYS = T.StructType(
+    [
+        T.StructField("board_id", T.LongType()),
+        T.StructField("holiday", T.DateType()),
+        T.StructField("holiday_name", T.StringType()),
+    ]
+)
+
 RATE_PAYLOADS = T.StructType(
     [
         T.StructField("ingest_seq", T.LongType()),
@@ -64,6 +72,7 @@ RATE_PAYLOADS = T.StructType(
 )
 
 TABLE_SCHEMAS = {
+    "board_holidays": BOARD_HOLIDAYS,
     "rate_boards": RATE_BOARDS,
     "currency_dim": CURRENCY_DIM,
     "rate_facts": RATE_FACTS,

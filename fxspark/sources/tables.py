@@ -36,6 +36,10 @@ class TableSet:
     def boards(self) -> DataFrame:
         return read_table(self.spark, self.root, "rate_boards")
 
+    @property
+    def holidays(self) -> DataFrame:
+        return read_table(self.spark, self.root, "board_holidays")
+
     @property
     def dim(self) -> DataFrame:
         return read_table(self.spark, self.root, "currency_dim")

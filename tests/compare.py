@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("rate_boards", "currency_dim", "rate_facts", "rate_payloads")
+TABLES = ("board_holidays", "rate_boards", "currency_dim", "rate_facts", "rate_payloads")
 
 
 def duckdb_rows(root: str, sql: str) -> list[tuple]:

@@ -15,6 +15,7 @@ from fxspark.llm.storage import stored
 from fxspark.llm.words import (
     ALPHANUMERIC_LOWER,
     SPACED,
+    Words,
     distinct_shingles,
     mix,
     sorted_distinct,
@@ -23,14 +24,16 @@ from fxspark.llm.words import (
     window_codes,
 )
 
-#: Hash buckets of the n-gram models.
-BUCKETS = 1 << 22
-#: Labelled documents that the target model is fitted on, at most.
+#: Hash buckets of the n-gram models: so many that different n-grams hardly ever share one.
+BUCKETS = 1 << 50
+#: Labelled documents, and as many others, in which telling n-grams are looked for, at most.
 SAMPLE_DOCUMENTS = 20_000
-#: An n-gram counts if rejected examples hold it this many times as often as good ones,
-LEAST_LIFT = 10.0
-#: and this many standard errors more often than good examples suggest.
+#: An n-gram is telling if its count differs by this many standard errors from what chance suggests.
 LEAST_Z = 4.0
+#: Rejected examples must also hold it this many times as often as good ones.
+LEAST_LIFT = 10.0
+#: Words of a text that its evidence is scaled to, if it has more.
+PASSAGE_WORDS = 100
 #: Good examples that an n-gram none of them holds counts as.
 UNSEEN = 0.1
 #: Scale of the Gumbel noise against log weights: small, so that clear cases are never left to chance.
@@ -45,42 +48,76 @@ class ImportanceModel:
     log_ratio: np.ndarray
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-gram buckets of each text and the text's number, sorted by text.
+@dataclass(frozen=True)
+class _NGrams:
+    """Buckets of the n-grams of a slice of texts, at every place where one stands.
 
     The n-grams are words, word pairs, the last two bytes of a word with its
     marks, and how large a share of the words repeat the one before.
     """
-    texts = np.arange(len(offsets) - 1)
+
+    words: Words
+    marked: Words
+    word: np.ndarray
+    pair: np.ndarray
+    pair_at: np.ndarray
+    ending: np.ndarray
+    share: np.ndarray
+
+
+def _bucket(code: np.ndarray) -> np.ndarray:
+    return (code & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def _ngrams(data: np.ndarray, offsets: np.ndarray) -> _NGrams:
     words, marked = split_words(data, offsets, ALPHANUMERIC_LOWER), split_words(data, offsets, SPACED)
     text, marked_text = words.text, marked.text
-    pair = text[1:] == text[:-1]
+    pair_at = np.flatnonzero(text[1:] == text[:-1])
     ending = data[marked.end - 1].astype(np.uint64) * np.uint64(256) + data[np.maximum(marked.end - 2, marked.start)]
     again = (marked.code[1:] == marked.code[:-1]) & (marked_text[1:] == marked_text[:-1])
-    share = np.bincount(marked_text[1:][again], minlength=len(texts)) * 10 // np.maximum(marked.count, 1)
-    code = np.concatenate(
-        (words.code, window_codes(words.code, 2)[pair], mix(ending + np.uint64(1)), mix(share.astype(np.uint64) + np.uint64(1 << 20)))
+    share = np.bincount(marked_text[1:][again], minlength=len(offsets) - 1) * 10 // np.maximum(marked.count, 1)
+    return _NGrams(
+        words,
+        marked,
+        _bucket(words.code),
+        _bucket(window_codes(words.code, 2)[pair_at]),
+        pair_at,
+        _bucket(mix(ending + np.uint64(1))),
+        _bucket(mix(share.astype(np.uint64) + np.uint64(1 << 20))),
     )
-    owner = np.concatenate((text, text[1:][pair], marked_text, texts))
-    key = sorted_distinct(owner * BUCKETS + (code & np.uint64(BUCKETS - 1)).astype(np.int64))
+
+
+def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-gram buckets of each text and the text's number, sorted by text."""
+    found = _ngrams(data, offsets)
+    text = found.words.text
+    owner = np.concatenate((text, text[found.pair_at], found.marked.text, np.arange(len(offsets) - 1)))
+    key = sorted_distinct(owner * BUCKETS + np.concatenate((found.word, found.pair, found.ending, found.share)))
     return key % BUCKETS, key // BUCKETS
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets of labelled texts, with a code that most near-copies share."""
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text, the last column, by a code that most near-copies share."""
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(0)):
-            bucket, owner = _features(data, offsets)
+        families = [np.zeros(0, np.uint64)]
+        for row, end, data, offsets in text_slices(batch.column(batch.num_columns - 1)):
             code, first = distinct_shingles(split_words(data, offsets, SPACED), 3)
             family = np.zeros(end - row, np.uint64)
             full = np.flatnonzero(np.diff(first))
             if len(full):
                 family[full] = np.minimum.reduceat(code, first[full])
-            at = np.searchsorted(owner, np.arange(end - row + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1).slice(row, end - row), pa.array(family.view(np.int64)), pa.ListArray.from_arrays(at, pa.array(bucket))],
-                ["good", "family", "buckets"],
-            )
+            families.append(family)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], pa.array(np.concatenate(families).view(np.int64))], [*batch.schema.names[:-1], "family"]
+        )
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct buckets of each text, one in a row."""
+    for batch in batches:
+        for row, _, data, offsets in text_slices(batch.column(1)):
+            bucket, owner = _features(data, offsets)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + row)), pa.array(bucket)], ["good", "bucket"])
 
 
 def _count(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -100,36 +137,53 @@ def fit_importance(documents: DataFrame, labels: DataFrame) -> ImportanceModel:
     """Fit the models of target and raw text.
 
     The target is the text of documents labelled good (``quality`` 1 and
-    ``toxic`` 0), from at most ``SAMPLE_DOCUMENTS`` labelled ones, one for each
-    family of near-copies. The raw model counts all documents. Only buckets
-    that labelled rejects hold clearly more often than good examples are used,
-    so rare words and copied texts do not count against a document.
+    ``toxic`` 0); the raw model counts all documents. An n-gram is used if good
+    examples hold it clearly more or less often than a sample of all documents,
+    which also shows kinds of text that no label covers, or if labelled rejects
+    hold it clearly more often than good examples. Near-copies count once in
+    the samples, so rare words and copied texts do not count against a document.
     """
-    sample = (
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    labelled = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
         .select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "good")
+        .orderBy(*order, "good")
         .limit(SAMPLE_DOCUMENTS)
     )
+    others = documents.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(*order).limit(SAMPLE_DOCUMENTS)
+    sample = labelled.unionByName(others.join(labelled, "doc_id", "left_anti"), allowMissingColumns=True)
+    texts = documents.select("doc_id", "text")
+    kind = dict(texts.dtypes)["doc_id"]
     examples = stored(
-        documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("text", "good")
-        .mapInArrow(_examples, "good boolean, family bigint, buckets array<bigint>")
+        texts.join(F.broadcast(sample), "doc_id")
+        .select("doc_id", "good", "text")
+        .mapInArrow(_families, f"doc_id {kind}, good boolean, family bigint")
         .groupBy("family", "good")
-        .agg(F.first("buckets").alias("buckets")),
+        .agg(F.min("doc_id").alias("doc_id")),
         "examples",
     )
-    goods, rejects = examples.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
-    if not goods or not rejects:
+    goods, rejects, total = examples.agg(F.count_if("good"), F.count_if(~F.col("good")), F.count("*")).first()
+    if not goods:
         return ImportanceModel(np.zeros(0, np.int64), np.zeros(0))
+    share = goods / total
+    usual = F.col("in_all") * share
+    beyond_raw = F.abs(F.col("in_good") - usual) / F.sqrt(usual * (1 - share) + 0.5) > LEAST_Z
     expected = F.col("in_good") * (rejects / goods)
+    beyond_good = ((F.col("in_rejects") - expected) / F.sqrt(expected + 1) > LEAST_Z) & (
+        F.col("in_rejects") + 0.5 > LEAST_LIFT * (expected + 0.5 * rejects / goods)
+    )
     telling = (
-        examples.select("good", F.explode("buckets").alias("bucket"))
+        texts.join(F.broadcast(examples.select("doc_id", "good")), "doc_id")
+        .select("good", "text")
+        .mapInArrow(_examples, "good boolean, bucket bigint")
         .groupBy("bucket")
-        .agg(F.count_if("good").alias("in_good"), F.count_if(~F.col("good")).alias("in_rejects"))
-        .where((F.col("in_rejects") - expected) / F.sqrt(expected + 1) > LEAST_Z)
-        .where((F.col("in_rejects") + 0.5) / (expected + 0.5 * rejects / goods) > LEAST_LIFT)
+        .agg(
+            F.count_if("good").alias("in_good"),
+            F.count_if(~F.col("good")).alias("in_rejects"),
+            F.count("*").alias("in_all"),
+        )
+        .where(beyond_raw | beyond_good)
+        .select("bucket", "in_good", (F.col("in_good") > usual).alias("favoured"))
         .orderBy("bucket")
         .toPandas()
     )
@@ -145,17 +199,48 @@ def fit_importance(documents: DataFrame, labels: DataFrame) -> ImportanceModel:
     )
     raw = counts[:-1] / max(counts[-1], 1) if len(counts) else np.zeros(len(wanted))
     target = (telling["in_good"].to_numpy(np.float64) + UNSEEN) / goods
-    return ImportanceModel(wanted, np.minimum(np.log(target / (raw + UNSEEN / goods)), 0))
+    ratio = np.log(target / (raw + UNSEEN / goods))
+    # A text with very many copies moves the raw counts, but not the side that an n-gram speaks for.
+    favoured = telling["favoured"].to_numpy(bool)
+    return ImportanceModel(wanted, np.where(favoured, np.maximum(ratio, 0), np.minimum(ratio, 0)))
+
+
+def _heaviest_word(text: np.ndarray, word: np.ndarray, ratio: np.ndarray, texts: int) -> np.ndarray:
+    """Evidence against each text that hangs on one word alone, however often it stands there."""
+    against = np.flatnonzero(ratio < 0)
+    against = against[np.lexsort((word[against], text[against]))]
+    text, word = text[against], word[against]
+    heaviest = np.zeros(texts)
+    if len(against):
+        first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1])))
+        np.minimum.at(heaviest, text[first], np.add.reduceat(ratio[against], first))
+    return heaviest
+
+
+def _log_weights(data: np.ndarray, offsets: np.ndarray, model: ImportanceModel) -> np.ndarray:
+    """Log importance of each text, or of ``PASSAGE_WORDS`` average words of a longer one."""
+
+    def ratio(bucket: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(model.bucket, bucket)
+        return np.where(model.bucket.take(at, mode="clip") == bucket, model.log_ratio.take(at, mode="clip"), 0)
+
+    texts = len(offsets) - 1
+    if not len(model.bucket):
+        return np.zeros(texts)
+    found = _ngrams(data, offsets)
+    word, pair, at = ratio(found.word), ratio(found.pair), found.pair_at
+    # A pair says little that its more telling word does not, so both count as evidence of that word.
+    of_pair = np.where(word[at + 1] < word[at], found.word[at + 1], found.word[at]) if len(at) else found.pair
+    text = np.concatenate((found.words.text, found.words.text[at]))
+    value = np.concatenate((word, pair))
+    heaviest = _heaviest_word(text, np.concatenate((found.word, of_pair)), value, texts)
+    evidence = np.bincount(text, value, texts) + np.bincount(found.marked.text, ratio(found.ending), texts) - heaviest
+    return evidence * PASSAGE_WORDS / np.maximum(found.marked.count, PASSAGE_WORDS) + ratio(found.share)
 
 
 def _weigh(batches: Iterator[pa.RecordBatch], model: ImportanceModel, text: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        weights = []
-        for row, end, data, offsets in text_slices(batch.column(text)):
-            bucket, owner = _features(data, offsets)
-            at = np.searchsorted(model.bucket, bucket)
-            same = model.bucket.take(at, mode="clip") == bucket if len(model.bucket) else np.zeros(len(at), bool)
-            weights.append(np.bincount(owner[same], model.log_ratio[at[same]], end - row))
+        weights = [_log_weights(data, offsets, model) for _, _, data, offsets in text_slices(batch.column(text))]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(np.concatenate([*weights, np.zeros(0)]))], [*batch.schema.names, "log_weight"]
         )
@@ -186,7 +271,10 @@ def select_documents(documents: DataFrame, labels: DataFrame, least_weight: floa
 
     ``documents`` needs ``doc_id`` and ``text``; ``labels`` needs ``doc_id``,
     ``quality`` and ``toxic``. A document's importance is the ratio of its
-    probability as target text to that as raw text, under hashed n-gram models.
+    probability as target text to that as raw text, under hashed n-gram models,
+    for ``PASSAGE_WORDS`` words of it, so that length alone does not count. No
+    single word decides: the evidence of the one that speaks most against a
+    text is left out.
     As many documents are drawn as have an importance of ``least_weight`` or
     more, without replacement and in proportion to a power of their importance:
     the highest sums of log weight over ``TEMPERATURE`` and Gumbel noise. The
@@ -195,7 +283,7 @@ def select_documents(documents: DataFrame, labels: DataFrame, least_weight: floa
     Returns the kept rows with all their columns and ``log_weight`` (an input
     column of that name is replaced). A null or empty text has no n-grams to
     count against it. Rows with equal id and text are kept or dropped together.
-    Without usable labels every document is kept.
+    Without documents labelled good every document is kept.
     """
     model = fit_importance(documents, labels)
     documents = documents.drop("log_weight")

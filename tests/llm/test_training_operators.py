@@ -106,6 +106,20 @@ def test_quality_model_holds_out(spark):
     assert share[True] > 0.95 and share[False] < 0.15
 
 
+def test_quality_model_keeps_long_clean_texts_and_drops_unlabelled_kinds_of_junk(spark):
+    """No label the model sees is of a text that shouts, and none has an odd id."""
+    rows = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
+    shouting = rows.where("size(split(text, '!! ')) > 6").select("doc_id")
+    clean = rows.join(labels.where("doc_id % 2 = 1 AND quality = 1 AND toxic = 0"), "doc_id").where("length(text) > 6000")
+    # Made up for the test: long clean texts that use one rude word once.
+    once = clean.selectExpr("-1 - doc_id AS doc_id", "concat(text, ' trash') AS text")
+    seen = labels.where("doc_id % 2 = 0").join(shouting, "doc_id", "left_anti")
+    kept = select_documents(rows.unionByName(once), seen).select("doc_id").cache()
+    assert shouting.count() > 100 and kept.join(shouting, "doc_id").count() < 0.05 * shouting.count()
+    assert once.count() > 50 and kept.where("doc_id < 0").count() > 0.98 * once.count()
+
+
 def test_pipeline_on_tables_with_odd_rows(spark):
     packed = corpus_pipeline.run(spark, data_dir("odd"))
     assert packed.count() > 0 and packed.selectExpr("max(offset + length) <= 2048").first()[0]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import pytest
 
 from fxspark.llm.decontamination import find_benchmark_passages
-from fxspark.llm.licenses import scan_licenses
+from fxspark.llm.licenses import NOTICES, scan_licenses
 from fxspark.llm.near_duplicates import near_duplicates
 from fxspark.llm.personal_data import find_personal_data, redact
 from fxspark.llm import repeated_passages
@@ -163,3 +164,21 @@ def test_license_notices(spark):
         4: (None, []),
         5: (None, []),
     }
+
+
+def test_license_headers_that_wrap_inside_comments(spark):
+    by_name = {}
+    for name, notice in NOTICES:
+        by_name.setdefault(name, []).append(notice)
+    mit = textwrap.wrap(max(by_name["MIT"], key=len), 70)
+    rows = [(1, "\n".join(["# Copyright 2020 Someone", "#", *[f"# {line}" for line in mit], "#", "# The above notice stays.", "x = 1"]), "x")]
+    expected = {1: ["MIT"]}
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+        header = "This file is part of Example. " + max(by_name[name], key=len).replace("software:", "software;").replace("Foundation,", "Foundation;")
+        lines = textwrap.wrap(header + " It comes without any warranty.", 70)
+        rows.append((len(rows) + 1, "\n".join(["/*", *[f" * {line}" for line in lines], " */", "int x;"]), "x"))
+        expected[len(rows)] = [name]
+    rows.append((len(rows) + 1, "      GNU GENERAL PUBLIC LICENSE\n        Version 3, 29 June 2007\n\n Everyone may copy this text.", "x"))
+    expected[len(rows)] = ["GPL-3.0"]
+    found = scan_licenses(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert {r.doc_id: r.licenses for r in found} == expected

@@ -58,8 +58,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return pack(tokenised_pieces(docs).drop("ids"))
+    """Place every document's tokens in training sequences.
+
+    Only numbers are packed; the token ids meet their places at the end, by a
+    number of their own, as document ids may be null or repeated.
+    """
+    pieces = stored(tokenised_pieces(docs).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids")).join(pieces.select("number", "ids"), "number").drop("number")
 
 
 STAGES = [
@@ -72,7 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a table folder; returns where each piece of text was packed."""
+    """Apply all stages to the documents of a table folder; returns the packed sequences.
+
+    Each row is a piece of a document: its token ids (``ids``, unsigned 32-bit,
+    little-endian) and their place. The ``ids`` of a ``sequence_id`` in order of
+    ``offset`` are the training sequence.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)

@@ -125,6 +125,15 @@ def test_pipeline_on_tables_with_odd_rows(spark):
     assert packed.count() > 0 and packed.selectExpr("max(offset + length) <= 2048").first()[0]
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    texts = [(None, "one two"), (None, "three four five"), (1, "six"), (1, "seven eight"), (2, None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    pieces = tokenised_pieces(docs).collect()
+    assert sorted(bytes(r.ids) for r in packed.collect()) == sorted(bytes(r.ids) for r in pieces)
+    assert packed.where("octet_length(ids) != 4 * length").count() == 0
+
+
 def test_pipeline_stages_keep_columns_of_clashing_names(spark):
     docs = spark.createDataFrame(
         [(1, "a b c d e f", 3, "k"), (None, None, 4, "l"), (1, "a b c d e f", 3, "k")],

@@ -82,7 +82,7 @@ def repeated_windows(segments: list[np.ndarray], owner: np.ndarray, window: int)
     inside = np.ones(len(text), bool)
     inside[first + size] = False
     text[inside] = symbol + 1
-    index = FmIndex(text)
+    index = FmIndex(text, context=max(16, window))
     count = size - window + 1
     segment = np.repeat(np.arange(len(size)), count)
     start = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count) + first[segment]

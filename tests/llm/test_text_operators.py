@@ -6,6 +6,7 @@ import random
 import re
 import textwrap
 
+import numpy as np
 import pytest
 
 from fxspark.llm.decontamination import find_benchmark_passages
@@ -182,3 +183,17 @@ def test_license_headers_that_wrap_inside_comments(spark):
     expected[len(rows)] = ["GPL-3.0"]
     found = scan_licenses(spark.createDataFrame(rows, DOCUMENT)).collect()
     assert {r.doc_id: r.licenses for r in found} == expected
+
+
+def test_windows_longer_than_the_usual_index_context_are_found_exactly():
+    rng = np.random.default_rng(2)
+    # Made-up runs of few different words, so that many long stretches agree before they differ.
+    blocks = [rng.integers(0, 2, 20) for _ in range(4)]
+    segments = [np.concatenate([blocks[i] for i in rng.integers(0, 4, 6)]) for _ in range(30)]
+    window, seen, expected = 40, set(), []
+    for segment in segments:
+        own = [tuple(segment[i : i + window].tolist()) for i in range(len(segment) - window + 1)]
+        expected.append([w in seen for w in own])
+        seen.update(own)
+    found = repeated_passages.repeated_windows(segments, np.arange(len(segments)), window)
+    assert [list(map(bool, x)) for x in found] == expected

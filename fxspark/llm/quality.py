@@ -188,6 +188,8 @@ def fit_importance(documents: DataFrame, labels: DataFrame) -> ImportanceModel:
         .toPandas()
     )
     wanted = telling["bucket"].to_numpy(np.int64)
+    if not len(wanted):
+        return ImportanceModel(wanted, np.zeros(0))
     counts = (
         documents.select("text")
         .mapInArrow(lambda batches: _count(batches, wanted), "entry bigint, n bigint")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxspark.llm.collocations import collocations
 from fxspark.llm.decontamination import find_benchmark_passages
+from fxspark.llm.fingerprints import similar_fingerprints
 from fxspark.llm.licenses import scan_licenses
 from fxspark.llm.near_duplicates import near_duplicates
 from fxspark.llm.packing import pack, tokenised_pieces
 from fxspark.llm.personal_data import PATTERNS, find_personal_data
 from fxspark.llm.quality import select_documents
+from fxspark.llm.ranked_search import rank_documents
 from fxspark.llm.repeated_passages import drop_repeated_passages
 from fxspark.llm.storage import read_corpus
 from fxspark.llm.token_counts import commit_changes, count_tokens, token_totals
@@ -92,3 +95,18 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 13-word passages that an earlier one has."""
     left = drop_repeated_passages(read_corpus(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_with_similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Near-copies among all documents, by fingerprints that differ in three bits at most."""
+    return similar_fingerprints(read_corpus(spark, root, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+
+
+def phrases_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, of those that occur a hundred times or more."""
+    return collocations(read_corpus(spark, root, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.llm.storage import stored
-from fxspark.llm.words import SPACED_LOWER, WordRule, split_words, text_slices
+from fxspark.llm.words import SPACED_LOWER, WordRule, byte_range_codes, split_words, text_slices
 
 LONGEST = 5
-#: Suffixes that a hash container holds before it bursts into one for each next word.
-CONTAINER_SUFFIXES = 16_384
+#: Phrases that a hash container holds before it bursts.
+CONTAINER_PHRASES = 65_536
 #: Phrases a task keeps in memory, about 150 bytes each; beyond that it spills subtrees.
 TRIE_PHRASES = 1_000_000
 #: Bits of the filter that rules out rare phrases; 8 MB on the driver and in every task at any corpus size.
@@ -23,7 +24,6 @@ FILTER_BITS = 1 << 26
 #: Parts in which each language is ranked before the best of all parts are merged.
 RANKING_PARTS = 64
 
-_WORD_BYTES = 8
 _BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
 _is_break = np.zeros(256, bool)
 _is_break[_BREAKS] = True
@@ -34,69 +34,65 @@ PHRASE_WORDS = WordRule(_between, SPACED_LOWER.codes)
 _LOWER = bytes(b + 32 if chr(b) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else b for b in range(256))
 
 
-#: Phrases of a record batch.
-_RUN_ROWS = 50_000
-
-
-class _Branch(dict):
-    """An inner node: the subtree of each next word."""
+#: Phrases of a record batch, at least.
+_BATCH_ROWS = 50_000
 
 
 class PhraseTrie:
-    """Counts phrases of one length, given as the bytes of their word ids.
+    """Counts phrases of one length, given as rows of word ids.
 
-    Leaves are hash containers of suffixes. One that grows too large bursts
-    into a branch with a container for each next word, so common beginnings
-    are stored once and rare ones stay together. When memory is short, the
-    largest subtrees leave whole, as sorted runs.
+    A HAT-trie: inner nodes branch on one byte of the word ids, first byte
+    first, and leaves are hash containers. One that grows too large bursts into
+    a node with a container for each value of its next byte, so nodes stay few
+    and most phrases are counted in bulk. When memory is short, the largest
+    subtrees leave whole, as sorted runs.
     """
 
-    def __init__(self, container: int = CONTAINER_SUFFIXES):
-        self.container = container
-        self.top = _Branch()
-        self.size: dict[bytes, int] = {}
-        self.held = 0
-
-    def add(self, phrases: list[bytes]) -> None:
-        for phrase in phrases:
-            parent, word, suffix = self.top, phrase[:_WORD_BYTES], phrase[_WORD_BYTES:]
-            node = parent.get(word)
-            while type(node) is _Branch:
-                parent, word, suffix = node, suffix[:_WORD_BYTES], suffix[_WORD_BYTES:]
-                node = parent.get(word)
-            if node is None:
-                node = parent[word] = {}
-            n = node.get(suffix)
-            if n is not None:
-                node[suffix] = n + 1
-                continue
-            node[suffix] = 1
-            self.held += 1
-            self.size[phrase[:_WORD_BYTES]] = self.size.get(phrase[:_WORD_BYTES], 0) + 1
-            if len(node) > self.container and len(suffix) > _WORD_BYTES:
-                parent[word] = self._burst(node)
-
-    @staticmethod
-    def _burst(node: dict) -> _Branch:
-        branch = _Branch()
-        for suffix, n in node.items():
-            branch.setdefault(suffix[:_WORD_BYTES], {})[suffix[_WORD_BYTES:]] = n
-        return branch
-
-    def _run(self, prefix: bytes, node: dict) -> Iterator[tuple[bytes, int]]:
-        for word in sorted(node):
-            if type(node) is _Branch:
-                yield from self._run(prefix + word, node[word])
-            else:
-                yield prefix + word, node[word]
-
-    def spill(self, leave: int = 0) -> Iterator[tuple[bytes, int]]:
-        """Take out whole subtrees, largest first, until at most ``leave`` phrases are left."""
-        for word in sorted(self.size, key=self.size.get, reverse=True):
-            if self.held <= leave:
-                break
-            self.held -= self.size.pop(word)
-            yield from self._run(word, self.top.pop(word))
+    def __init__(self, size: int, container: int = CONTAINER_PHRASES, depth: int = 0):
+        self.size, self.container, self.depth = size, container, depth
+        self.counts: Counter[bytes] = Counter()
+        self.children: list[PhraseTrie] | None = None
+
+    def __len__(self) -> int:
+        return len(self.counts) if self.children is None else sum(map(len, self.children))
+
+    def add(self, phrases: np.ndarray) -> None:
+        """Count phrases, given as rows of ``8 * size`` bytes."""
+        if self.children is None:
+            self.counts.update(np.ascontiguousarray(phrases).view(f"V{phrases.shape[1]}").ravel().tolist())
+            if len(self.counts) > self.container and self.depth < phrases.shape[1]:
+                self._burst()
+            return
+        order = np.argsort(phrases[:, self.depth], kind="stable")
+        phrases = phrases[order]
+        ends = np.searchsorted(phrases[:, self.depth], np.arange(257))
+        for byte in np.flatnonzero(np.diff(ends)):
+            self.children[byte].add(phrases[ends[byte] : ends[byte + 1]])
+
+    def _burst(self) -> None:
+        self.children = [PhraseTrie(self.size, self.container, self.depth + 1) for _ in range(256)]
+        for phrase, n in self.counts.items():
+            self.children[phrase[self.depth]].counts[phrase] = n
+        self.counts = Counter()
+
+    def spill(self, leave: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take out subtrees, largest first, until at most ``leave`` phrases are left: sorted phrases and their counts."""
+        held = len(self)
+        parts = [self] if self.children is None else sorted(self.children, key=len, reverse=True)
+        for part in parts:
+            if held <= leave:
+                return
+            held -= len(part)
+            yield from part._run()
+
+    def _run(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.counts:
+            phrases = np.frombuffer(b"".join(self.counts), ">u8").astype(np.uint64).reshape(-1, self.size)
+            order = np.lexsort(phrases.T[::-1])
+            yield phrases[order], np.fromiter(self.counts.values(), np.int64, len(phrases))[order]
+        for child in self.children or ():
+            yield from child._run()
+        self.counts, self.children = Counter(), None
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
@@ -132,31 +128,52 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of each language with their ids and occurrences, added up while memory allows."""
+    counts: dict[str, Counter[bytes]] = {}
     for batch in batches:
         for langs, words, of, _ in _pieces(batch):
             data = words.data.tobytes().translate(_LOWER)
             for number, lang in enumerate(langs):
-                mine = np.flatnonzero(of == number)
-                code, first, n = np.unique(words.code[mine], return_index=True, return_counts=True)
-                ranges = zip(words.start[mine[first]].tolist(), words.end[mine[first]].tolist())
-                text = pa.array([data[a:b] for a, b in ranges], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(code), pa.string()), text, pa.array(code.view(np.int64)), pa.array(n)],
-                    ["lang", "word", "word_id", "n"],
-                )
+                mine = of == number
+                ranges = zip(words.start[mine].tolist(), words.end[mine].tolist())
+                counts.setdefault(lang, Counter()).update([data[a:b] for a, b in ranges])
+            if sum(map(len, counts.values())) > TRIE_PHRASES:
+                yield from map(_word_rows, counts, counts.values())
+                counts = {}
+    yield from map(_word_rows, counts, counts.values())
+
+
+def _word_rows(lang: str, counts: Counter[bytes]) -> pa.RecordBatch:
+    end = np.cumsum(np.fromiter(map(len, counts), np.int64, len(counts)))
+    start = np.append(0, end)[:-1]
+    ids = byte_range_codes(np.frombuffer(b"".join(counts), np.uint8), start, end)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([lang] * len(counts), pa.string()),
+            pa.array(list(counts), pa.binary()).cast(pa.string()),
+            pa.array(ids.view(np.int64)),
+            pa.array(list(counts.values()), pa.int64()),
+        ],
+        ["lang", "word", "word_id", "n"],
+    )
 
 
-def _rows(lang: str, size: int, phrases: Iterator[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
-    for run in itertools.batched(phrases, _RUN_ROWS):
-        codes = np.frombuffer(b"".join(phrase for phrase, _ in run), np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([lang] * len(run), pa.string()),
-                pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, size, np.int32), pa.array(codes)),
-                pa.array([n for _, n in run], pa.int64()),
-            ],
-            ["lang", "words", "n"],
-        )
+def _rows(lang: str, size: int, runs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Sorted runs as rows, many small ones in a batch."""
+    held, rows = [], 0
+    for run in itertools.chain(runs, [None]):
+        if run is not None:
+            held.append(run)
+            rows += len(run[1])
+        if held and (run is None or rows > _BATCH_ROWS):
+            phrases, n = (np.concatenate(x) for x in zip(*held))
+            at = np.arange(0, phrases.size + 1, size, np.int32)
+            words = pa.ListArray.from_arrays(at, pa.array(phrases.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n), np.int8))), words, pa.array(n)],
+                ["lang", "words", "n"],
+            )
+            held, rows = [], 0
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: range, known: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -179,12 +196,13 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], sizes: range, known: np.nd
                 )
                 codes = np.lib.stride_tricks.sliding_window_view(words.code, size)[at]
                 for number, lang in enumerate(langs):
-                    mine = np.ascontiguousarray(codes[of[at] == number])
-                    phrases = mine.view(f"V{_WORD_BYTES * size}").ravel().tolist()
-                    tries.setdefault((lang, size), PhraseTrie()).add(phrases)
-            if sum(trie.held for trie in tries.values()) > TRIE_PHRASES:
+                    mine = codes[of[at] == number]
+                    if len(mine):
+                        phrases = mine.astype(">u8").view(np.uint8)
+                        tries.setdefault((lang, size), PhraseTrie(size)).add(phrases)
+            if sum(map(len, tries.values())) > TRIE_PHRASES:
                 for (lang, size), trie in tries.items():
-                    yield from _rows(lang, size, trie.spill(trie.held // 2))
+                    yield from _rows(lang, size, trie.spill(len(trie) // 2))
     for (lang, size), trie in tries.items():
         yield from _rows(lang, size, trie.spill())
 

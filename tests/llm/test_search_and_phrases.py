@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import xxhash
 
 from fxspark.llm import collocations as phrases
@@ -141,17 +142,21 @@ def test_collocations_match_plain_counts(spark, monkeypatch):
 
 
 def test_phrase_trie_bursts_and_spills():
-    rng = random.Random(4)
-    phrases = [bytes(rng.choice(b"ab") for _ in range(3)) + b"-----" + rng.randbytes(1) * 8 + b"12345678" for _ in range(3000)]
-    trie, out = PhraseTrie(container=50), Counter()
-    for at in range(0, len(phrases), 500):
-        trie.add(phrases[at : at + 500])
-        run = list(trie.spill(trie.held // 2))
-        assert len({p[:8] for p, _ in run}) < 8
-        out.update(dict(run))
-    for phrase, n in trie.spill():
-        out[phrase] += n
-    assert out == Counter(phrases) and trie.held == 0
+    rng = np.random.default_rng(4)
+    # Few first words, many second ones.
+    phrases = np.column_stack((rng.integers(0, 3, 6000) << 40, rng.integers(0, 2**62, 900)[rng.integers(0, 900, 6000)]))
+    trie, out, runs = PhraseTrie(2, container=50), Counter(), 0
+    for at in range(0, len(phrases), 1000):
+        trie.add(phrases[at : at + 1000].astype(">u8").view(np.uint8))
+        held = len(trie)
+        for run, n in trie.spill(held // 2) if at else ():
+            runs += 1
+            assert run.tolist() == sorted(run.tolist())
+            out.update(dict(zip(map(tuple, run.tolist()), n.tolist())))
+        assert not at or len(trie) <= held // 2
+    for run, n in trie.spill():
+        out.update(dict(zip(map(tuple, run.tolist()), n.tolist())))
+    assert out == Counter(map(tuple, phrases.tolist())) and len(trie) == 0 and runs > 2
 
 
 def test_association_is_exact_beyond_64_bits(spark):

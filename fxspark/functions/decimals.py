@@ -74,6 +74,9 @@ def exact_quotient_double(num: Column, den: Column) -> Column:
     whole = ((top - left) / d_abs).cast("decimal(38,0)") * 2 + F.when(left > 0, F.lit(1)).otherwise(F.lit(0))
     sign = F.when(F.signum(n) * F.signum(d) < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     value = whole.cast("double") * F.pow(F.lit(2.0), -(shift + 1)) * sign
+    # Doubles hold both operands exactly below 2^53, and their division rounds rightly.
+    exact = (n_abs < F.lit(2**53)) & (d_abs < F.lit(2**53))
+    value = F.when(exact, n.cast("double") / F.when(d == 0, F.lit(1.0)).otherwise(d.cast("double"))).otherwise(value)
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# A string that follows the body in the wrapping array, so that nothing in the body can end the array early.
-_END = "end of body"
+# A string that follows the body in the wrapping array. No body can hold it and end the array early, as it is new in each process.
+_END = f"end of body {uuid.uuid4().hex}"
 
 
 def with_json_array(df: DataFrame, body: str, out: str, text_keys: Iterable[str] = ()) -> DataFrame:

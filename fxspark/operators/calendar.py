@@ -31,13 +31,16 @@ def date_spine(
     the overlap of the window and the board's open period, so closed and late
     boards produce only their own days.
     """
+    ranges = open_ranges(boards, start, end, years)
+    return ranges.select("board_id", F.explode(F.sequence("first", "last")).alias("day"))
+
+
+def open_ranges(boards: DataFrame, start: dt.date | str | None, end: dt.date | str, years: int = 2) -> DataFrame:
+    """``board_id``, ``first`` and ``last``: the part of the window in which each board was open, if any."""
     start_d, end_d = resolve_window(end, start, years)
-    if start_d > end_d:
-        return boards.sparkSession.createDataFrame([], "board_id bigint, day date")
-    lo = F.greatest(F.col("opened_on"), F.lit(start_d))
-    hi = F.least(F.coalesce(F.col("closed_on"), F.lit(end_d)), F.lit(end_d))
-    open_boards = boards.select("board_id", lo.alias("_lo"), hi.alias("_hi")).filter(F.col("_lo") <= F.col("_hi"))
-    return open_boards.select("board_id", F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    first = F.greatest(F.col("opened_on"), F.lit(start_d))
+    last = F.least(F.coalesce(F.col("closed_on"), F.lit(end_d)), F.lit(end_d))
+    return boards.select("board_id", first.alias("first"), last.alias("last")).where("first <= last")
 
 
 def loaded_dates(facts: DataFrame) -> DataFrame:
@@ -55,13 +58,15 @@ def pending_dates(spine: DataFrame, facts: DataFrame) -> DataFrame:
     return spine.join(present_days(facts), ["board_id", "day"], "left_anti")
 
 
-def delivery_status(payloads: DataFrame, spine: DataFrame) -> DataFrame:
-    """Per (board_id, day) of the spine: deliveries, array bodies and accepted quotes."""
-    el = classify_elements(
-        payloads.join(spine.withColumnRenamed("day", "request_date"), ["board_id", "request_date"], "left_semi"),
-        keep_empty=True,
-    )
-    return el.groupBy("board_id", F.col("request_date").alias("day")).agg(
+def classify_days(payloads: DataFrame, days: DataFrame) -> DataFrame:
+    """The classified elements of all responses requested for ``days``, empty and failed ones included."""
+    asked = days.withColumnRenamed("day", "request_date")
+    return classify_elements(payloads.join(asked, ["board_id", "request_date"], "left_semi"), keep_empty=True)
+
+
+def delivery_status(classified: DataFrame) -> DataFrame:
+    """Per (board_id, day): deliveries, array bodies and accepted quotes."""
+    return classified.groupBy("board_id", F.col("request_date").alias("day")).agg(
         F.count_distinct("ingest_seq").alias("deliveries"),
         F.count_if(F.col("elements").isNotNull()).alias("_arrays"),
         F.count_if(F.col("position").isNotNull() & F.col("reason").isNull()).alias("_accepted"),
@@ -75,8 +80,13 @@ def backfill_day_status(spine: DataFrame, facts: DataFrame, payloads: DataFrame)
     among its deliveries (or no delivery) makes it failed; no accepted quote
     makes it non-trading; otherwise it is loadable.
     """
-    present = present_days(facts).withColumn("_present", F.lit(True))
-    deliveries = delivery_status(payloads, spine)
+    return day_status(spine, present_days(facts), classify_days(payloads, spine))
+
+
+def day_status(spine: DataFrame, present: DataFrame, classified: DataFrame) -> DataFrame:
+    """The same, from the days already present and classified responses of the others, if not of all."""
+    present = present.withColumn("_present", F.lit(True))
+    deliveries = delivery_status(classified)
     rows = spine.join(present, ["board_id", "day"], "left").join(deliveries, ["board_id", "day"], "left")
     status = (
         F.when(F.col("_present"), F.lit("present"))

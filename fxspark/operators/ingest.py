@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.decimals import exact_div_round, sql_exact_div_round
@@ -36,10 +36,10 @@ QUOTE_KEYS = {
     "Date": "rate_date",
 }
 
-# Value formats: a signed integer; a signed decimal with at most 14 integer and
-# 4 fractional digits; a day.month.year date with 1-2 digit day and month.
+# Value formats: a signed integer; a signed decimal with at most 14 integer digits,
+# leading zeros aside, and 4 fractional digits; a day.month.year date with 1-2 digit day and month.
 NOMINAL_PATTERN = r"^[+-]?[0-9]+$"
-AMOUNT_PATTERN = r"^[+-]?[0-9]{1,14}(\.[0-9]{1,4})?$"
+AMOUNT_PATTERN = r"^[+-]?0*[0-9]{1,14}(\.[0-9]{1,4})?$"
 DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 DATE_FORMAT = "d.M.yyyy"
 MAX_CODE_LENGTH = 3
@@ -274,6 +274,25 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_trend(payloads: DataFrame) -> DataFrame:
+    """Rejected elements per board, UTC landing day and reason, to see when a board's format changed.
+
+    ``elements`` is the length of all arrays the board landed that day, so the
+    share of rejects can be followed too.
+    """
+    landed = classify_elements(payloads, keep_empty=True)
+    # From epoch seconds, so that the session's time zone does not matter.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    rejected = F.count_if(F.col("position").isNotNull() & F.col("reason").isNotNull())
+    counts = landed.groupBy("board_id", day.alias("landing_day"), "reason").agg(
+        rejected.alias("rejected"), F.count("position").alias("n")
+    )
+    elements = F.sum("n").over(Window.partitionBy("board_id", "landing_day"))
+    return counts.withColumn("elements", elements).where("rejected > 0").select(
+        "board_id", "landing_day", "reason", "rejected", "elements"
+    )
+
+
 def weekend_repeats(quotes: DataFrame) -> DataFrame:
     """Accepted quotes dated differently from their request, per payload and date."""
     repeats = quotes.filter(F.col("rate_date") != F.col("request_date"))
@@ -300,7 +319,7 @@ def _sql_field(key: str) -> str:
 
 
 _SQL_TEXTS = ",\n           ".join(f"{_sql_field(k)} AS t_{c}" for k, c in QUOTE_KEYS.items())
-_SQL_AMOUNT = "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]{{1,14}}(\\.[0-9]{{1,4}})?') THEN CAST({v} AS DECIMAL(18,4)) END"
+_SQL_AMOUNT = "CASE WHEN regexp_full_match({v}, '[+-]?0*[0-9]{{1,14}}(\\.[0-9]{{1,4}})?') THEN CAST({v} AS DECIMAL(18,4)) END"
 ELEMENTS_CTE = f"""
 p AS (SELECT DISTINCT * FROM rate_payloads),
 a AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false) AS is_array,

@@ -40,6 +40,7 @@ def merge_latest(
     batch: DataFrame,
     key: list[str],
     batch_is_newer: bool = False,
+    mark: str | None = None,
 ) -> DataFrame:
     """Stored rows merged with batch rows, one row per key by latest lineage.
 
@@ -51,6 +52,7 @@ def merge_latest(
     stored rows are then scanned twice and never shuffled.
     ``batch_is_newer`` (every batch row landed after every stored row, as the
     caller has checked) skips the search for stored winners: one scan.
+    ``mark`` adds a column that is true for rows of the batch.
     """
     cols = stored.columns
 
@@ -67,9 +69,17 @@ def merge_latest(
         )
         b_keep = b.join(stored_wins, key, "left_anti")
     s_keep = s.join(b_keep.select(*key), key, "left_anti")
+    if mark:
+        s_keep, b_keep = s_keep.withColumn(mark, F.lit(False)), b_keep.withColumn(mark, F.lit(True))
     return s_keep.unionByName(b_keep)
 
 
+def bag_difference(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows that occur more (``n`` above 0) or less often (below 0) in ``after``; nulls are equal."""
+    signed = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(F.sum("n").alias("n")).where("n <> 0")
+
+
 def merge_dimension(
     stored_dim: DataFrame, batch_dim: DataFrame, batch_is_newer: bool = False
 ) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fxspark.functions.decimals import exact_div_round, exact_quotient_double
 from fxspark.operators.calendar import date_spine, present_days
 from fxspark.operators.dedup import distinct_facts
+from fxspark.operators.ingest import classify_elements
 from fxspark.operators.selection import board_latest_dates
 from fxspark.operators.view import join_currency, pct_change, series_window
-from fxspark.schemas import PER_UNIT, SERIES
+from fxspark.schemas import FACT_KEY, FACT_VALUES, PER_UNIT, SERIES
 
 
 def monthly_rates(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -60,6 +61,66 @@ def rates_in_force(facts: DataFrame) -> DataFrame:
     )
 
 
+def exchange_differences(invoices: DataFrame, facts: DataFrame) -> DataFrame:
+    """Foreign-currency invoices at the official rate of their day and at the newest one.
+
+    ``invoices`` needs ``board_id``, ``currency_code``, ``booked_on`` and
+    ``amount``; other columns are carried along. Adds ``published_on`` (the date
+    of the rate in force when booked), ``booked_value``, ``closing_value`` at
+    the series' newest rate, and their ``difference``. Values are rounded half away
+    from zero to 2 places, and are null where there is no rate.
+
+    Rates are laid out by calendar day, so invoices meet them by equality of
+    board, currency and day, and no series has to be gathered or sorted with
+    its invoices.
+    """
+    newest = distinct_facts(facts).groupBy(*SERIES).agg(
+        F.max("rate_date").alias("newest_date"), F.max_by("rate_per_unit", "rate_date").alias("closing_rate")
+    )
+    on_day = rates_in_force(facts).select(
+        *SERIES, F.col("day").alias("rate_day"), F.col("rate_per_unit").alias("booked_rate"), "published_on"
+    )
+    money = "decimal(38,2)"
+    rows = (
+        invoices.join(newest, SERIES, "left")
+        # After the series' newest date, its rate stays in force.
+        .withColumn("rate_day", F.least("booked_on", "newest_date"))
+        .join(on_day, [*SERIES, "rate_day"], "left")
+        .withColumn("booked_value", F.round(F.col("amount") * F.col("booked_rate"), 2).cast(money))
+        .withColumn("closing_value", F.round(F.col("amount") * F.col("closing_rate"), 2).cast(money))
+        .withColumn("difference", (F.col("closing_value") - F.col("booked_value")).cast(money))
+    )
+    return rows.select(*invoices.columns, "published_on", "booked_value", "closing_value", "difference")
+
+
+def rate_versions(facts: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every value a rate has had, and when it was known.
+
+    The stored fact comes first, with no known beginning. Each landed response
+    that brings other values begins a new version; re-polls with equal values
+    add nothing. ``known_to`` is when the next version was landed, null for the last.
+    """
+    landed = classify_elements(payloads, keep_empty=True).where("position IS NOT NULL AND reason IS NULL")
+    quoted = landed.groupBy(*FACT_KEY, "ingest_seq", F.col("landed_at").alias("known_from")).agg(
+        F.max_by(F.struct(*FACT_VALUES), "position").alias("value")
+    )
+    stored = distinct_facts(facts).select(
+        *FACT_KEY, F.lit(None).cast("bigint").alias("ingest_seq"), F.lit(None).cast("timestamp").alias("known_from"),
+        F.struct(*FACT_VALUES).alias("value"),
+    )
+    arrivals = Window.partitionBy(*FACT_KEY).orderBy(F.col("ingest_seq").asc_nulls_first())
+    known = stored.unionByName(quoted).withColumn("before", F.lag("value").over(arrivals))
+    versions = known.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before")))
+    return versions.select(
+        *FACT_KEY,
+        F.row_number().over(arrivals).alias("version"),
+        "value.*",
+        "ingest_seq",
+        "known_from",
+        F.lead("known_from").over(arrivals).alias("known_to"),
+    )
+
+
 def published_diff_check(facts: DataFrame) -> DataFrame:
     """Facts whose published change is not their rate minus the previous stored one."""
     before = F.lag(F.struct("rate_date", "rate")).over(series_window())

@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.view import CHANGE_VIEW_CTE
-from fxspark.schemas import HEADLINE_CODES
+from fxspark.operators.dedup import distinct_facts
+from fxspark.operators.view import CHANGE_VIEW_CTE, with_previous
+from fxspark.schemas import HEADLINE_CODES, RATE_FACTS, SERIES, VIEW_COLUMNS
 
 PERIODS = ("30 days", "90 days", "1 year")
 
@@ -71,19 +72,23 @@ def trailing_start(latest: str, period: str = "30 days"):
 
 def trailing_days(facts: DataFrame, period: str = "30 days") -> DataFrame:
     """``(board_id, rate_date)`` for every calendar day of each board's trailing period."""
-    latest = board_latest_dates(facts)
+    return days_until(board_latest_dates(facts), period)
+
+
+def days_until(latest: DataFrame, period: str = "30 days") -> DataFrame:
+    """``(board_id, rate_date)`` for every calendar day of the period that ends on each ``latest_date``."""
     days = F.explode(F.sequence(trailing_start("latest_date", period), F.col("latest_date")))
     return latest.select("board_id", days.alias("rate_date"))
 
 
 def filter_latest_date(view: DataFrame, facts: DataFrame) -> DataFrame:
-    """View rows on their board's newest date; a currency absent that day is absent."""
+    """Rows of a view on their board's newest date; a currency absent that day is absent."""
     latest = board_latest_dates(facts).withColumnRenamed("latest_date", "rate_date")
     return view.join(latest, ["board_id", "rate_date"], "left_semi")
 
 
 def filter_trailing(view: DataFrame, facts: DataFrame, period: str = "30 days") -> DataFrame:
-    """View rows from the trailing period before each board's newest date, inclusive.
+    """Rows of a view from the trailing period before each board's newest date, inclusive.
 
     Changes keep their full-history values, so the first row in range still
     compares with the observation before the range.
@@ -91,6 +96,35 @@ def filter_trailing(view: DataFrame, facts: DataFrame, period: str = "30 days")
     return view.join(trailing_days(facts, period), ["board_id", "rate_date"], "left_semi")
 
 
+def latest_view(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """What :func:`filter_latest_date` gives for the full change view, without computing it."""
+    return _since(facts, dim, F.col("latest_date"))
+
+
+def trailing_view(facts: DataFrame, dim: DataFrame, period: str = "30 days") -> DataFrame:
+    """What :func:`filter_trailing` gives for the full change view, without computing it."""
+    return _since(facts, dim, trailing_start("latest_date", period))
+
+
+def _since(facts: DataFrame, dim: DataFrame, first: Column) -> DataFrame:
+    """The change view from each board's ``first`` date on.
+
+    Older history shrinks where it is read to one observation per series, the
+    last before the range, so only the range itself is shuffled and sorted.
+    """
+    bounds = board_latest_dates(facts).select("board_id", first.alias("first"))
+    rows = facts.join(bounds, "board_id")
+    recent = rows.where("rate_date >= first").select(*RATE_FACTS.fieldNames())
+    before = (
+        rows.where("rate_date < first")
+        .groupBy(*SERIES)
+        .agg(F.max("rate_date").alias("rate_date"), F.max_by("rate_per_unit", "rate_date").alias("rate_per_unit"))
+    )
+    seen = distinct_facts(recent).withColumn("in_range", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    changed = with_previous(seen).where("in_range")
+    return changed.join(dim.select(*SERIES, "name_en", "name_ru", "nominal"), SERIES).select(*VIEW_COLUMNS)
+
+
 def filter_selection(
     view: DataFrame,
     codes: Sequence[str] | None = tuple(HEADLINE_CODES),

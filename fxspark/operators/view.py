@@ -72,23 +72,9 @@ def with_previous(df: DataFrame) -> DataFrame:
     )
 
 
-def rates_with_change(
-    facts: DataFrame, dim: DataFrame, facts_unique: bool = False, sorted_output: bool = False
-) -> DataFrame:
-    """The serving view: one row per distinct fact that has a dimension row.
-
-    With ``sorted_output`` the joined rows are range-partitioned on the series
-    key before the window. The window then needs no shuffle of its own, and its
-    per-partition sort leaves the output globally ordered by board, currency
-    and date, ready to be written as sorted files.
-    """
-    joined = join_currency(facts, dim, facts_unique)
-    if sorted_output:
-        joined = joined.repartitionByRange(*SERIES)
-    out = with_previous(joined).select(*VIEW_COLUMNS)
-    if sorted_output:
-        out = out.sortWithinPartitions(*SERIES, "rate_date")
-    return out
+def rates_with_change(facts: DataFrame, dim: DataFrame, facts_unique: bool = False) -> DataFrame:
+    """The serving view: one row per distinct fact that has a dimension row."""
+    return with_previous(join_currency(facts, dim, facts_unique)).select(*VIEW_COLUMNS)
 
 
 def rates_with_change_facts_only(facts: DataFrame) -> DataFrame:
@@ -114,7 +100,7 @@ def snapshot_with_change(quotes: DataFrame) -> DataFrame:
     out = (
         q.withColumn("prev_rate", prev_rate)
         .withColumn("prev_nominal", prev_nominal)
-        .withColumn("pct", exact_div_round(num, den, 4, precision=28, half_even=True))
+        .withColumn("pct", exact_div_round(num, den, 4, precision=38, half_even=True))
     )
     return out.select(
         "board_id",

@@ -10,31 +10,35 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.calendar import backfill_day_status, backfill_summary, date_spine
+from fxspark.operators.calendar import backfill_summary, classify_days, date_spine, day_status, open_ranges
+from fxspark.operators.day_index import board_days
 from fxspark.operators.dedup import dedup_batch_quotes, dedup_currencies
 from fxspark.operators.ingest import REJECT_COLUMNS, classify_elements, scan_payloads
 from fxspark.operators.view import snapshot_with_change
-from fxspark.plans.warehouse import Warehouse
+from fxspark.plans.warehouse import Warehouse, Written
 from fxspark.schemas import QUOTE_COLUMNS
 from fxspark.session import shared_dir
+from fxspark.sources.scratch import stored
 
 log = logging.getLogger(__name__)
 
+NEWEST_COUNTS = (
+    "board_id bigint, request_date date, accepted bigint, rejected bigint, currencies bigint, facts bigint, exported bigint"
+)
+
 
 @dataclass
 class LoadReport:
-    """Outcome of a load: whether anything was stored and what was written."""
+    """Outcome of a load: whether any quote was stored, and the rows written."""
 
     ok: bool
     message: str = ""
-    dim_buckets: int = 0
-    fact_partitions: int = 0
-    quarantine_months: int = 0
+    written: Written = field(default_factory=Written)
     exported: bool = False
 
 
@@ -50,7 +54,7 @@ def classify_batch(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_batch(
     warehouse: Warehouse, payloads: DataFrame, export: bool = True, keep_lone_rejects: bool = True
 ) -> LoadReport:
-    """Parse, quarantine and merge one batch (dimension, then facts); export the view.
+    """Parse one batch, store its quotes and rejects together, and bring the export up to date.
 
     A batch without any accepted quote reports failure. Its rejects are still
     quarantined, unless ``keep_lone_rejects`` is off: then it writes nothing.
@@ -61,11 +65,9 @@ def merge_batch(
         report.message = "no valid quote in the batch"
         if not keep_lone_rejects:
             return report
-    report.quarantine_months = warehouse.write_quarantine(rejects)
-    report.dim_buckets = warehouse.upsert_currencies(quotes)
-    report.fact_partitions = warehouse.upsert_rates(quotes)
+    report.written = warehouse.store_rates(quotes, rejects)
     if export:
-        warehouse.export_serving()
+        warehouse.update_export()
         report.exported = True
     return report
 
@@ -87,33 +89,79 @@ def daily_load(warehouse: Warehouse, payloads: DataFrame, run_date: dt.date | st
     return report
 
 
+def daily_load_newest(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """The unattended run: each board's responses for its own newest request date.
+
+    One row per board: that date, elements ``accepted`` and ``rejected``,
+    distinct ``currencies`` and ``facts`` among the accepted, and the board's
+    rows ``exported``. A board without a valid quote keeps its stored rows. If no
+    board has one, nothing is written or returned, and an error is logged.
+    """
+    quotes, rejects = classify_batch(scan_payloads(payloads))
+    if quotes.isEmpty():
+        log.error("daily load failed: no valid quote in any board's newest responses")
+        return warehouse.spark.createDataFrame([], NEWEST_COUNTS)
+    warehouse.store_rates(quotes, rejects)
+    warehouse.update_export()
+    boards = payloads.groupBy("board_id").agg(F.max("request_date").alias("request_date"))
+    accepted = quotes.groupBy("board_id").agg(
+        F.count("*").alias("accepted"),
+        F.count_distinct("currency_code").alias("currencies"),
+        F.count_distinct("rate_date", "currency_code").alias("facts"),
+    )
+    counts = [
+        accepted,
+        rejects.groupBy("board_id").agg(F.count("*").alias("rejected")),
+        warehouse.serving().groupBy("board_id").agg(F.count("*").alias("exported")),
+    ]
+    for count in counts:
+        boards = boards.join(count, "board_id", "left")
+    names = ["accepted", "rejected", "currencies", "facts", "exported"]
+    return boards.select("board_id", "request_date", *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in names])
+
+
+def initial_load(
+    warehouse: Warehouse, boards: DataFrame, payloads: DataFrame, end: dt.date | str, years: int = 2
+) -> LoadReport:
+    """Create the warehouse and fill it with the landed responses of the last ``years``.
+
+    Takes every response requested for a day on which its board was open, from
+    365 days per year before ``end``. Without a valid quote, the tables and the
+    export exist but are empty.
+    """
+    warehouse.init()
+    window = open_ranges(boards, None, end, years)
+    batch = payloads.join(window, "board_id").where("request_date BETWEEN first AND last").select(payloads.columns)
+    return merge_batch(warehouse, batch)
+
+
 def backfill(
     warehouse: Warehouse,
     boards: DataFrame,
     payloads: DataFrame,
-    start: dt.date | str,
+    start: dt.date | str | None,
     end: dt.date | str,
+    years: int = 2,
 ) -> DataFrame:
     """Load the window days each board still lacks; returns per-board day counts.
 
-    Day statuses are judged against the warehouse as it is when the run starts,
-    so a rerun resumes: days loaded earlier are present, and only loadable
-    days' responses are merged, all in one batch. The view is re-exported when
-    any day loaded or the fact table started empty.
+    Without ``start`` the window begins 365 days per year before ``end``. Days
+    are judged against the warehouse as it is when the run starts, so a rerun
+    resumes: days loaded earlier are present and are not even parsed. All
+    loadable days are merged as one batch. An export that an earlier run left
+    behind the tables, or never began, is completed even if no day loads.
     """
-    started_empty = warehouse.is_empty()
-    spine = date_spine(boards, start, end)
-    status = backfill_day_status(spine, warehouse.facts(), payloads)
-    status = status.checkpoint(eager=True)
-    loadable = status.filter(F.col("status") == "loaded").select(
-        "board_id", F.col("day").alias("request_date")
+    spine = date_spine(boards, start, end, years)
+    present = stored(board_days(warehouse.series_days()), "present-days")
+    pending = spine.join(present, ["board_id", "day"], "left_anti")
+    classified = stored(classify_days(payloads, pending), "backfill-elements")
+    status = stored(day_status(spine, present, classified), "day-status")
+    loadable = status.where("status = 'loaded'").select("board_id", F.col("day").alias("request_date"))
+    batch = classified.where("position IS NOT NULL").join(loadable, ["board_id", "request_date"], "left_semi")
+    warehouse.store_rates(
+        batch.where("reason IS NULL").select(*QUOTE_COLUMNS), batch.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
     )
-    batch = payloads.join(loadable, ["board_id", "request_date"], "left_semi")
-    any_loaded = not loadable.isEmpty()
-    if any_loaded:
-        merge_batch(warehouse, batch, export=False)
-    if any_loaded or started_empty:
-        warehouse.export_serving()
+    warehouse.update_export()
     return backfill_summary(status)
 
 

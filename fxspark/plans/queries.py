@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import analytics, calendar, ingest, merge, quality, reports, selection, view
+from fxspark.operators import analytics, calendar, correlation, ingest, merge, quality, reports, selection, view
 from fxspark.operators import dedup
 from fxspark.plans import loads
 from fxspark.plans.dashboard import refresh_dashboard
@@ -63,12 +63,12 @@ def rates_with_change_facts_only(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_latest_date(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return selection.filter_latest_date(_view(t), t.facts)
+    return selection.latest_view(t.facts, t.dim)
 
 
 def filter_trailing(spark: SparkSession, root: str, period: str = "30 days") -> DataFrame:
     t = _tables(spark, root)
-    return selection.filter_trailing(_view(t), t.facts, period)
+    return selection.trailing_view(t.facts, t.dim, period)
 
 
 def filter_selection(spark: SparkSession, root: str) -> DataFrame:
@@ -101,22 +101,22 @@ def currency_list(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return analytics.headline_kpis(selection.filter_latest_date(_view(t), t.facts))
+    return analytics.headline_kpis(selection.latest_view(t.facts, t.dim))
 
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return analytics.top_movers(selection.filter_latest_date(_view(t), t.facts))
+    return analytics.top_movers(selection.latest_view(t.facts, t.dim))
 
 
 def volatility_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return analytics.volatility_ranking(selection.filter_trailing(_view(t), t.facts, "30 days"), 5)
+    return analytics.volatility_ranking(selection.trailing_view(t.facts, t.dim, "30 days"), 5)
 
 
 def volatility_leaderboard_all(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return analytics.volatility_ranking(selection.filter_trailing(_view(t), t.facts, "30 days"), None)
+    return analytics.volatility_ranking(selection.trailing_view(t.facts, t.dim, "30 days"), None)
 
 
 def moving_average(spark: SparkSession, root: str) -> DataFrame:
@@ -174,6 +174,16 @@ def published_diff_check(spark: SparkSession, root: str) -> DataFrame:
     return reports.published_diff_check(_tables(spark, root).facts)
 
 
+def rate_versions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.rate_versions(t.facts, t.payloads)
+
+
+def currency_correlation(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return correlation.currency_correlation(selection.trailing_view(t.facts, t.dim, "1 year"))
+
+
 def cross_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.cross_rates(_tables(spark, root).facts)
 
@@ -227,6 +237,10 @@ def dedup_currencies(spark: SparkSession, root: str) -> DataFrame:
     return dedup.dedup_currencies(ingest.parse_quotes(_tables(spark, root).payloads))
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine_trend(_tables(spark, root).payloads)
+
+
 def weekend_repeats(spark: SparkSession, root: str) -> DataFrame:
     return ingest.weekend_repeats(ingest.parse_quotes(_tables(spark, root).payloads))
 
@@ -342,6 +356,15 @@ def export_serving(spark: SparkSession, root: str) -> DataFrame:
     return wh.export_serving()
 
 
+def refresh_export(spark: SparkSession, root: str) -> DataFrame:
+    """Merge everything landed into an exported warehouse, then refresh only the months that changed."""
+    t = _tables(spark, root)
+    wh = seeded_warehouse(spark, root, "refresh")
+    wh.export_serving()
+    loads.merge_batch(wh, t.payloads, export=False)
+    return wh.refresh_export()
+
+
 def read_serving(spark: SparkSession, root: str) -> DataFrame:
     wh = seeded_warehouse(spark, root, "serving")
     wh.export_serving()
@@ -364,6 +387,20 @@ def daily_load(spark: SparkSession, root: str, run_date: dt.date = DAILY_RUN_DAT
     return wh.serving()
 
 
+def daily_load_newest(spark: SparkSession, root: str) -> DataFrame:
+    """Load each board's newest responses, whatever their date, and count what was written."""
+    t = _tables(spark, root)
+    return loads.daily_load_newest(seeded_warehouse(spark, root, "newest"), t.payloads)
+
+
+def initial_load(spark: SparkSession, root: str, end: dt.date = DAILY_RUN_DATE, years: int = 2) -> DataFrame:
+    """Fill a new warehouse from the landed responses alone."""
+    t = _tables(spark, root)
+    wh = Warehouse(spark, new_work_dir(spark, "initial"))
+    loads.initial_load(wh, t.boards, t.payloads, end, years)
+    return wh.serving()
+
+
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     wh = seeded_warehouse(spark, root, "backfill")

@@ -1,46 +1,49 @@
-"""A Parquet star-schema warehouse with idempotent, partition-scoped merges.
+"""A Parquet star-schema warehouse with idempotent merges that take effect at once.
 
-Layout below one root folder:
+Tables below one root folder, each partitioned by its last column:
 
-* ``currency_dim/board_bucket=<b>/``  dimension, hashed by board into buckets
-* ``rate_facts/rate_period=<yyyy-MM>/`` facts, partitioned by publication month
-  (or by day, ``yyyy-MM-dd``, with ``fact_period="day"``)
-* ``quarantine/request_month=<yyyy-MM>/`` rejected elements with their reason
-* ``serving/``                           the exported change view
+* ``currency_dim``  dimension, hashed by board into buckets
+* ``rate_facts``    facts, by publication month (or by day, with ``fact_period="day"``)
+* ``quarantine``    rejected elements with their reason, by request month
+* ``series_days``   published days of every series, by month
+* ``serving/rate_month=<yyyy-MM>/``  the exported change view, a plain Parquet folder
 
 A merge reads only the partitions its batch touches, resolves each key by
-lineage (see :mod:`fxspark.operators.merge`) and writes them back with dynamic
-partition overwrite, so untouched months and buckets are never rewritten. Spark
-commits the new partition folders only after every task succeeded: a lost
-executor reruns its tasks against the unchanged old files, and a failed job
-leaves the previous table in place. Writers must not run concurrently.
+lineage (see :mod:`fxspark.operators.merge`) and writes them beside the old
+ones. One small pointer file then switches all tables of a load together (see
+:mod:`fxspark.sources.versions`): a load that stops at any point before leaves
+the tables as they were, and a rerun gives the same result. The pointer also
+says which version the export shows, so an export that was cut short, or never
+begun, is completed by the next load. Writers must not run concurrently.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import merge
+from fxspark.operators import day_index, merge
 from fxspark.operators.dedup import batch_dimension, batch_facts, distinct_facts
+from fxspark.operators.selection import days_until
 from fxspark.operators.view import rates_with_change
-from fxspark.schemas import CURRENCY_DIM, QUARANTINE, RATE_FACTS, WAREHOUSE_DIM, WAREHOUSE_FACTS
+from fxspark.schemas import CURRENCY_DIM, DIM_KEY, FACT_KEY, QUARANTINE, RATE_FACTS, SERIES_DAYS, WAREHOUSE_DIM, WAREHOUSE_FACTS
 from fxspark.sources.scratch import stored as stored_table
 from fxspark.sources.serving import read_serving_exact, write_serving
+from fxspark.sources.versions import Staged, TableSpec, VersionedTables
 
 DIM_BUCKETS = 32
 
+DIM = TableSpec("currency_dim", WAREHOUSE_DIM)
+FACTS = TableSpec("rate_facts", WAREHOUSE_FACTS)
+REJECTS = TableSpec("quarantine", QUARANTINE)
+DAYS = TableSpec("series_days", SERIES_DAYS)
 
 # Fact partition granularities and the folder value each date maps to.
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def month_of(col: str = "rate_date"):
-    return F.date_format(F.col(col), PERIOD_FORMATS["month"])
-
-
 def period_of(period: str, col: str = "rate_date"):
     """Partition value of a date for the fact granularity ``period``."""
     return F.date_format(F.col(col), PERIOD_FORMATS[period])
@@ -50,21 +53,6 @@ def board_bucket(col: str = "board_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(DIM_BUCKETS)).cast("int")
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str, rebalance: bool = True) -> None:
-    # After a hash shuffle every task holds rows of every partition value; the
-    # rebalance hint lets adaptive execution regroup them so a large month is
-    # split over several files and small months share none. Rows that come
-    # straight from a partitioned scan are grouped already and skip it.
-    if rebalance:
-        df = df.hint("rebalance", partition)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
 @dataclass(frozen=True)
 class BatchStats:
     """What a merge needs to know about its batch before planning the joins."""
@@ -94,9 +82,18 @@ def batch_stats(batch: DataFrame, partition: str) -> BatchStats:
     return BatchStats(sorted(r[0] for r in counts), sum(r["n"] for r in counts), min(seqs) if seqs else None)
 
 
+@dataclass(frozen=True)
+class Written:
+    """Rows that a load inserted or overwrote in each table."""
+
+    currencies: int = 0
+    facts: int = 0
+    rejects: int = 0
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The warehouse rooted at ``root``.
+    """The warehouse rooted at ``root``, at its newest or at a given ``version``.
 
     ``fact_period`` sets the fact partitioning: ``month`` keeps few folders;
     ``day`` makes a daily load rewrite only the days it touches, which pays
@@ -107,31 +104,28 @@ class Warehouse:
     spark: SparkSession
     root: str
     fact_period: str = "month"
+    version: int | None = None
 
     @property
-    def dim_path(self) -> str:
-        return f"{self.root}/currency_dim"
-
-    @property
-    def facts_path(self) -> str:
-        return f"{self.root}/rate_facts"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+    def tables(self) -> VersionedTables:
+        return VersionedTables(self.spark, self.root, self.version)
 
     @property
     def serving_path(self) -> str:
         return f"{self.root}/serving"
 
+    def at(self, version: int) -> "Warehouse":
+        """The tables as an earlier load left them."""
+        return Warehouse(self.spark, self.root, self.fact_period, version)
+
     # -- reading ---------------------------------------------------------
     def dim_rows(self) -> DataFrame:
         """The dimension with lineage and bucket columns."""
-        return self.spark.read.schema(WAREHOUSE_DIM).parquet(self.dim_path)
+        return self.tables.read(DIM)
 
     def fact_rows(self) -> DataFrame:
-        """The facts with lineage and month columns."""
-        return self.spark.read.schema(WAREHOUSE_FACTS).parquet(self.facts_path)
+        """The facts with lineage and period columns."""
+        return self.tables.read(FACTS)
 
     def dim(self) -> DataFrame:
         """The dimension in its stored-table shape."""
@@ -141,12 +135,21 @@ class Warehouse:
         """The facts in their stored-table shape."""
         return self.fact_rows().select(*RATE_FACTS.fieldNames())
 
+    def facts_of_months(self, months: list[str]) -> DataFrame:
+        """The facts of some months (``yyyy-MM``); only their folders are read."""
+        rows = self.fact_rows().where(F.substring("rate_period", 1, 7).isin(months))
+        return rows.select(*RATE_FACTS.fieldNames())
+
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path).drop("request_month")
+        return self.tables.read(REJECTS).drop("request_month")
+
+    def series_days(self) -> DataFrame:
+        """Which days each series was published on (see :mod:`fxspark.operators.day_index`)."""
+        return self.tables.read(DAYS)
 
-    def view(self, sorted_output: bool = False) -> DataFrame:
+    def view(self) -> DataFrame:
         """The change view over the current tables (fact keys are unique here)."""
-        return rates_with_change(self.facts(), self.dim(), facts_unique=True, sorted_output=sorted_output)
+        return rates_with_change(self.facts(), self.dim(), facts_unique=True)
 
     def serving(self) -> DataFrame:
         """The serving export as written, exact types."""
@@ -155,29 +158,23 @@ class Warehouse:
     # -- creating ----------------------------------------------------------
     def init(self) -> "Warehouse":
         """Create the tables when absent and register the change view; repeatable."""
-        for schema, path, partition in (
-            (WAREHOUSE_DIM, self.dim_path, "board_bucket"),
-            (WAREHOUSE_FACTS, self.facts_path, "rate_period"),
-            (QUARANTINE, self.quarantine_path, "request_month"),
-        ):
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").partitionBy(partition).parquet(path)
+        self.tables.create()
         self.register_views()
         return self
 
     def inventory(self) -> DataFrame:
         """One row per table and the change view: name, location and row count."""
         tables = [
-            ("currency_dim", self.dim_path, self.dim()),
-            ("rate_facts", self.facts_path, self.facts()),
-            ("quarantine", self.quarantine_path, self.quarantine()),
+            ("currency_dim", f"{self.root}/currency_dim", self.dim()),
+            ("rate_facts", f"{self.root}/rate_facts", self.facts()),
+            ("quarantine", f"{self.root}/quarantine", self.quarantine()),
             ("v_rates_with_change", None, self.view()),
         ]
         rows = [(name, path, df.count()) for name, path, df in tables]
         return self.spark.createDataFrame(rows, "table_name string, location string, rows bigint")
 
     def register_views(self) -> None:
-        """Expose the tables and the change view to ``spark.sql``."""
+        """Expose the tables and the change view, as they are now, to ``spark.sql``."""
         self.dim().createOrReplaceTempView("currency_dim")
         self.facts().createOrReplaceTempView("rate_facts")
         self.view().createOrReplaceTempView("v_rates_with_change")
@@ -187,81 +184,210 @@ class Warehouse:
         repaired on the way in unless ``repair`` is False."""
         rows = distinct_facts(facts) if repair else facts.select(*RATE_FACTS.fieldNames())
         f = merge.with_lineage(rows).withColumn("rate_period", period_of(self.fact_period))
-        _dynamic_overwrite(f.select(*WAREHOUSE_FACTS.fieldNames()), self.facts_path, "rate_period")
         d = merge.with_lineage(dim.select(*CURRENCY_DIM.fieldNames()).distinct())
-        d = d.withColumn("board_bucket", board_bucket())
-        _dynamic_overwrite(d.select(*WAREHOUSE_DIM.fieldNames()), self.dim_path, "board_bucket")
+        days = day_index.build_day_index(facts)
+        self.tables.commit(
+            self._regrouped(FACTS, f),
+            self._regrouped(DIM, d.withColumn("board_bucket", board_bucket())),
+            self._regrouped(DAYS, days),
+        )
+
+    def _regrouped(self, table: TableSpec, rows: DataFrame) -> Staged:
+        # After a hash shuffle every task holds rows of every partition value; the
+        # rebalance hint lets adaptive execution regroup them, so that a large
+        # month is split over several files and small months share none.
+        return self.tables.stage(table, rows.hint("rebalance", table.partition))
 
     # -- merging -----------------------------------------------------------
-    def upsert_currencies(self, quotes: DataFrame) -> int:
-        """Merge the batch's last-landed currency rows; returns buckets rewritten."""
-        batch = stored_table(batch_dimension(quotes).withColumn("board_bucket", board_bucket()), "dimension-batch")
-        stats = batch_stats(batch, "board_bucket")
+    def _merge(self, table: TableSpec, batch: DataFrame, key: list[str]) -> tuple[Staged, int]:
+        """Stage the partitions that ``batch`` (one row per key) touches; also the batch rows that won.
+
+        The batch is written first, grouped by partition, so the planner knows
+        its size and each merged partition gains one file at most. Stored rows
+        are not shuffled when the batch is small enough to be broadcast.
+        """
+        batch = stored_table(batch.hint("rebalance", table.partition), f"{table.name}-batch")
+        stats = batch_stats(batch, table.partition)
         if not stats.partitions:
-            return 0
-        stored = self.dim_rows().filter(F.col("board_bucket").isin(stats.partitions)).drop("board_bucket")
-        merged = merge.merge_dimension(
-            stored, batch.drop("board_bucket"), batch_is_newer=stats.newer_than(stored)
-        )
-        merged = merged.withColumn("board_bucket", board_bucket()).select(*WAREHOUSE_DIM.fieldNames())
-        _dynamic_overwrite(merged, self.dim_path, "board_bucket", rebalance=False)
-        return len(stats.partitions)
+            return Staged(table.name, "", []), 0
+        stored = self.tables.read(table).where(F.col(table.partition).isin(stats.partitions))
+        merged = merge.merge_latest(stored, batch, key, stats.newer_than(stored), mark="_new")
+        written = Observation()
+        merged = merged.observe(written, F.count_if("_new").alias("rows"))
+        return self.tables.stage(table, merged, stats.partitions), written.get["rows"]
+
+    def _merge_currencies(self, quotes: DataFrame) -> tuple[Staged, int]:
+        return self._merge(DIM, batch_dimension(quotes).withColumn("board_bucket", board_bucket()), DIM_KEY)
+
+    def _merge_rates(self, quotes: DataFrame) -> tuple[Staged, Staged, int]:
+        """Stage the facts, and the published days they add."""
+        facts = batch_facts(quotes).withColumn("rate_period", period_of(self.fact_period))
+        staged, rows = self._merge(FACTS, facts, FACT_KEY)
+        if not staged.partitions:
+            return staged, staged, 0
+        days = stored_table(day_index.build_day_index(quotes), "day-batch")
+        months = sorted({value[:7] for value in staged.partitions})
+        stored = self.series_days().where(F.col("rate_month").isin(months))
+        return staged, self._regrouped(DAYS, day_index.merge_day_index(stored, days)), rows
+
+    def _merge_rejects(self, rejects: DataFrame) -> tuple[Staged, int]:
+        batch = rejects.withColumn("request_month", day_index.month_of("request_date")).select(*QUARANTINE.fieldNames())
+        return self._merge(REJECTS, batch.dropDuplicates(["ingest_seq", "position"]), ["ingest_seq", "position"])
+
+    def upsert_currencies(self, quotes: DataFrame) -> int:
+        """Merge the batch's last-landed currency rows; returns the rows written."""
+        staged, rows = self._merge_currencies(quotes)
+        self.tables.commit(staged)
+        return rows
 
     def upsert_rates(self, quotes: DataFrame) -> int:
-        """Merge the batch's winning quotes into the facts; returns partitions rewritten.
+        """Merge the batch's winning quotes into the facts; returns the rows written.
 
-        Only months (or days) that receive a batch row are read and rewritten,
-        and their stored rows are not shuffled when the planner broadcasts the batch.
+        Only months (or days) that receive a batch row are read and rewritten.
         """
-        batch = stored_table(batch_facts(quotes).withColumn("rate_period", period_of(self.fact_period)), "fact-batch")
-        stats = batch_stats(batch, "rate_period")
-        if not stats.partitions:
-            return 0
-        stored = self.fact_rows().filter(F.col("rate_period").isin(stats.partitions)).drop("rate_period")
-        merged = merge.merge_facts(
-            stored,
-            batch.drop("rate_period"),
-            stored_unique=True,
-            batch_is_newer=stats.newer_than(stored),
-        )
-        merged = merged.withColumn("rate_period", period_of(self.fact_period))
-        _dynamic_overwrite(merged.select(*WAREHOUSE_FACTS.fieldNames()), self.facts_path, "rate_period", rebalance=False)
-        return len(stats.partitions)
+        facts, days, rows = self._merge_rates(quotes)
+        self.tables.commit(facts, days)
+        return rows
 
     def write_quarantine(self, rejects: DataFrame) -> int:
-        """Merge rejected elements by (ingest_seq, position); returns months rewritten.
+        """Merge rejected elements by (ingest_seq, position); returns the rows written.
 
         An element always fails for the same reason, so a replayed batch
         rewrites its rows with the same values.
         """
-        batch = rejects.withColumn("request_month", month_of("request_date"))
-        batch = stored_table(batch.select(*QUARANTINE.fieldNames()), "reject-batch")
-        stats = batch_stats(batch, "request_month")
-        if not stats.partitions:
-            return 0
-        stored = self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
-        stored = stored.filter(F.col("request_month").isin(stats.partitions))
-        merged = merge.merge_latest(
-            stored, batch, ["ingest_seq", "position"], batch_is_newer=stats.newer_than(stored)
-        )
-        _dynamic_overwrite(merged.select(*QUARANTINE.fieldNames()), self.quarantine_path, "request_month", rebalance=False)
-        return len(stats.partitions)
-
-    def store_rates(self, quotes: DataFrame) -> None:
-        """Store typed quotes into the star schema, dimension first."""
-        self.upsert_currencies(quotes)
-        self.upsert_rates(quotes)
+        staged, rows = self._merge_rejects(rejects)
+        self.tables.commit(staged)
+        return rows
+
+    def store_rates(self, quotes: DataFrame, rejects: DataFrame | None = None) -> Written:
+        """Store typed quotes, dimension first, and rejected elements, all taking effect together."""
+        quarantined, n_rejects = self._merge_rejects(rejects) if rejects is not None else (None, 0)
+        dimension, n_currencies = self._merge_currencies(quotes)
+        facts, days, n_facts = self._merge_rates(quotes)
+        self.tables.commit(*[x for x in (quarantined, dimension, facts, days) if x is not None])
+        return Written(n_currencies, n_facts, n_rejects)
 
     def repair_facts(self) -> None:
-        """Rewrite every month so that rows repeated by an interrupted write appear once."""
+        """Rewrite the facts so that repeated rows appear once."""
         rows = self.fact_rows()
-        repaired = rows.groupBy(*WAREHOUSE_FACTS.fieldNames()).count().drop("count")
-        _dynamic_overwrite(repaired, self.facts_path, "rate_period")
+        self.tables.commit(self._regrouped(FACTS, rows.groupBy(*rows.columns).count().drop("count")))
+
+    def is_empty(self) -> bool:
+        return self.fact_rows().isEmpty()
 
+    # -- exporting ---------------------------------------------------------
     def export_serving(self) -> DataFrame:
         """Overwrite the serving folder with the full change view; returns it read back."""
-        write_serving(self.view(sorted_output=True), self.serving_path, presorted=True)
+        version = self.tables.state().version
+        self.tables.mark_exported(None)
+        write_serving(self.view(), self.serving_path)
+        self.tables.mark_exported(version)
         return self.serving()
 
-    def is_empty(self) -> bool:
-        return self.fact_rows().isEmpty()
+    def update_export(self) -> bool:
+        """Bring the export up to date with the tables; returns whether it had to change.
+
+        Without a complete export, everything is exported.
+        """
+        exported = self.tables.state().exported
+        if exported is None:
+            self.export_serving()
+            return True
+        months = self._months_to_check(exported)
+        # With most months in question, comparing them costs more than writing them.
+        if 2 * len(months) > len(self.tables.state().current.get(DAYS.name, {})):
+            self.export_serving()
+            return True
+        return not self._refresh_months(months).isEmpty()
+
+    def refresh_export(self) -> DataFrame:
+        """Rewrite the months of the export that differ from the tables, and report every month.
+
+        One row per month in the export: ``month`` (its first day), ``exported``
+        rows, and how many of them were ``added`` or ``changed``. Files of months
+        without either stay as they were. Raises if there is no complete export.
+        """
+        exported = self.tables.state().exported
+        if exported is None:
+            raise ValueError("no complete export to refresh; call export_serving first")
+        changes = self._refresh_months(self._months_to_check(exported))
+        months = self.serving().groupBy(day_index.month_of().alias("rate_month")).agg(F.count("*").alias("exported"))
+        return months.join(changes, "rate_month", "left").select(
+            F.to_date(F.concat("rate_month", F.lit("-01"))).alias("month"),
+            "exported",
+            *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("added", "changed")],
+        )
+
+    def recent_view(self, period: str = "30 days") -> DataFrame:
+        """The change view of each board's trailing period, from the months that hold it.
+
+        Reads the day index first, then only the folders with facts in the
+        period or with the observation before it.
+        """
+        newest = day_index.newest_dates(self.series_days())
+        days = stored_table(days_until(newest, period), "recent-days")
+        months = [row[0] for row in days.select(day_index.month_of()).distinct().collect()]
+        return self._view_of_months(months).join(days, ["board_id", "rate_date"], "left_semi")
+
+    def _months_to_check(self, exported: int) -> list[str]:
+        """Months whose view rows may differ from those at version ``exported``.
+
+        A changed fact changes its own row and the next observation's, which may
+        lie in a later month. A changed name or nominal changes the whole series.
+        """
+        before = self.at(exported)
+        if not any(self.tables.changed_partitions(table, before.tables) for table in (FACTS, DIM)):
+            return []
+        periods = self.tables.changed_partitions(FACTS, before.tables)
+        buckets = [int(x) for x in self.tables.changed_partitions(DIM, before.tables)]
+        names = [*DIM_KEY, "name_en", "name_ru", "nominal"]
+        renamed = merge.bag_difference(
+            *[w.dim_rows().where(F.col("board_bucket").isin(buckets)).select(*names) for w in (self, before)]
+        )
+        facts = merge.bag_difference(
+            *[w.fact_rows().where(F.col("rate_period").isin(periods)).select(*RATE_FACTS.fieldNames()) for w in (self, before)]
+        )
+        last_changed = facts.groupBy(*DIM_KEY, day_index.month_of().alias("rate_month")).agg(
+            F.max("rate_date").alias("changed_date")
+        )
+        index = day_index.with_neighbours(self.series_days())
+        touched = index.join(last_changed, [*DIM_KEY, "rate_month"])
+        later = touched.where("changed_date >= last_date AND next_month IS NOT NULL").select("next_month")
+        series = index.join(renamed, DIM_KEY, "left_semi").select("rate_month")
+        months = last_changed.select("rate_month").union(later).union(series).distinct()
+        return sorted(row[0] for row in months.collect())
+
+    def _view_of_months(self, months: list[str]) -> DataFrame:
+        """The change view of some months, from their facts and the observation before each series' first."""
+        index = day_index.with_neighbours(self.series_days()).where(F.col("rate_month").isin(months))
+        before = index.select(*DIM_KEY, F.col("prev_date").alias("rate_date")).where(
+            F.col("rate_date").isNotNull() & ~day_index.month_of().isin(months)
+        )
+        before = stored_table(before, "observations-before")
+        older = [row[0] for row in before.select(day_index.month_of()).distinct().collect()]
+        earlier = self.facts_of_months(older).join(before, FACT_KEY, "left_semi")
+        facts = self.facts_of_months(months).unionByName(earlier.select(*RATE_FACTS.fieldNames()))
+        return rates_with_change(facts, self.dim(), facts_unique=True).where(day_index.month_of().isin(months))
+
+    def _refresh_months(self, months: list[str]) -> DataFrame:
+        """Rewrite those of ``months`` whose export differs; returns their ``added`` and ``changed`` rows."""
+        version = self.tables.state().version
+        if not months:
+            self.tables.mark_exported(version)
+            return self.spark.createDataFrame([], "rate_month string, added bigint, changed bigint")
+        after = stored_table(self._view_of_months(months), "export-after")
+        before = self.serving().where(day_index.month_of().isin(months))
+        rows = merge.bag_difference(after, before).groupBy(*FACT_KEY).agg(
+            F.max(F.col("n") > 0).alias("now"), F.max(F.col("n") < 0).alias("then")
+        )
+        changes = stored_table(
+            rows.groupBy(day_index.month_of().alias("rate_month")).agg(
+                F.count_if(F.expr("now AND NOT then")).alias("added"), F.count_if(F.expr("now AND then")).alias("changed")
+            ),
+            "export-changes",
+        )
+        differing = [row[0] for row in changes.select("rate_month").collect()]
+        if differing:
+            write_serving(after.where(day_index.month_of().isin(differing)), self.serving_path, only_these_months=True)
+        self.tables.mark_exported(version)
+        return changes

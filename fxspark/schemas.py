@@ -104,6 +104,16 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# Published days of a series in a month; bit 0 is the first of the month.
+SERIES_DAYS = T.StructType(
+    [
+        T.StructField("board_id", T.LongType()),
+        T.StructField("currency_code", T.StringType()),
+        T.StructField("days", T.IntegerType()),
+        T.StructField("rate_month", T.StringType()),
+    ]
+)
+
 VIEW_COLUMNS = [
     "board_id",
     "rate_date",

@@ -27,26 +27,27 @@ SERVING_SCHEMA = T.StructType(
 _FLOAT_COLUMNS = ["rate", "rate_per_unit", "diff", "prev_rate_per_unit", "pct_change"]
 
 
-def write_serving(view: DataFrame, path: str, presorted: bool = False) -> None:
-    """Replace the serving folder with ``view`` sorted by board, currency and date.
+def write_serving(view: DataFrame, path: str, only_these_months: bool = False) -> None:
+    """Replace the serving folder with ``view``, or only the months that it holds.
 
-    Files are written in parallel and, read in name order, are globally
-    ordered. A view built with ``sorted_output`` is already in that order
-    (``presorted``); any other is sorted here.
+    Each month has its own folder, and each file is sorted by board, currency
+    and date. A large month is split over several files.
     """
-    rows = view.select(*VIEW_COLUMNS)
-    if not presorted:
-        rows = rows.orderBy("board_id", "currency_code", "rate_date")
+    month = F.date_format("rate_date", "yyyy-MM")
+    rows = view.select(*VIEW_COLUMNS, month.alias("rate_month")).hint("rebalance", "rate_month")
     (
-        rows.write.mode("overwrite")
+        rows.sortWithinPartitions("rate_month", "board_id", "currency_code", "rate_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if only_these_months else "static")
         .option("compression", "snappy")
+        .partitionBy("rate_month")
         .parquet(path)
     )
 
 
 def read_serving_exact(spark: SparkSession, path: str) -> DataFrame:
     """Read the serving folder back with its exact decimal types."""
-    return spark.read.schema(SERVING_SCHEMA).parquet(path)
+    return spark.read.schema(SERVING_SCHEMA).parquet(path).select(*VIEW_COLUMNS)
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:

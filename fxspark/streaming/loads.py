@@ -37,23 +37,28 @@ def start_daily_load_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     export: bool = False,
+) -> StreamingQuery:
+    """Merge every micro-batch of a landing folder of Parquet files (see :func:`start_load_stream`)."""
+    landed = read_landing(spark, landing_dir, max_files_per_trigger)
+    return start_load_stream(landed, warehouse, checkpoint_location, available_now, export)
+
+
+def start_load_stream(
+    landed: DataFrame, warehouse: Warehouse, checkpoint_location: str, available_now: bool = True, export: bool = False
 ) -> StreamingQuery:
     """Merge every micro-batch of landed responses into the warehouse.
 
-    Each micro-batch is parsed, its rejects quarantined, and merged dimension
-    first, then facts. With ``available_now`` the query processes what has
-    landed and stops; export the serving view once after that. ``export``
-    rewrites it after every micro-batch instead.
+    ``landed`` is a stream of rows in the ``rate_payloads`` shape, from Parquet
+    files or response files. Each micro-batch is parsed, its rejects quarantined, and merged dimension
+    first, then facts, all taking effect together. With ``available_now`` the query processes what has
+    landed and stops; call ``warehouse.update_export()`` once after that.
+    ``export`` updates the export after every micro-batch instead.
     """
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(warehouse, batch, export=export)
 
-    writer = (
-        read_landing(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(merge_micro_batch)
-        .option("checkpointLocation", checkpoint_location)
-    )
+    writer = landed.writeStream.foreachBatch(merge_micro_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

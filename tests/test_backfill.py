@@ -32,6 +32,11 @@ def quote(d: dt.date, rate="100.00"):
             "Nominal": "1", "Rate": rate, "Diff": "0", "Date": d.strftime("%d.%m.%Y")}
 
 
+def payload(seq: int, day: dt.date, rate: str, board: int = 1) -> tuple:
+    """A made-up response that holds one dollar quote of the requested day."""
+    return (seq, board, day, dt.datetime(2026, 7, 2, 0, 0, seq % 60), json.dumps([quote(day, rate)]))
+
+
 def days(n):
     return [D1 + dt.timedelta(days=i) for i in range(n)]
 

@@ -81,9 +81,9 @@ def test_inventory_dashboard_and_serving_types(spark):
     types = dict(read_serving(spark, wh.serving_path).dtypes)
     assert types["rate"] == types["pct_change"] == "double" and types["rate_date"] == "date"
     assert types["nominal"] == "int" and types["board_id"] == "bigint"
-    exported = wh.serving().collect()
-    keys = [(r.board_id, r.currency_code, r.rate_date) for r in exported]
-    assert keys == sorted(keys)
+    for file in wh.serving().inputFiles():
+        keys = [(r.board_id, r.currency_code, r.rate_date) for r in spark.read.parquet(file).collect()]
+        assert keys == sorted(keys) and len({date.strftime("%Y-%m") for *_, date in keys}) == 1
 
 
 def test_lone_rejects_reach_quarantine_except_in_the_daily_load(spark):

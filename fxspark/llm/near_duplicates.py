@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.llm.components import connected_components
@@ -17,6 +17,8 @@ BANDS = 30
 ROWS_PER_BAND = 5
 #: A pair's estimated similarity may be this far below the threshold: seven standard errors.
 ESTIMATE_MARGIN = 0.2
+#: So many sets or fewer, with a bucket or a rare shingle in common, are compared pair by pair.
+FEW = 8
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240611))
 _FACTORS = _RANDOM.integers(0, 2**63, BANDS * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,68 +97,139 @@ def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
 
 def _verified(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) whose full sets share at least ``percent`` per cent of their union."""
+    pairs = stored(pairs, "pairs")
     signed = pairs.join(signatures.toDF("u", "sign_u"), "u").join(signatures.toDF("v", "sign_v"), "v")
-    likely = signed.select("u", "v", "sign_u", "sign_v").mapInArrow(
-        lambda batches: _alike(batches, percent / 100 - ESTIMATE_MARGIN), pairs.select("u", "v").schema
+    likely = stored(
+        signed.select("u", "v", "sign_u", "sign_v").mapInArrow(
+            lambda batches: _alike(batches, percent / 100 - ESTIMATE_MARGIN), pairs.select("u", "v").schema
+        ),
+        "likely",
     )
+
+    def side(name: str) -> DataFrame:
+        return sets.toDF(name, f"set_{name}").join(likely.select(name), name, "left_semi")
+
     common = F.size(F.array_intersect("set_u", "set_v"))
     return (
-        likely.join(sets.toDF("u", "set_u"), "u")
-        .join(sets.toDF("v", "set_v"), "v")
+        likely.join(side("u"), "u")
+        .join(side("v"), "v")
         .select("u", "v", common.alias("common"), (F.size("set_u") + F.size("set_v")).alias("total"))
         .where(F.col("common") * 100 >= percent * (F.col("total") - F.col("common")))
         .select("u", "v")
     )
 
 
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles of each set no other set has."""
-    return (
-        sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("doc_id").alias("member"))
-        .where("sets = 1")
-        .groupBy("member")
-        .agg(F.count("*").alias("own"))
-    )
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """Shingles that ``FEW`` sets or fewer have: ``member``, its set size ``n``, ``shingle`` and how many ``sets``."""
+    shingles = sets.select(F.col("doc_id").alias("member"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") <= FEW)
+    return shingles.join(rare, "shingle")
+
 
+def _pairs_by_rare_shingle(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) that may be alike and have a rare shingle in common.
 
-def _can_link(percent: int, common: Column, own: Column) -> Column:
-    """Whether sets can be alike that have ``common`` shingles to share and ``own`` ones between them."""
-    return (100 - percent) * common >= percent * own
+    At most ``100 - percent`` per cent of a set are missing in one alike to it. So
+    the rarest shingle of both is among so many, and one more, of each.
+    """
+    place = F.row_number().over(Window.partitionBy("member").orderBy("sets", "shingle"))
+    leading = rare.withColumn("place", place).where((F.col("place") - 1) * 100 <= (100 - percent) * F.col("n"))
+    leading = stored(leading.where("sets > 1").select("member", "shingle"), "leading")
+    pairs = leading.alias("a").join(leading.alias("b"), F.expr("a.shingle = b.shingle AND a.member > b.member"))
+    return pairs.select(F.col("a.member").alias("u"), F.col("b.member").alias("v")).distinct()
 
 
-def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of buckets with the component known for each so far."""
-    known = members.drop("label").join(labels.toDF("member", "label"), "member", "left")
-    return known.withColumn("label", F.coalesce("label", "member"))
+def _overlaps(pairs: DataFrame, cores: DataFrame) -> DataFrame:
+    """Pairs (u, v) with the ``overlap`` of their cores and their sets' ``total`` size."""
+    pairs = stored(pairs.distinct(), "pairs")
 
+    def side(name: str) -> DataFrame:
+        return cores.toDF(name, f"n_{name}", f"core_{name}").join(pairs.select(name), name, "left_semi")
 
-def _unsettled(members: DataFrame, percent: int) -> DataFrame:
+    return (
+        pairs.join(side("u"), "u")
+        .join(side("v"), "v")
+        .select("u", "v", F.size(F.array_intersect("core_u", "core_v")).alias("overlap"), F.expr("n_u + n_v").alias("total"))
+    )
+
+
+def _alike_enough(percent: int, overlap: str, total: str) -> str:
+    return f"{100 + percent} * ({overlap}) >= {percent} * ({total})"
+
+
+def _unsettled(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Members that could still link with a member of another component in their bucket.
 
-    The partner with the fewest own shingles is the likeliest: that of the whole
-    bucket or, for its component, that of all others.
+    ``inside`` and ``outside`` count the shingles of a core that the bucket's leader
+    has and lacks; two cores share at most the smaller of each. Every bucket is
+    summed up by steps of both counts: of each, the smallest sets of two
+    components, one of which is always another than the member's own.
     """
-    members = members.drop("size")
-    components = members.groupBy("bucket", "label").agg(
-        F.min("own").alias("least"), F.max("common").alias("most"), F.count("*").alias("n")
-    )
-    best = components.groupBy("bucket").agg(
-        F.min(F.struct("least", "label")).alias("best"), F.max("most").alias("most"), F.sum("n").alias("size")
+    members = members.drop("label").join(labels.toDF("member", "label"), "member", "left")
+    members = members.withColumn("label", F.coalesce("label", "member"))
+    steps = members.select(
+        "bucket",
+        F.floor(F.log1p(F.col("inside").cast("double")) * 100).alias("i"),
+        F.floor(F.log1p(F.col("outside").cast("double")) * 10).alias("o"),
+        "label",
+        "n",
     )
-    second = (
-        components.join(best.select("bucket", "best"), "bucket")
-        .where("label <> best.label")
-        .groupBy("bucket")
-        .agg(F.min("least").alias("second"))
+    smallest = steps.groupBy("bucket", "i", "o", "label").agg(F.min("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("bucket", "i", "o").orderBy("n"))
+    best = smallest.withColumn("place", place).where("place <= 2").select(
+        "bucket",
+        "label",
+        "n",
+        F.floor(F.expm1((F.col("i") + 1) / 100) + 1e-6).alias("inside"),
+        F.floor(F.expm1((F.col("o") + 1) / 10) + 1e-6).alias("outside"),
     )
-    partner = F.when(F.col("label") == F.col("best.label"), F.col("second")).otherwise(F.col("best.least"))
-    return (
-        members.join(best.join(second, "bucket"), "bucket")
-        .where(_can_link(percent, F.least("common", "most"), F.col("own") + partner))
-        .select(*members.columns, "size")
+    return members.alias("a").join(best.alias("b"), F.expr(_may_link(percent)), "left_semi")
+
+
+def _may_link(percent: int) -> str:
+    """Whether members ``a`` and ``b`` of a bucket may be alike and are not connected yet."""
+    overlap = "least(a.inside, b.inside) + least(a.outside, b.outside)"
+    return f"a.bucket = b.bucket AND a.label <> b.label AND {_alike_enough(percent, overlap, 'a.n + b.n')}"
+
+
+def _links_in_crowds(crowded: DataFrame, cores: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Connect the members of large buckets, given the components known so far.
+
+    ``crowded`` has ``bucket`` and ``member``; ``cores`` the shingles of each member
+    that are not rare. Returns the components, as ``connected_components`` does.
+    """
+    share = F.struct(F.size("core") / F.col("n"), -F.col("member"))
+    leaders = crowded.join(cores, "member").groupBy("bucket").agg(F.max_by("member", share).alias("leader"))
+    crowded = stored(crowded.join(leaders, "bucket").where("member <> leader"), "crowded")
+    overlaps = stored(_overlaps(crowded.select(F.col("member").alias("u"), F.col("leader").alias("v")), cores), "overlaps")
+    links = overlaps.where(_alike_enough(percent, "overlap", "total")).select("u", "v")
+    labels = connected_components(links.unionByName(labels.toDF("u", "v")))
+    members = (
+        crowded.join(overlaps.select(F.col("u").alias("member"), F.col("v").alias("leader"), "overlap"), ["member", "leader"])
+        .join(cores.select("member", "n", F.size("core").alias("core")), "member")
+        .select("bucket", "member", "n", F.col("overlap").alias("inside"), F.expr("core - overlap").alias("outside"))
+        .withColumn("label", F.col("member"))
     )
+    members = stored(_unsettled(members, labels, percent), "unsettled")
+    pivots = FEW
+    while not members.isEmpty():
+        counts = members.groupBy("bucket", "label").agg(F.count("*").alias("members"), F.min("member").alias("first"))
+        largest = counts.groupBy("bucket").agg(F.max_by("label", F.struct("members", "label")).alias("largest"))
+        others = counts.join(largest, "bucket").where("label <> largest").groupBy("bucket", "largest")
+        buckets = others.agg(F.sum("members").alias("others"), F.min("first").alias("first"))
+        chance = F.pmod(F.xxhash64("member", F.lit(pivots)), F.lit(1 << 30)) / float(1 << 30)
+        pivot = (F.col("label") != F.col("largest")) & (
+            (F.col("member") == F.col("first")) | (chance * F.col("others") < pivots)
+        )
+        marked = members.join(buckets, "bucket").withColumn("pivot", pivot).drop("largest", "others", "first")
+        marked = stored(marked, "pivots")
+        pairs = marked.alias("a").join(marked.where("pivot").alias("b"), F.expr(_may_link(percent)))
+        pairs = pairs.select(F.greatest("a.member", "b.member").alias("u"), F.least("a.member", "b.member").alias("v"))
+        links = _overlaps(pairs, cores).where(_alike_enough(percent, "overlap", "total")).select("u", "v")
+        labels = connected_components(links.unionByName(labels.toDF("u", "v")))
+        members = stored(_unsettled(marked.where("NOT pivot").drop("pivot"), labels, percent), "unsettled")
+        pivots *= FEW
+    return labels
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -170,15 +243,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     it is the document's own) for every row.
 
     Equal sets are one class, so exact copies cost one comparison at most.
-    Classes that share a band of MinHash minima are candidates. Shingles that
-    only one set has cannot be shared, so two sets with too many of them are
-    never compared. Each round compares a few pivots of every bucket with its
-    other members, merges what is linked, and goes on with the buckets that
-    still hold several components, with twice as many pivots. The first pivot
-    is the set with the smallest share of own shingles, which most copies
-    resemble. So every candidate pair is compared, ruled out or already
-    connected, and a bucket of thousands of copies costs about one comparison
-    for each.
+    Classes that share a band of MinHash minima are candidates. In a bucket of a
+    few, all are compared, and so are sets in larger buckets that share a rare
+    shingle. No other pair has more in common than their cores, the shingles that
+    are not rare. In each large bucket the set with the largest share of core, which
+    most copies resemble, leads: all others are compared with it. What each has in
+    common with the leader also tells which of the sets left over cannot be alike.
+    Only buckets that still hold several components which could link go on: some
+    members outside the largest component become pivots, more in each round. So
+    every candidate pair is compared, ruled out or already connected, and a bucket
+    of thousands of copies costs about one comparison for each.
 
     A null or empty text has no shingles and links with nothing. A text shorter
     than a shingle is one shingle. Rows that share an id are one node. A row
@@ -202,10 +276,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "classes",
     )
     entries = classes.select("member", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
-    candidates = members.select(F.col("member").alias("doc_id")).distinct()
-    signatures = classes.select("member", "signature").join(candidates.toDF("member"), "member", "left_semi")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
+    entries = stored(entries.join(shared, "bucket"), "buckets")
+    candidates = entries.select(F.col("member").alias("doc_id")).distinct()
+    signatures = classes.select("member", "signature")
     sets = stored(
         texts.join(candidates, "doc_id", "left_semi").mapInArrow(
             lambda batches: _sets(batches, shingle_words), f"{schema}, shingles array<bigint>"
@@ -213,40 +287,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "shingles",
     )
 
-    sizes = (
-        classes.select("member", "n_shingles")
-        .join(_own_shingles(sets), "member", "left")
-        .select("member", F.coalesce("own", F.lit(0)).alias("own"), "n_shingles")
-        .select("member", "own", (F.col("n_shingles") - F.col("own")).alias("common"))
-        .where(_can_link(percent, F.col("common"), F.col("own")))
+    crowded = entries.where(F.col("sets") > FEW).select("bucket", "member")
+    in_crowd = crowded.select(F.col("member").alias("doc_id")).distinct()
+    rare = stored(_rare_shingles(sets.join(in_crowd, "doc_id", "left_semi")), "rare")
+
+    few = entries.where(F.col("sets") <= FEW)
+    pairs = few.alias("a").join(few.alias("b"), F.expr("a.bucket = b.bucket AND a.member > b.member"))
+    pairs = pairs.select(F.col("a.member").alias("u"), F.col("b.member").alias("v"))
+    pairs = pairs.unionByName(_pairs_by_rare_shingle(rare, percent)).distinct()
+    labels = connected_components(_verified(pairs, signatures, sets, percent))
+
+    rare_of = rare.groupBy("member").agg(F.collect_list("shingle").alias("rare"))
+    cores = stored(
+        sets.toDF("member", "shingles")
+        .join(in_crowd.toDF("member"), "member", "left_semi")
+        .join(rare_of, "member", "left")
+        .select(
+            "member",
+            F.size("shingles").alias("n"),
+            F.array_except("shingles", F.coalesce("rare", F.array().cast("array<bigint>"))).alias("core"),
+        ),
+        "cores",
     )
-    members = stored(_unsettled(members.join(sizes, "member").withColumn("label", F.col("member")), percent), "buckets")
-
-    labels = members.select("member", "label").limit(0)
-    pivots_wanted = 1
-    while not members.isEmpty():
-        chance = F.pmod(F.xxhash64("member", F.lit(pivots_wanted)), F.lit(1 << 30)) / float(1 << 30)
-        order = F.struct(F.col("own") / F.col("common"), "member")
-        leader = members.groupBy("bucket").agg(F.min_by("member", order).alias("leader"))
-        marked = stored(
-            members.join(leader, "bucket").withColumn(
-                "pivot", (F.col("member") == F.col("leader")) | (chance * F.col("size") < pivots_wanted - 1)
-            ).drop("leader"),
-            "pivots",
-        )
-        pivots = marked.where("pivot").select(
-            "bucket", *[F.col(name).alias(f"p_{name}") for name in ("member", "label", "common", "own")]
-        )
-        possible = _can_link(percent, F.least("common", "p_common"), F.col("own") + F.col("p_own"))
-        pairs = (
-            marked.join(pivots, (marked["bucket"] == pivots["bucket"]) & (F.col("label") != F.col("p_label")) & possible)
-            .select(F.greatest("member", "p_member").alias("u"), F.least("member", "p_member").alias("v"))
-            .distinct()
-        )
-        links = _verified(pairs, signatures, sets, percent)
-        labels = connected_components(links.unionByName(labels.toDF("u", "v"))).toDF("member", "label")
-        members = stored(_unsettled(_labelled(marked.where("NOT pivot").drop("pivot"), labels), percent), "buckets")
-        pivots_wanted *= 2
+    labels = _links_in_crowds(crowded, cores, labels, percent).toDF("member", "label")
 
     component = F.coalesce("label", "member", "doc_id")
     return (

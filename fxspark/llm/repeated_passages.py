@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.llm.fm_index import FmIndex
@@ -47,8 +48,12 @@ def _keys(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([owner, pa.array(key.view(np.int64))], ["doc_id", "key"])
 
 
+def _content(words: Words, start: int, count: int) -> bytes:
+    return hashlib.blake2b(words.code[start : start + count].tobytes(), digest_size=16).digest()
+
+
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Segments of each text whose key is listed beside it, with their word codes."""
+    """Segments of each text whose key is listed beside it, with a digest of their words."""
     for batch in batches:
         for row, end, data, offsets in text_slices(batch.column(1)):
             words = split_words(data, offsets, SPACED)
@@ -59,7 +64,6 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             mine = mix(key) + words.text[start].astype(np.uint64)
             shared = wanted.take(np.searchsorted(wanted, mine), mode="clip") == mine if len(wanted) else mine != mine
             start, windows, key = start[shared], windows[shared], key[shared]
-            codes = [words.code[a : a + n + window - 1].tobytes() for a, n in zip(start.tolist(), windows.tolist())]
             text = words.text[start]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -67,12 +71,32 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                     pa.array(start - words.first[text]),
                     pa.array(windows),
                     pa.array(key.view(np.int64)),
-                    pa.array(codes, pa.binary()),
+                    pa.array([_content(words, a, n + window - 1) for a, n in zip(start.tolist(), windows.tolist())], pa.binary()),
                 ],
-                ["doc_id", "start", "windows", "key", "words"],
+                ["doc_id", "start", "windows", "key", "content"],
             )
 
 
+def _fetch(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Word codes of the segments listed beside each text; another text with the same id has other words there."""
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column(1)):
+            words = split_words(data, offsets, SPACED)
+            listed = batch.column(2).slice(row, end - row)
+            first = np.repeat(words.first[:-1], listed.value_lengths().to_numpy())
+            place = pa.RecordBatch.from_struct_array(listed.flatten())
+            start = first + place.column("start").to_numpy()
+            size = place.column("windows").to_numpy() + window - 1
+            found = [
+                _content(words, a, n) == content
+                for a, n, content in zip(start.tolist(), size.tolist(), place.column("content").to_pylist())
+            ]
+            codes = [words.code[a : a + n].tobytes() for a, n, same in zip(start.tolist(), size.tolist(), found) if same]
+            owner = batch.column(0).take(pa.array(np.repeat(np.arange(row, end), listed.value_lengths().to_numpy())))
+            place = place.append_column("owner", owner).filter(pa.array(found, pa.bool_()))
+            yield place.select(["owner", "key", "crowded", "content"]).append_column("words", pa.array(codes, pa.binary()))
+
+
 def repeated_windows(segments: list[np.ndarray], owner: np.ndarray, window: int) -> list[np.ndarray]:
     """For each segment, whether each of its windows also occurs in one with a smaller owner."""
     size = np.array([len(x) for x in segments])
@@ -105,18 +129,24 @@ def repeated_windows(segments: list[np.ndarray], owner: np.ndarray, window: int)
 
 
 def _search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows in the shard's segments that a smaller owner has too."""
     shard = [batch for batch in batches if batch.num_rows]
     if shard:
         table = pa.Table.from_batches(shard)
         segments = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
         found = repeated_windows(segments, table.column("owner").to_numpy(), window)
+        size = np.array([len(x) + 1 for x in found])
+        change = np.diff(np.concatenate([np.append(x, False) for x in found]).astype(np.int8), prepend=0)
+        begin, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        first = np.cumsum(size) - size
+        segment = np.searchsorted(first, begin, "right") - 1
         yield pa.RecordBatch.from_arrays(
             [
-                table.column("content").combine_chunks(),
-                table.column("owner").combine_chunks(),
-                pa.array([np.flatnonzero(x) for x in found], pa.list_(pa.int64())),
+                table.column("content").combine_chunks().take(pa.array(segment)),
+                pa.array(begin - first[segment]),
+                pa.array(end - begin),
             ],
-            ["content", "owner", "repeated"],
+            ["content", "first", "count"],
         )
 
 
@@ -125,11 +155,11 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         for row, end, data, offsets in text_slices(batch.column(1)):
             words = split_words(data, offsets, SPACED)
             listed = batch.column(2).slice(row, end - row)
-            at = listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            at = at + np.repeat(words.first[:-1], listed.value_lengths().fill_null(0).to_numpy())
+            runs = listed.flatten()
+            at = runs.field("start").to_numpy() + np.repeat(words.first[:-1], listed.value_lengths().to_numpy())
             change = np.zeros(len(words.code) + 1, np.int64)
             np.add.at(change, at, 1)
-            np.add.at(change, at + window, -1)
+            np.add.at(change, at + runs.field("count").to_numpy() + window - 1, -1)
             kept = np.cumsum(change)[:-1] == 0
             raw, text = data.tobytes(), words.text[kept]
             pieces = [raw[a:b] for a, b in zip(words.start[kept].tolist(), words.end[kept].tolist())]
@@ -145,31 +175,26 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             )
 
 
-def _spread(segments: DataFrame, window: int) -> DataFrame:
-    """Cut the segments of crowded keys into single windows, each with a key of its own.
+def _single_windows(segments: DataFrame, window: int) -> DataFrame:
+    """Windows of ``segments`` that one with a smaller owner has too, matched one by one.
 
-    A phrase that many texts continue differently gives all those segments one
-    key. The key depends on the window alone, so equal windows are cut alike.
+    A phrase that very many texts continue differently gives all those segments
+    one key, too many for one index.
     """
-    crowded = segments.select("key", "content").distinct().groupBy("key").count().where(F.col("count") > SEGMENTS_PER_KEY)
-    crowded = stored(crowded.select("key"), "crowded-keys")
     code_bytes = np.dtype(np.uint64).itemsize
-    single = (
-        segments.join(crowded, "key", "left_semi")
-        .select("doc_id", "start", "words", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("windows") - 1)).alias("i"))
-        .select(
-            "doc_id",
-            (F.col("start") + F.col("i")).alias("start"),
-            F.lit(1).cast("bigint").alias("windows"),
-            F.substring("words", (F.col("i") * code_bytes + 1).cast("int"), F.lit(window * code_bytes)).alias("words"),
-        )
-        .withColumns({"key": F.xxhash64("words"), "content": _digest("words")})
+    count = F.length("words") / code_bytes - window
+    windows = stored(
+        segments.select("owner", "content", "words", F.explode(F.sequence(F.lit(0).cast("bigint"), count.cast("bigint"))).alias("first"))
+        .withColumn("words", F.substring("words", (F.col("first") * code_bytes + 1).cast("int"), F.lit(window * code_bytes)))
+        .select("owner", "content", "first", F.unhex(F.md5("words")).alias("words")),
+        "windows",
+    )
+    smallest = windows.groupBy("words").agg(F.min("owner").alias("smallest"), F.max("owner").alias("largest"))
+    return (
+        windows.join(smallest.where("smallest < largest"), "words")
+        .where("smallest < owner")
+        .select("content", "first", F.lit(1).cast("bigint").alias("count"))
     )
-    return segments.join(crowded, "key", "left_anti").unionByName(single)
-
-
-def _digest(column: str) -> Column:
-    return F.unhex(F.md5(column))
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -186,8 +211,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     windows meet in one shard and each is searched in that shard only. Windows
     whose key occurs in one document are left out. Equal segments are indexed
     once, for the smallest id; in every other document all of the segment
-    repeats. Where very many different segments share a key, their windows are
-    dealt one by one. Each shard's FM-index then searches its segments' windows.
+    repeats. So words move once for each different segment, and digests and places
+    for the rest. Each shard's FM-index then searches its segments' windows. Where
+    very many different segments share a key, their windows are matched one by one.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     usable = texts.where("doc_id IS NOT NULL")
@@ -200,35 +226,48 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
         usable.join(wanted, "doc_id")
         .select("doc_id", "text", "keys")
         .mapInArrow(
-            lambda batches: _cut(batches, window), "doc_id bigint, start bigint, windows bigint, key bigint, words binary"
-        )
-        .withColumn("content", _digest("words")),
+            lambda batches: _cut(batches, window), "doc_id bigint, start bigint, windows bigint, key bigint, content binary"
+        ),
         "segments",
     )
-    segments = _spread(segments, window)
-    contents = segments.groupBy("content").agg(
-        F.min("doc_id").alias("owner"), F.first("key").alias("key"), F.first("words").alias("words")
+    contents = stored(
+        segments.groupBy("content")
+        .agg(F.min(F.struct("doc_id", "start", "windows", "key")).alias("first"), F.max("doc_id").alias("last"))
+        .select("content", "first.*", "last"),
+        "contents",
     )
-    shards = max(1, -(-segments.count() // SEGMENTS_PER_SHARD))
+    several = contents.groupBy("key").agg(F.count("*").alias("segments")).where("segments > 1")
+    place = F.struct("start", "windows", "key", "content", (F.col("segments") > SEGMENTS_PER_KEY).alias("crowded"))
+    places = contents.join(several, "key").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
     searched = stored(
-        contents.repartition(shards, "key").mapInArrow(
-            lambda batches: _search(batches, window), "content binary, owner bigint, repeated array<bigint>"
+        usable.join(places, "doc_id")
+        .select("doc_id", "text", "places")
+        .mapInArrow(
+            lambda batches: _fetch(batches, window), "owner bigint, key bigint, crowded boolean, content binary, words binary"
         ),
-        "repeated",
+        "words",
     )
-    within = F.when(F.col("doc_id") == F.col("owner"), F.col("repeated")).otherwise(
-        F.sequence(F.lit(0).cast("bigint"), F.col("windows") - 1)
+    shards = max(1, -(-searched.count() // SEGMENTS_PER_SHARD))
+    indexed = (
+        searched.where("NOT crowded")
+        .select("key", "owner", "content", "words")
+        .repartition(shards, "key")
+        .mapInArrow(lambda batches: _search(batches, window), "content binary, first bigint, count bigint")
     )
+    runs = stored(indexed.unionByName(_single_windows(searched.where("crowded"), window)), "runs")
+
+    owners = contents.select("content", F.col("doc_id").alias("owner"), "last")
+    copies = segments.join(owners.where("owner < last"), "content").where("doc_id <> owner")
+    owned = segments.join(runs, "content").join(owners, "content").where("doc_id = owner")
     removed = (
-        segments.select("doc_id", "start", "windows", "content")
-        .join(searched, "content")
-        .select("doc_id", F.transform(within, lambda i: i + F.col("start")).alias("at"))
-        .where(F.size("at") > 0)
+        copies.select("doc_id", "start", F.col("windows").alias("count"))
+        .unionByName(owned.select("doc_id", (F.col("start") + F.col("first")).alias("start"), "count"))
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("at")).alias("at"))
+        .agg(F.collect_list(F.struct("start", "count")).alias("runs"))
     )
+    none = F.array().cast("array<struct<start:bigint,count:bigint>>")
     return (
         texts.join(removed, "doc_id", "left")
-        .select("doc_id", "text", F.coalesce("at", F.array().cast("array<bigint>")).alias("at"))
+        .select("doc_id", "text", F.coalesce("runs", none).alias("runs"))
         .mapInArrow(lambda batches: _remove(batches, window), "doc_id bigint, text string, n_words bigint, n_removed bigint")
     )

@@ -112,7 +112,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = CHATML)
         "conv_id",
         "valid",
         F.array_join("segments.text", "").alias("formatted"),
-        unescape(F.array_join(F.filter("segments", lambda s: s["loss"])["text"], "")).alias("learned"),
+        F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "").alias("learned"),
     ).withColumn("turns", read_turns(F.col("formatted"), template))
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(

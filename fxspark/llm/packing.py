@@ -15,8 +15,6 @@ from fxspark.llm.tokens import ColumnEncoder, tokenizer_file
 
 #: Items that one task packs together; about 100 bytes each.
 ITEMS_PER_BLOCK = 200_000
-#: A round that saves a smaller share of the underfull bins is the last.
-LEAST_SAVING = 0.01
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str | None, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -68,6 +66,30 @@ def tokenised_pieces(
     )
 
 
+def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
+        ids = [(x.astype("<u2") if len(x) and x.max() < 1 << 16 else x).tobytes() for x in ids]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+
+def _widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())
+        ids = [np.frombuffer(x, "<u2").astype("<u4").tobytes() if len(x) == 2 * n else x for x, n in rows]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+
+def narrow_ids(pieces: DataFrame) -> DataFrame:
+    """Write ``ids`` with two bytes each where all of a piece fit, to store or shuffle them."""
+    return pieces.mapInArrow(_narrow, pieces.schema)
+
+
+def widen_ids(pieces: DataFrame) -> DataFrame:
+    """Undo ``narrow_ids``; needs ``length``."""
+    return pieces.mapInArrow(_widen, pieces.schema)
+
+
 def best_fit(length: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of every item, largest first, each into the fullest bin with room."""
     bins, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
@@ -133,8 +155,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.998) ->
 
     Every partition packs its own pieces by best fit, largest first. Bins filled
     to ``nearly_full`` are done. The others are items of the next round, dealt
-    to fewer tasks, until one task holds them all or a round saves next to
-    nothing. A task packs blocks of bounded size, whatever the input.
+    to fewer tasks, until one task holds them all or a round saves nothing. A
+    task packs blocks of bounded size, whatever the input.
     """
     placed = _round(pieces, capacity, 0)
     done = placed.withColumnRenamed("bin", "sequence_id")
@@ -159,6 +181,6 @@ def pack(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.998) ->
             .select(F.col("bin").alias("item"), F.col("bin_length").alias("length"))
         )
         before, left, number = left, underfull.count(), number + 1
-        if tasks == 1 or left > before * (1 - LEAST_SAVING):
+        if tasks == 1 or left >= before:
             break
     return done.select(*pieces.columns, "sequence_id", "offset")

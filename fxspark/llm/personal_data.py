@@ -18,9 +18,7 @@ PATTERNS = {
 }
 #: What a text must hold for a kind to be searched for.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
-#: Code points on either side of an entity that count as its context.
-CONTEXT = 100
-#: Different contexts that must link a term to an entity.
+#: Documents of different wording that must link a term to an entity.
 LEAST_CONTEXTS = 3
 #: Share of an entity's information that a term may reveal.
 DISCLOSURE = 0.9
@@ -87,36 +85,55 @@ def _entity(span: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1))
 
 
-def _disclosing_terms(documents: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Terms that reveal an entity: ``entity``, ``term``.
+def _disclosing_terms(texts: DataFrame) -> DataFrame:
+    """Terms that reveal an entity named in ``text``: column ``term``.
 
     The information a term gives about an entity is their pointwise mutual
-    information over documents; the entity's own is the logarithm of how rare
-    it is. Contexts that are copies of each other count once as evidence.
+    information over whole documents; the entity's own is the logarithm of how
+    rare it is. Copies count once as evidence, and near-copies mostly do: they
+    are told by the smallest hash of their words.
     """
-    contexts = mentions.groupBy("entity", "context").agg(F.count("*").alias("n"))
-    pairs = (
-        contexts.select("entity", "n", F.explode(F.array_distinct(_terms(F.col("context")))).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
+    entities = F.array_distinct(F.transform(_base_spans(F.col("text")), _entity))
+    named = stored(
+        texts.select("digest", "text", entities.alias("entities"))
+        .where(F.size("entities") > 0)
+        .select("digest", "entities", _terms(F.col("text")).alias("terms"))
+        .groupBy("digest")
+        .agg(F.first("entities").alias("entities"), F.first("terms").alias("terms"), F.count("*").alias("n"))
+        .withColumn("wording", F.array_min(F.transform("terms", lambda term: F.xxhash64(term)))),
+        "named",
+    )
+    mentions = (
+        named.select("n", "wording", F.explode("entities").alias("entity"))
+        .groupBy("entity", "wording")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("entity")
+        .agg(F.sum("n").alias("mentions"), F.count("*").alias("wordings"))
+        .where(F.col("wordings") >= LEAST_CONTEXTS)
+        .drop("wordings")
     )
-    pairs = stored(pairs.join(mentions.groupBy("entity").agg(F.count("*").alias("mentions")), "entity"), "pairs")
-    frequency = (
-        documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("documents"))
+    pairs = (
+        named.select("n", "wording", "terms", F.explode("entities").alias("entity"))
+        .join(stored(mentions, "mentions"), "entity")
+        .select("entity", "mentions", "wording", "n", F.explode("terms").alias("term"))
+        .groupBy("entity", "mentions", "term", "wording")
+        .agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
+        .groupBy("entity", "mentions", "term")
+        .agg(F.count("*").alias("wordings"), F.sum("texts").alias("texts"), F.sum("n").alias("together"))
+        .where((F.col("wordings") >= LEAST_CONTEXTS) & (F.col("wordings") * 2 >= F.col("texts")))
     )
-    rarity = F.log(F.lit(float(max(documents.count(), 1))) / F.col("mentions"))
-    given = F.log(F.least(F.col("together"), F.col("documents")) / F.col("documents"))
-    wanted = pairs.select("term").distinct()
+    frequency = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    rarity = F.log(F.lit(float(max(texts.count(), 1))) / F.col("mentions"))
+    given = F.log(F.col("together") / F.col("documents"))
     return (
-        pairs.join(frequency.join(wanted, "term", "left_semi"), "term")
+        stored(pairs, "pairs")
+        .join(stored(frequency, "frequency"), "term")
         .where((rarity > 0) & (rarity + given >= DISCLOSURE * rarity))
-        .select("entity", "term")
+        .select("term")
+        .distinct()
     )
 
 
@@ -127,47 +144,36 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     and an input column ``spans`` is replaced. A span has ``kind``, ``start`` and
     ``end`` (code points, end exclusive) and ``value``. E-mail and IP addresses,
     payment card and phone numbers are found by pattern and checked. A
-    ``term`` is a word that, over the whole corpus, gives away an entity which
-    the document names: it stands beside it in several different contexts and
-    hardly anywhere else. Spans are ordered by kind, as listed here, then start.
+    ``term`` is a word that, over the whole corpus, gives away an entity: it stands
+    in several different documents that name the entity and hardly anywhere else.
+    It is marked in every document, whether that names the entity or not. Spans are
+    ordered by kind, as listed here, then start.
 
-    Null and empty texts have no spans. Documents that share an id also share
-    the terms to remove. Nothing but ids and terms of documents with such terms
-    is moved to meet the texts.
+    Null and empty texts have no spans. Nothing but digests and terms of documents
+    with such terms is moved to meet the texts.
     """
     documents = documents.drop("spans")
     text = F.coalesce(F.col("text"), F.lit(""))
-    mentions = stored(
-        documents.select("doc_id", text.alias("text"))
-        .select("doc_id", "text", F.explode(_base_spans(F.col("text"))).alias("span"))
-        .select(
-            "doc_id",
-            _entity(F.col("span")).alias("entity"),
-            F.concat_ws(
-                " ",
-                F.substring("text", F.greatest(F.col("span.start") - CONTEXT, F.lit(0)).cast("int") + 1,
-                            F.least(F.col("span.start"), F.lit(CONTEXT)).cast("int")),
-                F.substring("text", F.col("span.end").cast("int") + 1, F.lit(CONTEXT)),
-            ).alias("context"),
-        ),
-        "mentions",
-    )
-    disclosing = stored(_disclosing_terms(documents, mentions), "disclosing")
-    in_document = stored(
-        mentions.select("doc_id", "entity").distinct().join(disclosing, "entity")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("_terms")),
+    texts = documents.select(text.alias("text"), F.xxhash64(text).alias("digest"))
+    disclosing = stored(_disclosing_terms(texts), "disclosing")
+    in_text = stored(
+        texts.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+        .join(disclosing, "term")
+        .groupBy("digest")
+        .agg(F.array_sort(F.collect_set("term")).alias("terms")),
         "terms",
     )
-    word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    terms = F.when(F.col("_terms").isNotNull(), _matches(text, word, "term")).otherwise(F.array().cast(SPAN))
+    word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    terms = F.when(F.col("terms").isNotNull(), _matches(F.col("text"), word, "term")).otherwise(F.array().cast(SPAN))
     clear = F.filter(
-        "_found", lambda t: ~F.exists("_base", lambda b: (t["start"] < b["end"]) & (t["end"] > b["start"]))
+        "found", lambda t: ~F.exists("base", lambda b: (t["start"] < b["end"]) & (t["end"] > b["start"]))
     )
     return (
-        documents.join(in_document.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-        .withColumns({"_base": _base_spans(text), "_found": terms})
-        .withColumn("spans", F.concat("_base", clear))
-        .drop("_id", "_terms", "_base", "_found")
+        documents.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(text).alias("digest"))
+        .join(in_text, "digest", "left")
+        .select("row", _base_spans(F.col("text")).alias("base"), terms.alias("found"))
+        .select("row", F.concat("base", clear).alias("spans"))
+        .select("row.*", "spans")
     )
 
 

@@ -15,7 +15,7 @@ from fxspark.llm.personal_data import PATTERNS, find_personal_data
 from fxspark.llm.quality import select_documents
 from fxspark.llm.ranked_search import rank_documents
 from fxspark.llm.repeated_passages import drop_repeated_passages
-from fxspark.llm.storage import read_corpus
+from fxspark.llm.storage import read_corpus, stored
 from fxspark.llm.token_counts import commit_changes, count_tokens, token_totals
 from fxspark.llm.vector_search import top_k
 from fxspark.session import new_work_dir
@@ -61,9 +61,17 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_count_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a new rollup with all documents committed."""
+    """Documents and tokens by source, language and tokenizer, from the changes of a new rollup.
+
+    All documents are entered when they arrive, without tokens, and revised when
+    they are counted. The second batch is sent twice, as after a lost answer.
+    """
     rollup = new_work_dir(spark, "token-rollup")
-    commit_changes(rollup, "documents", added=count_tokens(read_corpus(spark, root, "documents")))
+    counted = stored(count_tokens(read_corpus(spark, root, "documents")), "counts")
+    arrived = counted.withColumn("tokens", F.lit(0).cast("bigint"))
+    commit_changes(rollup, "arrived", added=arrived)
+    for _ in range(2):
+        commit_changes(rollup, "counted", added=counted, removed=arrived)
     return token_totals(spark, rollup)
 
 

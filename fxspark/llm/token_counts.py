@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -64,7 +65,7 @@ def commit_changes(path: str, batch: str, added: DataFrame | None = None, remove
         return
     changes = signed[0] if len(signed) == 1 else signed[0].unionByName(signed[1])
     delta = stored(changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")), "delta")
-    attempt = uuid.uuid4().hex
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     delta.withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt), "parts": F.lit(delta.count())}).write.mode(
         "append"
     ).parquet(path)

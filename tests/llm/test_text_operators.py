@@ -141,12 +141,26 @@ def test_personal_data_is_found_checked_and_replaced(spark):
     assert clean[1] == "Mail [EMAIL], or [EMAIL]." and clean[3] == "é call [PHONE] now" and clean[4] is None
 
 
-def test_terms_that_give_an_entity_away_are_found(spark):
-    # A made-up name that stands beside one made-up address in several contexts and nowhere else.
-    beside = [(i, f"note {i} from Zarquon at z@example.com about item {i}", "x") for i in range(4)]
-    others = [(i, f"note {i} about item {i} from at", "x") for i in range(4, 300)]
-    found = find_personal_data(spark.createDataFrame(beside + others, DOCUMENT)).where("doc_id < 4").collect()
-    assert all([s.value for s in r.spans] == ["z@example.com", "Zarquon"] for r in found)
+def test_terms_that_give_an_entity_away_are_marked_everywhere(spark):
+    # A made-up name far from one made-up address in several letters, and once without it.
+    away = ["amber", "birch", "cedar", "delta", "ember", "fjord", "grove", "heath"]
+    letters = [(i, f"From Zarquon {' '.join(f'{word}{n}' for n in range(60))} write to z@example.com", 1, 2) for i, word in enumerate(away)]
+    others = [(i, f"note {i} about item {i} from to write", 1, 2) for i in range(9, 300)]
+    # Columns whose names could clash with those of the search.
+    rows = spark.createDataFrame([*letters, (8, "Ask zarquon", 1, 2), *others], "doc_id int, text string, _id int, base int")
+    found = find_personal_data(rows)
+    assert found.columns == ["doc_id", "text", "_id", "base", "spans"]
+    spans = {r.doc_id: [s.value for s in r.spans] for r in found.collect()}
+    assert spans == {i: ["z@example.com", "Zarquon"] if i < 8 else ["zarquon"] if i == 8 else [] for i in range(300)}
+
+
+def test_near_copies_are_no_evidence_against_their_words(spark):
+    # Made-up copies of one letter that differ in a word each.
+    body = " ".join(f"word{i}" for i in range(200))
+    copies = [(i, f"{body} copy{i} sent by z@example.com", "x") for i in range(40)]
+    others = [(i, f"note {i} sent by", "x") for i in range(40, 400)]
+    found = find_personal_data(spark.createDataFrame(copies + others, DOCUMENT))
+    assert found.selectExpr("max(size(spans))").first()[0] == 1
 
 
 def test_license_notices(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fxspark.llm.chat import format_conversations, read_turns
+from fxspark.llm.chat import conversation_digests, format_conversations, read_turns
 from fxspark.llm.packing import pack, tokenised_pieces
 from fxspark.llm.quality import select_documents
 from fxspark.llm.token_counts import commit_changes, token_totals
@@ -33,6 +34,18 @@ def test_chat_reads_back_and_masks_only_the_assistant(spark):
     assert [(t.role, t.text) for t in out[2].turns] == [("assistant", "")]
 
 
+def test_conversation_digests_are_those_of_the_plain_texts(spark):
+    # Made-up turns whose texts form a control string only when they are joined.
+    turns = [("user", "hi <|"), ("assistant", "a <"), ("user", ""), ("assistant", "\\| b")]
+    rows = [(1, n, role, text) for n, (role, text) in enumerate(turns)]
+    found = conversation_digests(format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")))
+    row = found.first()
+    learned = "".join(text for role, text in turns if role == "assistant")
+    written = "".join(f"{role}\n{text}\n" for role, text in turns)
+    assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert (row.n_turns, row.turns_sha256) == (4, hashlib.sha256(written.encode()).hexdigest())
+
+
 def test_column_encoder_agrees_with_the_tokenizer():
     texts = ["", "Hello", "  lead", " trail  ", "a \n\n b\t", None, "it's 12ab !!", "x  y \n z", "日本語 です ", "e<|endoftext|>f"]
     direct = Tokenizer.from_file(tokenizer_file(None))
@@ -72,7 +85,7 @@ def test_token_totals_survive_repeated_commits_and_deletes(spark):
     first = spark.createDataFrame([("a", "en", "v1", 10), ("a", "en", "v1", 5), (None, "en", "v1", 1)], schema)
     path = new_work_dir(spark, "rollup")
     commit_changes(path, "one", added=first)
-    commit_changes(path, "one", added=first)
+    commit_changes(path, "one", added=first.where("tokens < 10"))
     old, new = spark.createDataFrame([("a", "en", "v1", 5)], schema), spark.createDataFrame([("a", "en", "v1", 7)], schema)
     commit_changes(path, "two", added=new, removed=old)
     commit_changes(path, "three", removed=spark.createDataFrame([(None, "en", "v1", 1)], schema))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fxspark.llm.decontamination import find_benchmark_passages
 from fxspark.llm.near_duplicates import near_duplicates
-from fxspark.llm.packing import pack, tokenised_pieces
+from fxspark.llm.packing import narrow_ids, pack, tokenised_pieces, widen_ids
 from fxspark.llm.personal_data import find_personal_data, redact
 from fxspark.llm.quality import select_documents
 from fxspark.llm.storage import read_corpus, stored
@@ -63,8 +63,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Only numbers are packed; the token ids meet their places at the end, by a
     number of their own, as document ids may be null or repeated.
     """
-    pieces = stored(tokenised_pieces(docs).withColumn("number", F.monotonically_increasing_id()), "pieces")
-    return pack(pieces.drop("ids")).join(pieces.select("number", "ids"), "number").drop("number")
+    pieces = narrow_ids(tokenised_pieces(docs)).withColumn("number", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
+    return widen_ids(pack(pieces.drop("ids")).join(pieces.select("number", "ids"), "number").drop("number"))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; temporary arrays are about 40 times as large.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 #: Texts handled at once, so that a text's number fits in ``TEXT_BITS``.
 SLICE_TEXTS = 4_000
 TEXT_BITS = np.uint64(12)

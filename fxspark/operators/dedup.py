@@ -11,6 +11,18 @@ from fxspark.schemas import DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES, RATE_FACT
 
 ARRIVAL = ("ingest_seq", "position")
 
+# Facts compress to about ten bytes a row but take several hundred in a sort or
+# hash table, so partitions are sized by rows rather than by shuffled bytes.
+FACTS_PER_TASK = 500_000
+
+
+def fact_tasks(facts: DataFrame) -> int:
+    """How many tasks to deal ``facts`` to, so that one holds a bounded number of rows.
+
+    Counts the rows, which for stored tables only reads file footers.
+    """
+    return max(facts.sparkSession.sparkContext.defaultParallelism, -(-facts.count() // FACTS_PER_TASK))
+
 
 def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.

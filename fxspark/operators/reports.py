@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.decimals import exact_div_round, exact_quotient_double
 from fxspark.operators.calendar import date_spine, present_days
-from fxspark.operators.dedup import distinct_facts
+from fxspark.operators.dedup import distinct_facts, fact_tasks
 from fxspark.operators.ingest import classify_elements
 from fxspark.operators.selection import board_latest_dates
 from fxspark.operators.view import join_currency, pct_change, series_window
@@ -146,10 +146,30 @@ def cross_rates(facts: DataFrame) -> DataFrame:
     """What one unit of each currency is worth in every other of the same board and date.
 
     One board's quotes of a day are at most the currency list, so they are
-    gathered once and paired in place.
+    gathered once and paired in place. There are far more pairs than quotes: each
+    quote is turned into a whole number of millionths once, and a pair costs one
+    division of doubles, which rounds rightly below 2^53. Days with a greater
+    rate are divided in decimals.
     """
-    quotes = F.collect_list(F.struct("currency_code", "rate_per_unit"))
-    days = distinct_facts(facts).groupBy("board_id", "rate_date").agg(quotes.alias("quotes"))
+    rate = F.col("rate_per_unit")
+    millionths = (rate * F.lit(10**PER_UNIT.scale)).cast("double").alias("millionths")
+    days = (
+        facts.select(*FACT_KEY, "rate_per_unit")
+        .repartition(fact_tasks(facts), "board_id", "rate_date")
+        .dropDuplicates(FACT_KEY)
+        .groupBy("board_id", "rate_date")
+        .agg(
+            F.collect_list(F.struct("currency_code", "rate_per_unit", millionths)).alias("quotes"),
+            F.max(F.abs(rate) >= F.lit(2**53 // 10**PER_UNIT.scale)).alias("wide"),
+        )
+    )
+    one, other = F.col("one.millionths"), F.col("other.millionths")
+    exact = exact_quotient_double(F.col("one.rate_per_unit"), F.col("other.rate_per_unit"))
+    return _pairs(days.where("NOT wide"), F.when(other != 0, one / other)).unionByName(_pairs(days.where("wide"), exact))
+
+
+def _pairs(days: DataFrame, cross_rate: Column) -> DataFrame:
+    """Every ordered pair of different currencies among each day's ``quotes``."""
     return (
         days.withColumn("one", F.explode("quotes"))
         .withColumn("other", F.explode("quotes"))
@@ -159,7 +179,7 @@ def cross_rates(facts: DataFrame) -> DataFrame:
             "rate_date",
             "one.currency_code",
             F.col("other.currency_code").alias("in_currency"),
-            exact_quotient_double(F.col("one.rate_per_unit"), F.col("other.rate_per_unit")).alias("cross_rate"),
+            cross_rate.alias("cross_rate"),
         )
     )
 

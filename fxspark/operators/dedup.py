@@ -36,13 +36,16 @@ def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL)
     return df.groupBy(*key).agg(winner.alias("_winner")).select(*key, *[F.col(f"_winner.{c}").alias(c) for c in rest])
 
 
-def distinct_facts(facts: DataFrame) -> DataFrame:
+def distinct_facts(facts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Stored facts with repeated rows counted once.
 
     Rows with equal keys are copies, so one of each key stays. Rows are dealt
-    by series, which later joins and windows over a series reuse.
+    by series, which later joins and windows over a series reuse, to ``tasks``
+    tasks or as many as the rows need. Give ``tasks`` where ``facts`` are
+    costly to count.
     """
-    return facts.select(*RATE_FACTS.fieldNames()).repartition(*SERIES).dropDuplicates(FACT_KEY)
+    tasks = tasks or fact_tasks(facts)
+    return facts.select(*RATE_FACTS.fieldNames()).repartition(tasks, *SERIES).dropDuplicates(FACT_KEY)
 
 
 def dedup_batch_quotes(quotes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.operators.dedup import distinct_facts
+from fxspark.operators.dedup import distinct_facts, fact_tasks
 from fxspark.operators.view import CHANGE_VIEW_CTE, with_previous
 from fxspark.schemas import HEADLINE_CODES, RATE_FACTS, SERIES, VIEW_COLUMNS
 
@@ -120,7 +120,7 @@ def _since(facts: DataFrame, dim: DataFrame, first: Column) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.max("rate_date").alias("rate_date"), F.max_by("rate_per_unit", "rate_date").alias("rate_per_unit"))
     )
-    seen = distinct_facts(recent).withColumn("in_range", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    seen = distinct_facts(recent, fact_tasks(facts)).withColumn("in_range", F.lit(True)).unionByName(before, allowMissingColumns=True)
     changed = with_previous(seen).where("in_range")
     return changed.join(dim.select(*SERIES, "name_en", "name_ru", "nominal"), SERIES).select(*VIEW_COLUMNS)
 

@@ -8,8 +8,10 @@ import re
 from decimal import Decimal
 from fractions import Fraction
 
-from fxspark.operators import reports
-from tests.test_backfill import FACT_SCHEMA
+import pytest
+
+from fxspark.operators import analytics, calendar, dedup, reports, selection, view
+from tests.test_backfill import DIM_SCHEMA, FACT_SCHEMA
 from tests.test_plans import physical_plan
 
 DAY = dt.date(2026, 6, 1)
@@ -32,3 +34,19 @@ def test_cross_rates_pair_within_a_day_and_round_once(spark):
     rows = found.collect()
     assert len(rows) == len(expected) and {tuple(r)[:4]: r.cross_rate for r in rows} == expected
     assert not re.search(r"hashpartitioning\(board_id#\d+L, currency_code", physical_plan(found))
+
+
+# Reports that deal facts to as many tasks as their rows need.
+SIZED = {
+    "rates_in_force": lambda facts, dim: reports.rates_in_force(facts),
+}
+
+
+@pytest.mark.parametrize("name", SIZED)
+def test_a_task_holds_a_bounded_number_of_facts(spark, monkeypatch, name):
+    monkeypatch.setattr(dedup, "FACTS_PER_TASK", 1)
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    facts = spark.createDataFrame([fact(1, "USD", DAY + dt.timedelta(n), "7") for n in range(tasks)], FACT_SCHEMA)
+    dim = spark.createDataFrame([(1, "USD", "840", "US dollar", "", "", "", 1)], DIM_SCHEMA)
+    plan = physical_plan(SIZED[name](facts, dim))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan

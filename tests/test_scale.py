@@ -39,6 +39,7 @@ def test_cross_rates_pair_within_a_day_and_round_once(spark):
 # Reports that deal facts to as many tasks as their rows need.
 SIZED = {
     "rates_in_force": lambda facts, dim: reports.rates_in_force(facts),
+    "change_direction": lambda facts, dim: analytics.change_direction(analytics.latest_measures(view.rates_with_change(facts, dim))),
 }
 
 

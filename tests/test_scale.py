@@ -41,6 +41,7 @@ SIZED = {
     "rates_in_force": lambda facts, dim: reports.rates_in_force(facts),
     "change_direction": lambda facts, dim: analytics.change_direction(analytics.latest_measures(view.rates_with_change(facts, dim))),
     "latest_measures": lambda facts, dim: analytics.latest_measures(view.rates_with_change(facts, dim)),
+    "monthly_rates": reports.monthly_rates,
 }
 
 

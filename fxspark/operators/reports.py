@@ -80,6 +80,7 @@ def exchange_differences(invoices: DataFrame, facts: DataFrame) -> DataFrame:
     on_day = rates_in_force(facts).select(
         *SERIES, F.col("day").alias("rate_day"), F.col("rate_per_unit").alias("booked_rate"), "published_on"
     )
+    on_day = on_day.repartition(fact_tasks(facts), *SERIES, "rate_day")
     money = "decimal(38,2)"
     rows = (
         invoices.join(newest, SERIES, "left")

@@ -1,10 +1,9 @@
 """Date and currency selections over the change view.
 
 A board's newest date is the greatest ``rate_date`` among all of its stored
-facts, those without a dimension row included. Per-board bounds are joined
-back as (board_id, rate_date) pairs, an equi-join on both columns: it hashes
-well even when one board holds a large share of the rows, and the pair table
-(boards x days in range) is small enough for a runtime broadcast.
+facts, those without a dimension row included. Per-board bounds are one small
+row each, so they are sent to the view's rows, which stay where they are even
+when one board holds a large share of them.
 """
 
 from __future__ import annotations
@@ -70,11 +69,6 @@ def trailing_start(latest: str, period: str = "30 days"):
     raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
 
 
-def trailing_days(facts: DataFrame, period: str = "30 days") -> DataFrame:
-    """``(board_id, rate_date)`` for every calendar day of each board's trailing period."""
-    return days_until(board_latest_dates(facts), period)
-
-
 def days_until(latest: DataFrame, period: str = "30 days") -> DataFrame:
     """``(board_id, rate_date)`` for every calendar day of the period that ends on each ``latest_date``."""
     days = F.explode(F.sequence(trailing_start("latest_date", period), F.col("latest_date")))
@@ -93,7 +87,9 @@ def filter_trailing(view: DataFrame, facts: DataFrame, period: str = "30 days")
     Changes keep their full-history values, so the first row in range still
     compares with the observation before the range.
     """
-    return view.join(trailing_days(facts, period), ["board_id", "rate_date"], "left_semi")
+    latest = board_latest_dates(facts)
+    bounds = latest.select("board_id", trailing_start("latest_date", period).alias("_first"), F.col("latest_date").alias("_last"))
+    return view.join(F.broadcast(bounds), "board_id").where("rate_date BETWEEN _first AND _last").select(view.columns)
 
 
 def latest_view(facts: DataFrame, dim: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ SIZED = {
     "change_direction": lambda facts, dim: analytics.change_direction(analytics.latest_measures(view.rates_with_change(facts, dim))),
     "latest_measures": lambda facts, dim: analytics.latest_measures(view.rates_with_change(facts, dim)),
     "monthly_rates": reports.monthly_rates,
+    "period_change": lambda facts, dim: analytics.period_change(view.rates_with_change(facts, dim), facts),
 }
 
 

@@ -43,6 +43,7 @@ SIZED = {
     "latest_measures": lambda facts, dim: analytics.latest_measures(view.rates_with_change(facts, dim)),
     "monthly_rates": reports.monthly_rates,
     "period_change": lambda facts, dim: analytics.period_change(view.rates_with_change(facts, dim), facts),
+    "moving_average_all": lambda facts, dim: analytics.moving_average_all(view.rates_with_change(facts, dim)),
 }
 
 

@@ -186,21 +186,31 @@ def _pairs(days: DataFrame, cross_rate: Column) -> DataFrame:
 
 
 def board_consensus(facts: DataFrame) -> DataFrame:
-    """Each board's dollar price of a currency beside the median of all boards that day."""
+    """Each board's dollar price of a currency beside the median of all boards that day.
+
+    Facts are dealt twice, by board and day for the dollar and by currency and
+    day for the median, each time in partitions sized by rows.
+    """
+    tasks = fact_tasks(facts)
     dollar = F.max(F.when(F.col("currency_code") == "USD", F.col("rate_per_unit")))
     prices = (
-        distinct_facts(facts)
+        facts.select(*FACT_KEY, "rate_per_unit")
+        .repartition(tasks, "board_id", "rate_date")
+        .dropDuplicates(FACT_KEY)
         .withColumn("dollar", dollar.over(Window.partitionBy("board_id", "rate_date")))
         .where("currency_code <> 'USD' AND dollar <> 0")
         .select(
             "board_id", "rate_date", "currency_code", exact_quotient_double(F.col("rate_per_unit"), F.col("dollar")).alias("usd_price")
         )
     )
-    medians = prices.groupBy("rate_date", "currency_code").agg(
-        F.count("*").alias("boards"), F.median("usd_price").alias("median_price")
+    boards = Window.partitionBy("rate_date", "currency_code")
+    compared = (
+        prices.repartition(tasks, "rate_date", "currency_code")
+        .withColumn("boards", F.count("*").over(boards))
+        .withColumn("median_price", F.median("usd_price").over(boards))
     )
     deviation = (F.col("usd_price") - F.col("median_price")) / F.nullif("median_price", F.lit(0.0)) * 100
-    return prices.join(medians, ["rate_date", "currency_code"]).select(
+    return compared.select(
         "board_id", "rate_date", "currency_code", "usd_price", "boards", "median_price", deviation.alias("deviation_pct")
     )
 

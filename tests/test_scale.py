@@ -45,6 +45,7 @@ SIZED = {
     "period_change": lambda facts, dim: analytics.period_change(view.rates_with_change(facts, dim), facts),
     "moving_average_all": lambda facts, dim: analytics.moving_average_all(view.rates_with_change(facts, dim)),
     "indexed_to_100": lambda facts, dim: analytics.indexed_to_100(view.rates_with_change(facts, dim), facts),
+    "board_consensus": lambda facts, dim: reports.board_consensus(facts),
 }
 
 

@@ -58,7 +58,7 @@ def _board(rows: pa.Table) -> pa.Table:
     )
 
 
-def currency_correlation(trailing_rows: DataFrame) -> DataFrame:
+def currency_correlation(trailing_rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Pearson's correlation of daily changes for every two currencies of a board.
 
     ``trailing_rows`` are change-view rows of a bounded period. One row per pair
@@ -67,9 +67,11 @@ def currency_correlation(trailing_rows: DataFrame) -> DataFrame:
 
     A board's changes are laid out once as a table of dates by currencies, which
     the currency list and the calendar keep small, and its pairs are worked out
-    in blocks from that; the rows are never joined with themselves.
+    in blocks from that; the rows are never joined with themselves. Boards are
+    dealt to ``tasks`` tasks, by default as Spark sees fit.
     """
     rows = trailing_rows.where("pct_change IS NOT NULL").select(
         "board_id", "currency_code", "rate_date", F.col("pct_change").cast("double").alias("pct_change")
     )
+    rows = rows.repartition(tasks, "board_id") if tasks else rows
     return rows.groupBy("board_id").applyInArrow(_board, CORRELATION_SCHEMA)

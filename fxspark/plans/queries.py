@@ -181,7 +181,7 @@ def rate_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_correlation(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return correlation.currency_correlation(selection.trailing_view(t.facts, t.dim, "1 year"))
+    return correlation.currency_correlation(selection.trailing_view(t.facts, t.dim, "1 year"), dedup.fact_tasks(t.facts))
 
 
 def cross_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,7 @@ SIZED = {
     "moving_average_all": lambda facts, dim: analytics.moving_average_all(view.rates_with_change(facts, dim)),
     "indexed_to_100": lambda facts, dim: analytics.indexed_to_100(view.rates_with_change(facts, dim), facts),
     "board_consensus": lambda facts, dim: reports.board_consensus(facts),
+    "currency_correlation": lambda facts, dim: selection.trailing_view(facts, dim, "1 year"),
 }
 
 

@@ -47,6 +47,7 @@ SIZED = {
     "indexed_to_100": lambda facts, dim: analytics.indexed_to_100(view.rates_with_change(facts, dim), facts),
     "board_consensus": lambda facts, dim: reports.board_consensus(facts),
     "currency_correlation": lambda facts, dim: selection.trailing_view(facts, dim, "1 year"),
+    "published_diff_check": lambda facts, dim: reports.published_diff_check(facts),
 }
 
 

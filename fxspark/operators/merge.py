@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.operators.dedup import distinct_facts, fact_tasks
 from fxspark.schemas import DIM_ATTRS, DIM_KEY, FACT_KEY, FACT_VALUES
 
 _NO_SEQ = -(2**63)
@@ -155,13 +156,15 @@ def affected_view_rows(
     A merge only changes series the batch touches, and a series' changes are
     computed from its own history, so both views are built for those series
     alone: stored tables are semi-joined to the touched series before the
-    windows run.
+    windows run. Both views are dealt to as many tasks as the stored facts need.
     """
+    tasks = fact_tasks(facts)
     series = touched_series(batch_facts, batch_dim)
-    facts_t = facts.join(series, DIM_KEY, "left_semi")
+    facts_t = distinct_facts(facts.join(series, DIM_KEY, "left_semi"), tasks)
     dim_t = dim.join(series, DIM_KEY, "left_semi")
-    before = view_fn(facts_t, dim_t)
-    after = view_fn(merge_facts(facts_t, batch_facts), merge_dimension(dim_t, batch_dim))
+    before = view_fn(facts_t, dim_t, facts_unique=True)
+    merged = merge_facts(facts_t, batch_facts, stored_unique=True)
+    after = view_fn(merged, merge_dimension(dim_t, batch_dim), tasks=tasks)
     return affected_rows(before, after, ["board_id", "currency_code", "rate_date"])
 
 

@@ -52,15 +52,16 @@ def pct_change(current: Column, previous: Column, scale: int = 4) -> Column:
     return exact_div_round((current - previous) * F.lit(100), previous, scale, precision=28)
 
 
-def join_currency(facts: DataFrame, dim: DataFrame, facts_unique: bool = False) -> DataFrame:
+def join_currency(facts: DataFrame, dim: DataFrame, facts_unique: bool = False, tasks: int | None = None) -> DataFrame:
     """Distinct facts with the English and Russian names and today's nominal.
 
     Inner join on (board_id, currency_code): facts without a dimension row are
     left out. Fact columns are unchanged. ``facts_unique`` skips the repair of
-    repeated rows for tables whose key is unique by construction.
+    repeated rows for tables whose key is unique by construction; ``tasks`` is
+    for facts that are costly to count (see :func:`distinct_facts`).
     """
     names = dim.select(*SERIES, "name_en", "name_ru", "nominal")
-    rows = facts.select(*JOINED_COLUMNS[:3], *JOINED_COLUMNS[6:]) if facts_unique else distinct_facts(facts)
+    rows = facts.select(*JOINED_COLUMNS[:3], *JOINED_COLUMNS[6:]) if facts_unique else distinct_facts(facts, tasks)
     return rows.join(names, SERIES, "inner").select(*JOINED_COLUMNS)
 
 
@@ -72,9 +73,9 @@ def with_previous(df: DataFrame) -> DataFrame:
     )
 
 
-def rates_with_change(facts: DataFrame, dim: DataFrame, facts_unique: bool = False) -> DataFrame:
+def rates_with_change(facts: DataFrame, dim: DataFrame, facts_unique: bool = False, tasks: int | None = None) -> DataFrame:
     """The serving view: one row per distinct fact that has a dimension row."""
-    return with_previous(join_currency(facts, dim, facts_unique)).select(*VIEW_COLUMNS)
+    return with_previous(join_currency(facts, dim, facts_unique, tasks)).select(*VIEW_COLUMNS)
 
 
 def rates_with_change_facts_only(facts: DataFrame) -> DataFrame:

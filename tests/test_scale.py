@@ -48,6 +48,7 @@ SIZED = {
     "board_consensus": lambda facts, dim: reports.board_consensus(facts),
     "currency_correlation": lambda facts, dim: selection.trailing_view(facts, dim, "1 year"),
     "published_diff_check": lambda facts, dim: reports.published_diff_check(facts),
+    "filter_selection": lambda facts, dim: selection.filter_selection(view.rates_with_change(facts, dim)),
 }
 
 

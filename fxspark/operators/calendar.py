@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.operators.dedup import fact_tasks
 from fxspark.operators.ingest import classify_elements
+from fxspark.schemas import FACT_KEY
 
 DAYS_PER_YEAR = 365
 
@@ -45,7 +47,8 @@ def open_ranges(boards: DataFrame, start: dt.date | str | None, end: dt.date | s
 
 def loaded_dates(facts: DataFrame) -> DataFrame:
     """Publication dates present per board, with the number of distinct currencies."""
-    return facts.groupBy("board_id", "rate_date").agg(F.count_distinct("currency_code").alias("currencies"))
+    days = facts.select(*FACT_KEY).repartition(fact_tasks(facts), "board_id", "rate_date")
+    return days.groupBy("board_id", "rate_date").agg(F.count_distinct("currency_code").alias("currencies"))
 
 
 def present_days(facts: DataFrame) -> DataFrame:

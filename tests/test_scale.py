@@ -49,6 +49,7 @@ SIZED = {
     "currency_correlation": lambda facts, dim: selection.trailing_view(facts, dim, "1 year"),
     "published_diff_check": lambda facts, dim: reports.published_diff_check(facts),
     "filter_selection": lambda facts, dim: selection.filter_selection(view.rates_with_change(facts, dim)),
+    "loaded_dates": lambda facts, dim: calendar.loaded_dates(facts),
 }
 
 

@@ -50,6 +50,7 @@ SIZED = {
     "published_diff_check": lambda facts, dim: reports.published_diff_check(facts),
     "filter_selection": lambda facts, dim: selection.filter_selection(view.rates_with_change(facts, dim)),
     "loaded_dates": lambda facts, dim: calendar.loaded_dates(facts),
+    "rates_with_change": view.rates_with_change,
 }
 
 

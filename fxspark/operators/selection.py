@@ -85,7 +85,8 @@ def filter_trailing(view: DataFrame, facts: DataFrame, period: str = "30 days")
     """Rows of a view from the trailing period before each board's newest date, inclusive.
 
     Changes keep their full-history values, so the first row in range still
-    compares with the observation before the range.
+    compares with the observation before the range. One pair of dates per board
+    goes to every task, so the view is not dealt again.
     """
     latest = board_latest_dates(facts)
     bounds = latest.select("board_id", trailing_start("latest_date", period).alias("_first"), F.col("latest_date").alias("_last"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.operators import day_index, merge
-from fxspark.operators.dedup import batch_dimension, batch_facts, distinct_facts
+from fxspark.operators.dedup import batch_dimension, batch_facts, fact_tasks
 from fxspark.operators.selection import days_until
 from fxspark.operators.view import rates_with_change
 from fxspark.schemas import CURRENCY_DIM, DIM_KEY, FACT_KEY, QUARANTINE, RATE_FACTS, SERIES_DAYS, WAREHOUSE_DIM, WAREHOUSE_FACTS
@@ -181,13 +181,22 @@ class Warehouse:
 
     def import_tables(self, facts: DataFrame, dim: DataFrame, repair: bool = True) -> None:
         """Seed an empty warehouse from stored tables; repeated fact rows are
-        repaired on the way in unless ``repair`` is False."""
-        rows = distinct_facts(facts) if repair else facts.select(*RATE_FACTS.fieldNames())
-        f = merge.with_lineage(rows).withColumn("rate_period", period_of(self.fact_period))
+        repaired on the way in unless ``repair`` is False.
+
+        The shuffle that brings copies together also brings each period's rows
+        to few tasks, so they are written from there.
+        """
+        f = merge.with_lineage(facts.select(*RATE_FACTS.fieldNames())).withColumn("rate_period", period_of(self.fact_period))
+        if repair:
+            key = ["rate_period", *DIM_KEY]
+            rows = f.repartitionByRange(fact_tasks(facts), *key).dropDuplicates([*key, "rate_date"])
+            staged = self.tables.stage(FACTS, rows)
+        else:
+            staged = self._regrouped(FACTS, f)
         d = merge.with_lineage(dim.select(*CURRENCY_DIM.fieldNames()).distinct())
         days = day_index.build_day_index(facts)
         self.tables.commit(
-            self._regrouped(FACTS, f),
+            staged,
             self._regrouped(DIM, d.withColumn("board_bucket", board_bucket())),
             self._regrouped(DAYS, days),
         )

@@ -11,6 +11,9 @@ from fractions import Fraction
 import pytest
 
 from fxspark.operators import analytics, calendar, dedup, reports, selection, view
+from fxspark.plans.warehouse import Warehouse
+from fxspark.session import new_work_dir
+from fxspark.sources.versions import VersionedTables
 from tests.test_backfill import DIM_SCHEMA, FACT_SCHEMA
 from tests.test_plans import physical_plan
 
@@ -62,3 +65,20 @@ def test_a_task_holds_a_bounded_number_of_facts(spark, monkeypatch, name):
     dim = spark.createDataFrame([(1, "USD", "840", "US dollar", "", "", "", 1)], DIM_SCHEMA)
     plan = physical_plan(SIZED[name](facts, dim))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_importing_facts_shuffles_them_once(spark, monkeypatch):
+    plans = {}
+    stage = VersionedTables.stage
+
+    def noting_plans(self, table, rows, partitions=None):
+        plans[table.name] = physical_plan(rows).split("\n\n")[0]
+        return stage(self, table, rows, partitions)
+
+    monkeypatch.setattr(VersionedTables, "stage", noting_plans)
+    table = [fact(board, "USD", DAY + dt.timedelta(n), "7") for board in (1, 2) for n in range(0, 90, 9)]
+    dim = spark.createDataFrame([(1, "USD", "840", "US dollar", "", "", "", 1)], DIM_SCHEMA)
+    wh = Warehouse(spark, new_work_dir(spark, "import")).init()
+    wh.import_tables(spark.createDataFrame(table + table[:5], FACT_SCHEMA), dim)
+    assert sorted(tuple(r) for r in wh.facts().collect()) == sorted(table)
+    assert len(re.findall(r"\bExchange \(", plans["rate_facts"])) == 1

@@ -9,6 +9,8 @@ keyed on the series, which lets the join's shuffle serve the window too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,33 @@ def rates_with_change(facts: DataFrame, dim: DataFrame, facts_unique: bool = Fal
     return with_previous(join_currency(facts, dim, facts_unique, tasks)).select(*VIEW_COLUMNS)
 
 
+def view_by_month(facts: DataFrame, dim: DataFrame, tasks: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The serving view of facts with unique keys, dealt to ``tasks`` ranges of month and series.
+
+    Each month of a series is led by one row with the names and the last rate of
+    the month before. So the facts move once, without their names, to where
+    they can be written by month; ``store`` keeps the leading rows, which are few.
+    Adds ``rate_month``, by which the rows are sorted, then by board, currency and date.
+    """
+    month = F.date_format("rate_date", "yyyy-MM").alias("rate_month")
+    names = dim.groupBy(*SERIES).agg(F.collect_list(F.struct("name_en", "name_ru", "nominal")).alias("names"))
+    last = facts.groupBy(*SERIES, month).agg(F.max(F.struct("rate_date", "rate_per_unit")).alias("last"))
+    before = F.lag("last.rate_per_unit").over(Window.partitionBy(*SERIES).orderBy("rate_month"))
+    leading = store(last.withColumn("rate_per_unit", before).drop("last").join(names, SERIES))
+    rows = facts.select(*JOINED_COLUMNS[:3], *JOINED_COLUMNS[6:], month, F.lit(True).alias("is_fact"))
+    rows = rows.unionByName(leading.withColumn("is_fact", F.lit(False)), allowMissingColumns=True)
+    series = Window.partitionBy("rate_month", *SERIES).orderBy("is_fact", "rate_date")
+    rows = (
+        rows.repartitionByRange(tasks, "rate_month", *SERIES)
+        .withColumn("prev_rate_per_unit", F.lag("rate_per_unit").over(series))
+        .withColumn("names", F.first("names").over(series))
+        .where("is_fact")
+    )
+    named = rows.select("*", F.inline("names"))
+    change = pct_change(F.col("rate_per_unit"), F.col("prev_rate_per_unit"))
+    return named.withColumn("pct_change", change).select(*VIEW_COLUMNS, "rate_month")
+
+
 def rates_with_change_facts_only(facts: DataFrame) -> DataFrame:
     """The change view from the fact table alone; facts lacking a dimension row stay."""
     return with_previous(distinct_facts(facts)).select(*FACTS_ONLY_VIEW_COLUMNS)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from fxspark.operators import day_index, merge
 from fxspark.operators.dedup import batch_dimension, batch_facts, fact_tasks
 from fxspark.operators.selection import days_until
-from fxspark.operators.view import rates_with_change
+from fxspark.operators.view import rates_with_change, view_by_month
 from fxspark.schemas import CURRENCY_DIM, DIM_KEY, FACT_KEY, QUARANTINE, RATE_FACTS, SERIES_DAYS, WAREHOUSE_DIM, WAREHOUSE_FACTS
 from fxspark.sources.scratch import stored as stored_table
 from fxspark.sources.serving import read_serving_exact, write_serving
@@ -289,7 +289,9 @@ class Warehouse:
         """Overwrite the serving folder with the full change view; returns it read back."""
         version = self.tables.state().version
         self.tables.mark_exported(None)
-        write_serving(self.view(), self.serving_path)
+        facts = self.facts()
+        view = view_by_month(facts, self.dim(), fact_tasks(facts), lambda rows: stored_table(rows, "months"))
+        write_serving(view, self.serving_path)
         self.tables.mark_exported(version)
         return self.serving()
 
@@ -356,8 +358,9 @@ class Warehouse:
         facts = merge.bag_difference(
             *[w.fact_rows().where(F.col("rate_period").isin(periods)).select(*RATE_FACTS.fieldNames()) for w in (self, before)]
         )
-        last_changed = facts.groupBy(*DIM_KEY, day_index.month_of().alias("rate_month")).agg(
-            F.max("rate_date").alias("changed_date")
+        last_changed = stored_table(
+            facts.groupBy(*DIM_KEY, day_index.month_of().alias("rate_month")).agg(F.max("rate_date").alias("changed_date")),
+            "changed-months",
         )
         index = day_index.with_neighbours(self.series_days())
         touched = index.join(last_changed, [*DIM_KEY, "rate_month"])

@@ -31,10 +31,13 @@ def write_serving(view: DataFrame, path: str, only_these_months: bool = False) -
     """Replace the serving folder with ``view``, or only the months that it holds.
 
     Each month has its own folder, and each file is sorted by board, currency
-    and date. A large month is split over several files.
+    and date. A large month is split over several files. A view that has
+    ``rate_month`` is already dealt by it and written as it is.
     """
-    month = F.date_format("rate_date", "yyyy-MM")
-    rows = view.select(*VIEW_COLUMNS, month.alias("rate_month")).hint("rebalance", "rate_month")
+    rows = view
+    if "rate_month" not in view.columns:
+        month = F.date_format("rate_date", "yyyy-MM")
+        rows = view.select(*VIEW_COLUMNS, month.alias("rate_month")).hint("rebalance", "rate_month")
     (
         rows.sortWithinPartitions("rate_month", "board_id", "currency_code", "rate_date")
         .write.mode("overwrite")

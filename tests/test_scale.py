@@ -11,6 +11,7 @@ from fractions import Fraction
 import pytest
 
 from fxspark.operators import analytics, calendar, dedup, reports, selection, view
+from fxspark.plans import warehouse
 from fxspark.plans.warehouse import Warehouse
 from fxspark.session import new_work_dir
 from fxspark.sources.versions import VersionedTables
@@ -82,3 +83,24 @@ def test_importing_facts_shuffles_them_once(spark, monkeypatch):
     wh.import_tables(spark.createDataFrame(table + table[:5], FACT_SCHEMA), dim)
     assert sorted(tuple(r) for r in wh.facts().collect()) == sorted(table)
     assert len(re.findall(r"\bExchange \(", plans["rate_facts"])) == 1
+
+
+def test_an_export_shuffles_facts_once_and_equals_the_view(spark, monkeypatch):
+    plans = []
+    write = warehouse.write_serving
+
+    def noting_plans(rows, *args, **options):
+        plans.append(physical_plan(rows).split("\n\n")[0])
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(warehouse, "write_serving", noting_plans)
+    # Series with a month left out, one without a name, and a rate of zero.
+    table = [
+        fact(board, code, DAY + dt.timedelta(n), str(n % 7)) for board in (1, 2) for code in ("USD", "EUR") for n in (0, 3, 8, 70, 71, 95)
+    ]
+    names = [(board, code, "840", f"{code} {board}", "", "", "", board) for board, code in ((1, "USD"), (1, "EUR"), (2, "USD"))]
+    wh = Warehouse(spark, new_work_dir(spark, "export")).init()
+    wh.import_tables(spark.createDataFrame(table, FACT_SCHEMA), spark.createDataFrame(names, DIM_SCHEMA))
+    exported = sorted(tuple(r) for r in wh.export_serving().collect())
+    assert len(exported) == 18 and exported == sorted(tuple(r) for r in wh.view().collect())
+    assert len(re.findall(r"\bExchange \(", plans[0])) == 1

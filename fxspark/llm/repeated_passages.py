@@ -197,6 +197,22 @@ def _single_windows(segments: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _removed_runs(segments: DataFrame, contents: DataFrame, runs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``runs`` (``start`` and ``count`` of windows) to remove, one row for each segment at most.
+
+    All windows of a copy go. The document that a segment was searched for loses
+    the windows in ``runs``, which are gathered first, so they never multiply with copies.
+    """
+    owners = contents.select("content", F.col("doc_id").alias("owner"), "last")
+    copies = segments.join(owners.where("owner < last"), "content").where("doc_id <> owner")
+    found = runs.groupBy("content").agg(F.collect_list(F.struct("first", "count")).alias("found"))
+    searched = found.join(owners, "content").select("content", F.col("owner").alias("doc_id"), "found")
+    shifted = F.transform("found", lambda run: F.struct((F.col("start") + run["first"]).alias("start"), run["count"].alias("count")))
+    return copies.select("doc_id", F.array(F.struct("start", F.col("windows").alias("count"))).alias("runs")).unionByName(
+        segments.join(searched, ["doc_id", "content"]).select("doc_id", shifted.alias("runs"))
+    )
+
+
 def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     """Remove passages of ``window`` words or more that a document with a smaller id has too.
 
@@ -256,15 +272,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     )
     runs = stored(indexed.unionByName(_single_windows(searched.where("crowded"), window)), "runs")
 
-    owners = contents.select("content", F.col("doc_id").alias("owner"), "last")
-    copies = segments.join(owners.where("owner < last"), "content").where("doc_id <> owner")
-    owned = segments.join(runs, "content").join(owners, "content").where("doc_id = owner")
-    removed = (
-        copies.select("doc_id", "start", F.col("windows").alias("count"))
-        .unionByName(owned.select("doc_id", (F.col("start") + F.col("first")).alias("start"), "count"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    )
+    removed = _removed_runs(segments, contents, runs).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     none = F.array().cast("array<struct<start:bigint,count:bigint>>")
     return (
         texts.join(removed, "doc_id", "left")

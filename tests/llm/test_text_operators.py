@@ -79,6 +79,16 @@ def test_common_phrase_with_many_contexts_is_searched_window_by_window(spark, mo
     assert {(row["doc_id"], row["n_words"], row["n_removed"]) for row in found} == {(n, 50, 20 if n else 0) for n in range(40)}
 
 
+def test_windows_to_remove_do_not_multiply_with_copies(spark):
+    segments = spark.createDataFrame([(doc, 10 * doc, 6, "a") for doc in range(1, 9)], "doc_id long, start long, windows long, content string")
+    contents = spark.createDataFrame([("a", 1, 8)], "content string, doc_id long, last long")
+    runs = spark.createDataFrame([("a", first, 1) for first in range(0, 6, 2)], "content string, first long, count long")
+    found = repeated_passages._removed_runs(segments, contents, runs).collect()
+    expected = {1: [(10, 1), (12, 1), (14, 1)]} | {doc: [(10 * doc, 6)] for doc in range(2, 9)}
+    assert len(found) == len(expected)
+    assert {row.doc_id: sorted(tuple(run) for run in row.runs) for row in found} == expected
+
+
 def test_repeated_passages_match_plain_search(documents):
     texts = {i: spaced(text) for i, text in enumerate(made_up_texts())}
     first: dict[tuple, int] = {}

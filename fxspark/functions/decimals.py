@@ -9,6 +9,8 @@ in ``decimal(38, 0)``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,32 @@ def _as_integer(col: Column) -> Column:
     return scaled.cast("decimal(38,0)")
 
 
+def _as_long(col: Column, limit: int) -> Column:
+    """The same integer as a ``bigint`` if it is below ``limit``, at most 2^50, else null.
+
+    A double is then off by less than a quarter, so the nearest integer is right.
+    """
+    scaled = F.rint(col.cast("double") * F.lit(float(10**_INPUT_SCALE)))
+    return F.when(F.abs(scaled) < F.lit(float(limit)), scaled).cast("bigint")
+
+
+def _small_div_round(num: Column, den: Column, scale: int, precision: int, half_even: bool) -> Column:
+    """:func:`exact_div_round` in 64-bit integers; null where these do not suffice.
+
+    It has no branches around the steps that it repeats, so each runs once a row.
+    """
+    n = _as_long(num, min(2**50, 4 * 10**18 // 10**scale))
+    d = F.nullif(_as_long(den, 2**50), F.lit(0).cast("bigint"))
+    d_abs = F.abs(d)
+    top = F.abs(n) * F.lit(10**scale).cast("bigint")
+    units = F.call_function("div", top, d_abs)
+    twice_rem = (top - units * d_abs) * 2
+    up = (twice_rem > d_abs) | ((twice_rem == d_abs) & (units % 2 == 1)) if half_even else twice_rem >= d_abs
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    value = ((units + up.cast("int")) * sign).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return value.cast(f"decimal({precision},{scale})")
+
+
 def exact_div_round(
     num: Column, den: Column, scale: int, precision: int = 38, half_even: bool = False
 ) -> Column:
@@ -30,6 +58,7 @@ def exact_div_round(
     Ties round half away from zero, or to the even neighbour with
     ``half_even=True``. Returns ``decimal(precision, scale)``; null when ``den``
     is null or zero or ``num`` is null. Inputs may carry up to six decimal places.
+    Decimals of 38 digits are slow, so only operands too large for 64 bits take them.
     """
     n = _as_integer(num)
     d = _as_integer(den)
@@ -50,7 +79,8 @@ def exact_div_round(
     units = (floor_units + bump).cast("decimal(38,0)")
     sign = F.when(F.signum(n) * F.signum(d) < 0, F.lit(-1)).otherwise(F.lit(1))
     value = (units * sign / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
-    return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
+    exact = F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
+    return F.coalesce(_small_div_round(num, den, scale, precision, half_even), exact)
 
 
 def exact_quotient_double(num: Column, den: Column) -> Column:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fxspark.functions.decimals import exact_div_round, exact_quotient_double
+from fxspark.functions.decimals import _small_div_round, exact_div_round, exact_quotient_double
 
 amounts = st.decimals(min_value=Decimal("-99999999999.999999"), max_value=Decimal("99999999999.999999"), places=6)
 divisors = st.one_of(
@@ -68,3 +68,18 @@ def test_quotient_is_the_nearest_double(spark):
     df = spark.createDataFrame(rows, "n decimal(18,6), d decimal(18,6)")
     got = [r.q for r in df.select(exact_quotient_double(F.col("n"), F.col("d")).alias("q")).collect()]
     assert got == [float(Fraction(n) / Fraction(d)) for n, d in rows]
+
+
+def test_usual_amounts_are_divided_in_64_bits_and_larger_ones_still_exactly(spark):
+    edge = Decimal(4 * 10**14).scaleb(-6)  # the first numerator too large for four places
+    step, largest = Decimal("0.000001"), Decimal(2**50).scaleb(-6)
+    numerators = [edge - step, -edge + step, edge, -edge, edge + step, Decimal("1234.565650"), Decimal("0"), None]
+    divisors = [step, Decimal("-0.000003"), largest - step, largest, Decimal("12700.55"), Decimal("0"), None]
+    df = spark.createDataFrame([(n, d) for n in numerators for d in divisors], "n decimal(28,6), d decimal(28,6)")
+    for half_even, mode in ((False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)):
+        quotient = exact_div_round(F.col("n"), F.col("d"), 4, half_even=half_even)
+        small = _small_div_round(F.col("n"), F.col("d"), 4, 38, half_even)
+        for r in df.select("n", "d", quotient.alias("q"), small.alias("small")).collect():
+            known = r.n is not None and r.d is not None and r.d != 0
+            assert r.q == (expected(r.n, r.d, 4, mode) if known else None), r
+            assert (r.small is not None) == (known and abs(r.n) < edge and abs(r.d) < largest), r

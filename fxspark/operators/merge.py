@@ -75,10 +75,18 @@ def merge_latest(
     return s_keep.unionByName(b_keep)
 
 
-def bag_difference(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Rows that occur more (``n`` above 0) or less often (below 0) in ``after``; nulls are equal."""
-    signed = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
-    return signed.groupBy(*after.columns).agg(F.sum("n").alias("n")).where("n <> 0")
+def bag_difference(after: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of rows that occur more (``n`` above 0) or less often (below 0) in ``after``; nulls are equal.
+
+    One row per key and distinct content. Only the key and a 64-bit digest of the
+    other columns are shuffled, which is much less than a row with its names.
+    """
+    values = [F.col(name) for name in after.columns if name not in key]
+    # A null leaves the digest as it is, so where the nulls are counts too.
+    nulls = F.concat(*[F.when(value.isNull(), "1").otherwise("0") for value in values])
+    digest = F.xxhash64(*values, nulls).alias("digest")
+    signed = after.select(*key, digest, F.lit(1).alias("n")).unionByName(before.select(*key, digest, F.lit(-1).alias("n")))
+    return signed.groupBy(*key, "digest").agg(F.sum("n").alias("n")).where("n <> 0").drop("digest")
 
 
 def merge_dimension(

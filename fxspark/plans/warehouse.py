@@ -353,10 +353,11 @@ class Warehouse:
         buckets = [int(x) for x in self.tables.changed_partitions(DIM, before.tables)]
         names = [*DIM_KEY, "name_en", "name_ru", "nominal"]
         renamed = merge.bag_difference(
-            *[w.dim_rows().where(F.col("board_bucket").isin(buckets)).select(*names) for w in (self, before)]
+            *[w.dim_rows().where(F.col("board_bucket").isin(buckets)).select(*names) for w in (self, before)], DIM_KEY
         )
         facts = merge.bag_difference(
-            *[w.fact_rows().where(F.col("rate_period").isin(periods)).select(*RATE_FACTS.fieldNames()) for w in (self, before)]
+            *[w.fact_rows().where(F.col("rate_period").isin(periods)).select(*RATE_FACTS.fieldNames()) for w in (self, before)],
+            FACT_KEY,
         )
         last_changed = stored_table(
             facts.groupBy(*DIM_KEY, day_index.month_of().alias("rate_month")).agg(F.max("rate_date").alias("changed_date")),
@@ -389,7 +390,7 @@ class Warehouse:
             return self.spark.createDataFrame([], "rate_month string, added bigint, changed bigint")
         after = stored_table(self._view_of_months(months), "export-after")
         before = self.serving().where(day_index.month_of().isin(months))
-        rows = merge.bag_difference(after, before).groupBy(*FACT_KEY).agg(
+        rows = merge.bag_difference(after, before, FACT_KEY).groupBy(*FACT_KEY).agg(
             F.max(F.col("n") > 0).alias("now"), F.max(F.col("n") < 0).alias("then")
         )
         changes = stored_table(

@@ -39,11 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat an id and its text, one stays.
     """
     groups = stored(near_duplicates(docs).select("doc_id", "kept"), "groups")
-    dropped = groups.where("NOT kept").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    ids = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    # Stored, so that the planner knows how few they are and leaves the texts where they lie.
+    special = stored(ids.where("NOT kept OR (n > 1 AND doc_id IS NOT NULL)"), "special-ids")
+    repeated = stored(special.where("kept").select("doc_id"), "repeated-ids")
+    once = docs.join(special, "doc_id", "left_anti")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -19,6 +20,7 @@ from fxspark.llm.tokens import ColumnEncoder, tokenizer_file
 from fxspark.llm.vector_search import top_k
 from fxspark.session import new_work_dir
 from tests.conftest import data_dir
+from tests.test_plans import physical_plan
 
 
 def test_chat_reads_back_and_masks_only_the_assistant(spark):
@@ -158,3 +160,17 @@ def test_pipeline_stages_keep_columns_of_clashing_names(spark):
     assert sorted(map(str, docs.collect())) == sorted(
         ["Row(doc_id=1, text='a b c d e f', spans=3, n_words='k')", "Row(doc_id=None, text=None, spans=4, n_words='l')"]
     )
+
+
+def test_texts_stay_in_place_while_few_near_duplicates_are_dropped(spark):
+    docs = spark.range(5000).selectExpr("id * 1000003 AS doc_id", "concat_ws(' ', id, id + 1, id * 7, id * 11, 'end') AS text")
+    docs = docs.unionByName(docs.where("doc_id = 0").withColumn("doc_id", F.lit(1).cast("bigint")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Room for the few ids to drop, but not for all ids.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert "SortMergeJoin" not in physical_plan(kept)
+        assert kept.count() == 5000 and kept.where("doc_id = 1").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

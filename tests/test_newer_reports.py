@@ -139,6 +139,8 @@ def test_response_files_in_one_go_and_as_a_stream(spark, tmp_path):
     found = read_response_files(spark, str(tmp_path / "in"))
     quotes = rows(ingest.parse_quotes(found).select("ingest_seq", "position", "board_id", "request_date", "rate"))
     assert quotes == [(1, 1, 7, DAY + dt.timedelta(1), Decimal(100)), (4, 2, 7, DAY + dt.timedelta(4), Decimal(7))]
+    # The driver plans no response file; tasks find them.
+    assert not [name for name in found.inputFiles() if name.endswith(".json")]
     some = read_response_files(spark, str(tmp_path / "in"), start=DAY + dt.timedelta(3))
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(request_date" in plan
